@@ -352,3 +352,30 @@ SELECT CAST(count(*) AS BIGINT) AS rows, CAST({len(FEATURE_TABLE_COLUMNS)} AS IN
        CASE WHEN count(*) > 0 THEN count(*) FILTER (WHERE mortality_28day = 1) * 1.0 / count(*) END AS label_rate
 FROM ft
 """)
+
+
+def labs_summary_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per cohort person, lab summaries maintained from labevents read as a stream."""
+    from ..sources.tables import _find
+    from ..streaming.summaries import run_concept_stream
+
+    t = Tables(spark, data_dir)
+    source, _ = _find(data_dir, "labevents")
+    return run_concept_stream(spark, source, "labevents", "subject_id", presets.LAB_ITEMS,
+                              study_cohort_of(t), "labs_summary")
+
+
+def vitals_summary_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per cohort stay, vital-sign summaries maintained from chartevents read as a stream."""
+    from ..sources.tables import _find
+    from ..streaming.summaries import run_concept_stream
+
+    t = Tables(spark, data_dir)
+    source, _ = _find(data_dir, "chartevents")
+    return run_concept_stream(spark, source, "chartevents", "stay_id", presets.VITAL_ITEMS,
+                              study_cohort_of(t), "vitals_summary")
+
+MISSING_COLUMNS_PREVIEW_SQL = feature_table_sql_with(
+    "SELECT CAST(position AS INTEGER) AS position, column_name, "
+    "round_even(n_missing * 100.0 / n, 1) AS pct_missing FROM (\n"
+    + "\nUNION ALL\n".join(_MISSING_TERMS) + "\n) m WHERE n_missing > 0 ORDER BY position LIMIT 20")

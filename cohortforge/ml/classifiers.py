@@ -103,11 +103,39 @@ def fit_random_forest(train: DataFrame, features: list[str], params: dict) -> Sc
     return MLlibScorer(rf.fit(assemble(train, features)), features)
 
 
+@dataclass
+class BoostedTreesScorer(MLlibScorer):
+    """A fitted booster; ``truncated(n)`` scores with its first ``n`` rounds only.
+
+    Round ``n`` of a booster depends only on the rounds before it, so the
+    first 100 trees of a 200-round fit are the 100-round model. The prefix
+    margin is the weighted sum of each tree's prediction, and the logistic
+    loss maps it to ``1 / (1 + exp(-2 margin))``.
+    """
+    rounds: int | None = None
+
+    def truncated(self, n: int) -> "BoostedTreesScorer":
+        return BoostedTreesScorer(self.model, self.features, self.prepare, n)
+
+    def score(self, df: DataFrame) -> DataFrame:
+        trees = self.model.trees
+        if self.rounds is None or self.rounds >= len(trees):
+            return super().score(df)
+        x = assemble(df, self.features)
+        margin = F.lit(0.0)
+        for i, (tree, w) in enumerate(zip(trees[:self.rounds], self.model.treeWeights)):
+            x = tree.copy().setFeaturesCol(FEATURES).setPredictionCol(f"_t{i}").transform(x)
+            margin = margin + F.lit(float(w)) * F.col(f"_t{i}")
+        scored = x.select(*df.columns, (1.0 / (1.0 + F.exp(-2.0 * margin))).alias("_p"))
+        return _with_prediction(scored, F.col("_p")).drop("_p")
+
+
 def _fit_gbt(train: DataFrame, features: list[str], params: dict, **extra) -> Scorer:
     gbt = GBTClassifier(featuresCol=FEATURES, labelCol=LABEL, lossType="logistic",
                         maxIter=params["n_estimators"], maxDepth=params["max_depth"],
-                        stepSize=params["learning_rate"], seed=42, cacheNodeIds=True, **extra)
-    return MLlibScorer(gbt.fit(assemble(train, features)), features)
+                        stepSize=params["learning_rate"], seed=42, cacheNodeIds=True,
+                        checkpointInterval=10, **extra)
+    return BoostedTreesScorer(gbt.fit(assemble(train, features)), features)
 
 
 def fit_boosted_depthwise(train, features, params) -> Scorer:
@@ -427,6 +455,9 @@ class Family:
     grid: list[dict]
     fit: Callable[[DataFrame, list[str], dict], Scorer]
     substitute: str | None = None
+    # A grid axis whose smaller values are prefixes of the largest fit
+    # (boosting rounds): grid search fits once per value of the other axes.
+    prefix_axis: str | None = None
 
 
 FAMILIES: dict[str, Family] = {
@@ -440,18 +471,19 @@ FAMILIES: dict[str, Family] = {
     "boosted_trees_depthwise": Family(
         "boosted_trees_depthwise", "Boosted Trees (depth-wise, substitute for XGBoost)",
         product(n_estimators=[100, 200], max_depth=[3, 5, 7], learning_rate=[0.01, 0.1]),
-        fit_boosted_depthwise, "MLlib GBTClassifier in place of XGBoost"),
+        fit_boosted_depthwise, "MLlib GBTClassifier in place of XGBoost", "n_estimators"),
     "boosted_trees_leafwise": Family(
         "boosted_trees_leafwise", "Boosted Trees (20+ rows per leaf, substitute for LightGBM)",
         product(n_estimators=[100, 200], max_depth=[3, 5, 7], learning_rate=[0.01, 0.1]),
-        fit_boosted_leafwise, "MLlib GBTClassifier with minInstancesPerNode=20 in place of LightGBM"),
+        fit_boosted_leafwise, "MLlib GBTClassifier with minInstancesPerNode=20 in place of LightGBM", "n_estimators"),
     "gradient_boosting": Family(
         "gradient_boosting", "Gradient Boosting",
         product(n_estimators=[100, 200], max_depth=[3, 5], learning_rate=[0.01, 0.1]),
-        fit_gradient_boosting),
+        fit_gradient_boosting, prefix_axis="n_estimators"),
     "adaboost": Family(
         "adaboost", "AdaBoost",
-        product(n_estimators=[50, 100], learning_rate=[0.01, 0.1, 1.0]), fit_adaboost),
+        product(n_estimators=[50, 100], learning_rate=[0.01, 0.1, 1.0]), fit_adaboost,
+        prefix_axis="n_estimators"),
     "svm": Family(
         "svm", "SVM (radial kernel by random Fourier features)",
         product(C=[0.1, 1.0, 10.0], kernel=["rbf", "linear"]), fit_svm,

@@ -1,69 +1,109 @@
 """Cross-validated grid search on a fold column.
 
-Every (grid point, fold) fit is an independent Spark job set; they are
+Every (fit group, fold) fit is an independent Spark job set; they are
 submitted from a small thread pool, as ``CrossValidator(parallelism=...)``
-does, so small fits overlap instead of queueing. Fold scores are exact ROC
-AUC (MLlib's evaluator without binning: tied scores form one ROC step,
-which counts them half).
+does, so small fits overlap instead of queueing. A family with a prefix axis
+(boosting rounds) is fitted once per value of its other axes at the largest
+number of rounds, and each grid point is scored with its own prefix of that
+fit.
+
+Fold scores are exact ROC AUC with tied scores counting half. A fold whose
+held-out rows lack a class has no AUC and is left out of the mean; a grid
+point with no defined fold has a null mean and can only be chosen when no
+point has one, in which case the first point in grid order is chosen.
 """
 
 from __future__ import annotations
 
+import math
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
-from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..operators.metrics import auc_table
 from .classifiers import LABEL, Family, Scorer, params_json
 
 
-def fold_auc(scored: DataFrame) -> float:
-    ev = BinaryClassificationEvaluator(rawPredictionCol="probability_", labelCol=LABEL,
-                                       metricName="areaUnderROC", numBins=0)
-    x = scored.select(F.col("probability_").cast("double"), F.col(LABEL).cast("double"))
-    return float(ev.evaluate(x))
+def fold_auc(scored: DataFrame) -> float | None:
+    """ROC AUC of ``probability_`` against the label; None when a class is absent."""
+    row = auc_table(scored, "probability_", LABEL).collect()
+    if not row or row[0]["roc_auc"] is None:
+        return None
+    return float(row[0]["roc_auc"])
 
 
 @dataclass
 class GridResult:
     params: dict
     params_json: str
-    fold_aucs: list[float]
-    mean_auc: float
+    fold_aucs: list[float | None]
+    mean_auc: float | None
     is_best: bool = False
 
 
+def fit_groups(family: Family) -> list[tuple[dict, list[int]]]:
+    """Grid points grouped by the fit that serves them: (fit params, point indexes)."""
+    axis = family.prefix_axis
+    if axis is None:
+        return [(p, [i]) for i, p in enumerate(family.grid)]
+    groups: dict[str, tuple[dict, list[int]]] = {}
+    for i, p in enumerate(family.grid):
+        rest = {k: v for k, v in p.items() if k != axis}
+        key = params_json(rest)
+        if key not in groups:
+            groups[key] = (dict(p), [])
+        fit, idx = groups[key]
+        fit[axis] = max(fit[axis], p[axis])
+        idx.append(i)
+    return list(groups.values())
+
+
+def _point_scorer(family: Family, scorer: Scorer, point: dict) -> Scorer:
+    if family.prefix_axis is None:
+        return scorer
+    return scorer.truncated(point[family.prefix_axis])
+
+
 def grid_search(family: Family, train: DataFrame, features: list[str], n_folds: int,
                 fold_col: str = "fold", parallelism: int = 4) -> list[GridResult]:
     """Mean fold ROC AUC for every grid point; the best is the first highest mean."""
-    tasks = [(i, f) for i in range(len(family.grid)) for f in range(n_folds)]
+    groups = fit_groups(family)
+    tasks = [(g, f) for g in range(len(groups)) for f in range(n_folds)]
 
     def run(task):
-        i, f = task
+        g, f = task
+        fit_params, points = groups[g]
         fit_rows = train.where(F.col(fold_col) != f)
         held = train.where(F.col(fold_col) == f)
+        out = []
         try:
-            scorer: Scorer = family.fit(fit_rows, features, family.grid[i])
-            return i, f, fold_auc(scorer.score(held))
-        except Exception:  # a failing point scores nothing and cannot win
-            return i, f, float("nan")
+            scorer = family.fit(fit_rows, features, fit_params)
+            for i in points:
+                out.append((i, f, fold_auc(_point_scorer(family, scorer, family.grid[i]).score(held))))
+        except Exception:  # a point that cannot be fitted scores nothing and cannot win
+            out = [(i, f, float("nan")) for i in points]
+        return out
 
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-        done = list(pool.map(run, tasks))
+        done = [r for rows in pool.map(run, tasks) for r in rows]
     aucs = {(i, f): a for i, f, a in done}
+    failed = {i for (i, _), a in aucs.items() if a is not None and math.isnan(a)}
+    if len(failed) == len(family.grid):
+        raise RuntimeError(f"no grid point of {family.key} could be fitted")
     results = []
     for i, p in enumerate(family.grid):
         folds = [aucs[(i, f)] for f in range(n_folds)]
-        valid = [a for a in folds if a == a]
-        mean = sum(valid) / len(valid) if len(valid) == n_folds else float("nan")
+        defined = [a for a in folds if a is not None and not math.isnan(a)]
+        mean = sum(defined) / len(defined) if defined and i not in failed else None
         results.append(GridResult(p, params_json(p), folds, mean))
     best = None
-    for r in results:
-        if r.mean_auc == r.mean_auc and (best is None or r.mean_auc > best.mean_auc):
+    for i, r in enumerate(results):
+        if i in failed:
+            continue
+        if best is None or (r.mean_auc is not None and
+                            (best.mean_auc is None or r.mean_auc > best.mean_auc)):
             best = r
-    if best is None:
-        raise RuntimeError(f"no grid point of {family.key} could be fitted")
     best.is_best = True
     return results

@@ -90,9 +90,9 @@ def auc_table(df: DataFrame, score: str, label: str, partition: Sequence[str] =
     agg = t.groupBy(*partition).agg(
         (F.first("P") + F.first("N")).cast("long").alias("n"),
         F.first("P").cast("long").alias("positives"),
-        F.when(both, F.sum(F.col("pos") * (neg_below + F.col("neg") / 2.0))
-               / (F.first("P").cast("double") * F.first("N").cast("double"))).alias("roc_auc"),
-        F.when(both, F.sum(F.col("pos") / F.col("P") * (prec + prec_prev) / 2.0)).alias("pr_auc"),
+        F.when(both, _div(F.sum(F.col("pos") * (neg_below + F.col("neg") / 2.0)),
+                          F.first("P").cast("double") * F.first("N").cast("double"))).alias("roc_auc"),
+        F.when(both, F.sum(_div(F.col("pos"), F.col("P")) * (prec + prec_prev) / 2.0)).alias("pr_auc"),
     )
     return agg
 

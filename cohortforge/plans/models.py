@@ -56,6 +56,7 @@ class TrainingSets:
     test: DataFrame            # scaled features, label
     features: list[str]
     split: DataFrame           # stay_id, label, is_test
+    stats: dict                # feature -> (mean, std) fitted on training rows
 
 
 def training_sets(mm: ModelMatrix, seed: int = presets.SEED,
@@ -72,7 +73,7 @@ def training_sets(mm: ModelMatrix, seed: int = presets.SEED,
     train_f = reliable_checkpoint(train_f).cache()
     test_s = test_s.cache()
     return TrainingSets(train_f, test_s, mm.features,
-                        split.select("stay_id", F.col(LABEL).alias("label"), "is_test"))
+                        split.select("stay_id", F.col(LABEL).alias("label"), "is_test"), stats)
 
 
 @dataclass

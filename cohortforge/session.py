@@ -94,3 +94,17 @@ def ship_package(spark: SparkSession) -> None:
                     zf.write(full, os.path.relpath(full, parent))
     sc.addPyFile(path)
     _SHIPPED.add(id(sc))
+
+
+OUTPUT_DIR_CONF = "spark.cohortforge.outputDir"
+
+
+def output_dir(spark: SparkSession, *parts: str) -> str:
+    """A folder for written study tables, shared by all executors.
+
+    ``spark.cohortforge.outputDir`` names the root; without it the tables go
+    under the session's checkpoint folder. Writers overwrite, so a rerun
+    replaces earlier output instead of adding to it.
+    """
+    root = spark.conf.get(OUTPUT_DIR_CONF, None) or (checkpoint_dir(spark).rstrip("/") + "/study-output")
+    return "/".join([root.rstrip("/"), *parts])
