@@ -288,8 +288,8 @@ FROM c
 GAUSSIAN_NB_STATISTICS_SQL = _sql_feature_table(f"""
 SELECT CAST(mortality_28day AS INTEGER) AS label, feature, CAST(count(value) AS BIGINT) AS n,
        avg(value) AS mean, var_pop(value) AS variance
-FROM (UNPIVOT (SELECT mortality_28day, {_NUMERIC_CASTS} FROM ft)
-      ON {_NUMERIC_LIST} INTO NAME feature VALUE value)
+FROM (SELECT mortality_28day, {_NUMERIC_CASTS} FROM ft)
+     UNPIVOT INCLUDE NULLS (value FOR feature IN ({_NUMERIC_LIST}))
 GROUP BY 1, 2
 """)
 
@@ -298,8 +298,8 @@ SELECT stay_id, feature,
   (value - avg(value) OVER (PARTITION BY feature)) /
   CASE WHEN coalesce(stddev_pop(value) OVER (PARTITION BY feature), 0) = 0 THEN 1
        ELSE stddev_pop(value) OVER (PARTITION BY feature) END AS scaled
-FROM (UNPIVOT (SELECT stay_id, {_NUMERIC_CASTS} FROM ft)
-      ON {_NUMERIC_LIST} INTO NAME feature VALUE value INCLUDE NULLS) u
+FROM (SELECT stay_id, {_NUMERIC_CASTS} FROM ft)
+     UNPIVOT INCLUDE NULLS (value FOR feature IN ({_NUMERIC_LIST})) u
 """)
 
 _CANDIDATE_MISSING = "\nUNION ALL\n".join(
