@@ -229,7 +229,11 @@ def fit_adaboost(train: DataFrame, features: list[str], params: dict) -> Scorer:
             for j, f in enumerate(features)}
     base = train.select(F.col(LABEL).cast("int").alias(LABEL),
                         *[F.col(f).cast("double").alias(f) for f in features])
-    bins = [F.size(F.filter(F.array(*[F.lit(c) for c in cuts[f]]), lambda c, f=f: c < F.col(f)))
+    def below(name: str):
+        return lambda cut: cut < F.col(name)
+
+    # Bin of a value: the number of cut points below it.
+    bins = [F.size(F.filter(F.array(*[F.lit(c) for c in cuts[f]]), below(f)))
             if cuts[f] else F.lit(0) for f in features]
     binned = base.select(LABEL, *features, *[b.alias(f"_b{j}") for j, b in enumerate(bins)])
     binned = binned.persist()

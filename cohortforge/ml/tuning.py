@@ -19,19 +19,25 @@ import math
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
+from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..operators.metrics import auc_table
 from .classifiers import LABEL, Family, Scorer, params_json
 
 
 def fold_auc(scored: DataFrame) -> float | None:
-    """ROC AUC of ``probability_`` against the label; None when a class is absent."""
-    row = auc_table(scored, "probability_", LABEL).collect()
-    if not row or row[0]["roc_auc"] is None:
-        return None
-    return float(row[0]["roc_auc"])
+    """Exact ROC AUC of ``probability_``; None when the rows lack a class.
+
+    MLlib's evaluator with ``numBins=0`` sorts the distinct scores (a
+    distributed sort) and joins tied scores into one ROC step, which counts
+    them half. A missing class makes a rate 0/0, which it returns as NaN.
+    """
+    ev = BinaryClassificationEvaluator(rawPredictionCol="probability_", labelCol=LABEL,
+                                       metricName="areaUnderROC", numBins=0)
+    x = scored.select(F.col("probability_").cast("double"), F.col(LABEL).cast("double"))
+    auc = float(ev.evaluate(x))
+    return None if math.isnan(auc) else auc
 
 
 @dataclass
@@ -67,7 +73,7 @@ def _point_scorer(family: Family, scorer: Scorer, point: dict) -> Scorer:
 
 
 def grid_search(family: Family, train: DataFrame, features: list[str], n_folds: int,
-                fold_col: str = "fold", parallelism: int = 4) -> list[GridResult]:
+                fold_col: str = "fold", parallelism: int = 8) -> list[GridResult]:
     """Mean fold ROC AUC for every grid point; the best is the first highest mean."""
     groups = fit_groups(family)
     tasks = [(g, f) for g in range(len(groups)) for f in range(n_folds)]
@@ -81,21 +87,22 @@ def grid_search(family: Family, train: DataFrame, features: list[str], n_folds:
         try:
             scorer = family.fit(fit_rows, features, fit_params)
             for i in points:
-                out.append((i, f, fold_auc(_point_scorer(family, scorer, family.grid[i]).score(held))))
+                out.append((i, f, fold_auc(_point_scorer(family, scorer, family.grid[i]).score(held)),
+                            False))
         except Exception:  # a point that cannot be fitted scores nothing and cannot win
-            out = [(i, f, float("nan")) for i in points]
+            out = [(i, f, None, True) for i in points]
         return out
 
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
         done = [r for rows in pool.map(run, tasks) for r in rows]
-    aucs = {(i, f): a for i, f, a in done}
-    failed = {i for (i, _), a in aucs.items() if a is not None and math.isnan(a)}
+    aucs = {(i, f): a for i, f, a, _ in done}
+    failed = {i for i, _, _, bad in done if bad}
     if len(failed) == len(family.grid):
         raise RuntimeError(f"no grid point of {family.key} could be fitted")
     results = []
     for i, p in enumerate(family.grid):
         folds = [aucs[(i, f)] for f in range(n_folds)]
-        defined = [a for a in folds if a is not None and not math.isnan(a)]
+        defined = [a for a in folds if a is not None]
         mean = sum(defined) / len(defined) if defined and i not in failed else None
         results.append(GridResult(p, params_json(p), folds, mean))
     best = None

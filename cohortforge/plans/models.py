@@ -85,7 +85,7 @@ class TunedFamily:
 
 
 def tune_and_test(family: Family, ts: TrainingSets, n_folds: int = presets.N_FOLDS,
-                  parallelism: int = 4) -> TunedFamily:
+                  parallelism: int = 8) -> TunedFamily:
     grid = grid_search(family, ts.train, ts.features, n_folds, parallelism=parallelism)
     best = next(r for r in grid if r.is_best)
     scorer = family.fit(ts.train, ts.features, best.params)
