@@ -11,6 +11,7 @@ from storage, not through the event aggregations.
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -44,8 +45,12 @@ def stage(spark: SparkSession, path: str, build: Callable[[], DataFrame]) -> Dat
 
 def mortality_study_end_to_end(spark: SparkSession, data_dir: str,
                                target: str | None = None) -> DataFrame:
-    """Run or resume the study and return its leaderboard (best ROC AUC first)."""
-    root = target or output_dir(spark, "study")
+    """Run or resume the study and return its leaderboard (best ROC AUC first).
+
+    Without ``target`` the stage outputs go to a study folder named after
+    ``data_dir``, so runs over different inputs never reuse each other's stages.
+    """
+    root = target or output_dir(spark, "study", hashlib.sha1(data_dir.encode()).hexdigest()[:12])
     raw = Tables(spark, data_dir)
     typed_dir = f"{root}/typed"
     for name in CLINICAL_TABLES:

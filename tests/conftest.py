@@ -1,3 +1,4 @@
+import importlib
 import os
 import sys
 import tempfile
@@ -5,8 +6,7 @@ import tempfile
 import pytest
 
 sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
-
-from cohortforge.session import build_session  # noqa: E402
+build_session = importlib.import_module("cohortforge.session").build_session
 
 
 def data_root() -> str:
