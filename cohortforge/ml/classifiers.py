@@ -54,7 +54,7 @@ def _with_prediction(df: DataFrame, prob: Column, predicted: Column | None = Non
 class Scorer:
     """Scores rows: adds ``probability_`` and ``predicted_`` columns."""
 
-    def score(self, df: DataFrame) -> DataFrame:  # pragma: no cover - interface
+    def score(self, df: DataFrame) -> DataFrame:
         raise NotImplementedError
 
 
@@ -205,21 +205,58 @@ def _best_stump(hist: dict, features: list[str], cuts: dict[str, list[float]]):
             right = 1 if rp > rn else 0
             err = (ln if left == 1 else lp) + (rn if right == 1 else rp)
             if best is None or err < best[0] - 1e-15:
-                best = (err, Stump(f, cut, left, right))
+                best = (err, Stump(f, cut, left, right), b)
     return best
 
 
+HIST_SCHEMA = T.StructType([T.StructField("h", T.ArrayType(T.DoubleType()))])
+
+
+def _adaboost_histogram(stumps: list[tuple[int, int, int, int]], alphas: list[float],
+                        n_features: int):
+    """Per-partition weighted class histogram over (feature, bin) for the next round.
+
+    A row's weight is exp of the summed ``alpha`` of the stumps that miss it,
+    recomputed from the bins, so no per-row state is kept between rounds. A
+    stump (j, b, left, right) predicts ``left`` when bin j is at most b, that
+    is when the value is at most cut b. One histogram row is yielded per
+    partition, so the driver receives partitions x features x bins numbers.
+    """
+    names = [f"_b{j}" for j in range(n_features)]
+    size = n_features * ADABOOST_BINS * 2
+    offsets = (np.arange(n_features, dtype=np.int64) * ADABOOST_BINS)[None, :]
+
+    def fn(batches):
+        total = np.zeros(size, dtype=np.float64)
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            bins = pdf[names].to_numpy(dtype=np.int64)
+            y = pdf[LABEL].to_numpy(dtype=np.int64)
+            log_w = np.zeros(len(y), dtype=np.float64)
+            for (j, b, left, right), a in zip(stumps, alphas):
+                pred = np.where(bins[:, j] <= b, left, right)
+                log_w += a * (pred != y)
+            w = np.exp(log_w)
+            idx = ((offsets + bins) * 2 + y[:, None]).ravel()
+            total += np.bincount(idx, weights=np.repeat(w, n_features), minlength=size)
+        yield pd.DataFrame({"h": [total]})
+
+    return fn
+
+
 def fit_adaboost(train: DataFrame, features: list[str], params: dict) -> Scorer:
     """SAMME rounds on one-split trees with weighted error err.
 
     Round weight alpha = rate ln((1 - err) / err); misclassified rows are
     reweighted by exp(alpha); stop when a stump is perfect (err 0; it is kept
     with weight 1) or no better than chance (err >= 0.5; it is dropped, unless
-    it is the first). Cut points are 32 quantile bins per feature, fitted once.
-    Each round is one grouped aggregate: the weighted class histogram per
-    feature and bin, from which the best stump and its error follow; a row's
-    weight is exp of the sum of alpha over the stumps that miss it, so no
-    per-round state is stored.
+    it is the first). Cut points are up to 31 quantiles per feature, fitted
+    once; a value's bin is the number of cuts below it (a missing value takes
+    the last bin, as it fails every ``<=`` test). Each round is one pass over
+    the persisted bins: every partition sums its rows' weights into a
+    (feature, bin, class) histogram with numpy, and the best stump and its
+    error follow from the summed histogram on the driver.
     """
     rate = params["learning_rate"]
     probs = [i / ADABOOST_BINS for i in range(1, ADABOOST_BINS)]
@@ -229,35 +266,35 @@ def fit_adaboost(train: DataFrame, features: list[str], params: dict) -> Scorer:
             for j, f in enumerate(features)}
     base = train.select(F.col(LABEL).cast("int").alias(LABEL),
                         *[F.col(f).cast("double").alias(f) for f in features])
+
     def below(name: str):
         return lambda cut: cut < F.col(name)
 
-    # Bin of a value: the number of cut points below it.
-    bins = [F.size(F.filter(F.array(*[F.lit(c) for c in cuts[f]]), below(f)))
+    # Bin of a value: the number of cut points below it; a null fails every test.
+    bins = [F.when(F.col(f).isNull(), F.lit(len(cuts[f])))
+            .otherwise(F.size(F.filter(F.array(*[F.lit(c) for c in cuts[f]]), below(f))))
             if cuts[f] else F.lit(0) for f in features]
-    binned = base.select(LABEL, *features, *[b.alias(f"_b{j}") for j, b in enumerate(bins)])
+    binned = base.select(LABEL, *[b.cast("int").alias(f"_b{j}") for j, b in enumerate(bins)])
     binned = binned.persist()
+    ship_package(train.sparkSession)
 
     stumps: list[Stump] = []
     alphas: list[float] = []
-    log_w = F.lit(0.0)
+    coded: list[tuple[int, int, int, int]] = []
     for _ in range(params["n_estimators"]):
-        w = F.exp(log_w)
-        long = binned.select(LABEL, w.alias("_w"), F.explode(F.array(*[
-            F.struct(F.lit(j).alias("j"), F.col(f"_b{j}").alias("b")) for j in range(len(features))
-        ])).alias("_fb"))
-        rows = long.groupBy("_fb.j", "_fb.b", LABEL).agg(F.sum("_w").alias("w")).collect()
-        hist: dict = {}
-        total = 0.0
-        for r in rows:
-            hist.setdefault(r["j"], {})[(r["b"], r[LABEL])] = r["w"]
-            if r["j"] == 0:
-                total += r["w"]
+        parts = binned.mapInPandas(_adaboost_histogram(list(coded), list(alphas), len(features)),
+                                   HIST_SCHEMA).collect()
+        flat = np.sum([np.asarray(r["h"], dtype=np.float64) for r in parts], axis=0) \
+            if parts else np.zeros(len(features) * ADABOOST_BINS * 2)
+        h = flat.reshape(len(features), ADABOOST_BINS, 2)
+        hist = {j: {(b, c): h[j, b, c] for b in range(ADABOOST_BINS) for c in (0, 1)}
+                for j in range(len(features))}
+        total = float(h[0].sum()) if features else 0.0
         found = _best_stump(hist, features, cuts)
         if found is None or total <= 0:
             break
         err = found[0] / total
-        stump = found[1]
+        stump, j, b = found[1], features.index(found[1].feature), found[2]
         if err <= 0:
             stumps.append(stump)
             alphas.append(1.0)
@@ -270,8 +307,7 @@ def fit_adaboost(train: DataFrame, features: list[str], params: dict) -> Scorer:
         alpha = rate * math.log((1.0 - err) / err)
         stumps.append(stump)
         alphas.append(alpha)
-        miss = (stump.predict() != F.col(LABEL)).cast("double")
-        log_w = log_w + F.lit(alpha) * miss
+        coded.append((j, b, stump.left, stump.right))
     binned.unpersist()
     return AdaBoostScorer(stumps, alphas, features)
 
