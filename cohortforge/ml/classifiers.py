@@ -398,18 +398,29 @@ class GaussianNBScorer(Scorer):
     variances: dict[int, list[float]]
     features: list[str]
 
-    def _log_joint(self, c: int) -> Column:
-        total = F.lit(math.log(self.priors[c]))
+    def _log_joint_sql(self, c: int) -> str:
+        # log prior + sum over features of the Gaussian log density, summed left
+        # to right. Written as SQL text so a wide model is one parsed expression
+        # rather than hundreds of column-building calls.
+        terms = [_double_sql(math.log(self.priors[c]))]
         for j, f in enumerate(self.features):
             v = self.variances[c][j]
-            total = total + F.lit(-0.5 * math.log(2 * math.pi * v)) \
-                - (F.col(f) - F.lit(self.means[c][j])) ** 2 / F.lit(2 * v)
-        return total
+            terms.append(f"+ {_double_sql(-0.5 * math.log(2 * math.pi * v))}")
+            terms.append(f"- power(`{f}` - {_double_sql(self.means[c][j])}, 2) / {_double_sql(2 * v)}")
+        return "(" + " ".join(terms) + ")"
+
+    def probability(self) -> Column:
+        """Posterior probability of class 1 as a column expression."""
+        l1, l0 = self._log_joint_sql(1), self._log_joint_sql(0)
+        return F.expr(f"1.0D / (1.0D + exp({l0} - {l1}))")
 
     def score(self, df: DataFrame) -> DataFrame:
-        l1, l0 = self._log_joint(1), self._log_joint(0)
-        prob = 1.0 / (1.0 + F.exp(l0 - l1))
-        return _with_prediction(df, prob)
+        return _with_prediction(df, self.probability())
+
+
+def _double_sql(x: float) -> str:
+    """A double as an exact SQL literal (shortest round-trip digits, ``D`` suffix)."""
+    return "(" + repr(float(x)).replace("e", "E") + "D)"
 
 
 def class_moments(train: DataFrame, features: Sequence[str], label: str = LABEL) -> DataFrame:
@@ -422,28 +433,117 @@ def class_moments(train: DataFrame, features: Sequence[str], label: str = LABEL)
         F.var_pop("value").alias("variance"))
 
 
-def fit_gaussian_nb(train: DataFrame, features: list[str], params: dict) -> Scorer:
-    """Class priors from training frequencies; variances plus smoothing x the largest feature variance."""
+@dataclass
+class Moments:
+    """Row count and, per feature, non-null count, mean and population variance."""
+    rows: int
+    counts: list[int]
+    means: list[float | None]
+    variances: list[float | None]
+
+    @staticmethod
+    def of_row(r, n_features: int) -> "Moments":
+        return Moments(int(r["n"]), [int(r[f"k{j}"]) for j in range(n_features)],
+                       [r[f"m{j}"] for j in range(n_features)],
+                       [r[f"v{j}"] for j in range(n_features)])
+
+    @staticmethod
+    def merge(parts: Sequence["Moments"], n_features: int) -> "Moments":
+        """Moments of the union of disjoint row sets (pairwise update, no raw sums)."""
+        rows = sum(p.rows for p in parts)
+        counts, means, variances = [], [], []
+        for j in range(n_features):
+            have = [p for p in parts if p.counts[j] > 0]
+            k = sum(p.counts[j] for p in have)
+            if k == 0:
+                counts.append(0)
+                means.append(None)
+                variances.append(None)
+                continue
+            m = sum(p.counts[j] * p.means[j] for p in have) / k
+            m2 = sum(p.counts[j] * (p.variances[j] + (p.means[j] - m) ** 2) for p in have)
+            counts.append(k)
+            means.append(m)
+            variances.append(m2 / k)
+        return Moments(rows, counts, means, variances)
+
+
+def moment_aggregates(features: Sequence[str]) -> list[Column]:
     aggs = [F.count(F.lit(1)).alias("n")]
     for j, f in enumerate(features):
-        aggs += [F.avg(f).alias(f"m{j}"), F.var_pop(f).alias(f"v{j}")]
-    per_class = {r[LABEL]: r for r in train.groupBy(LABEL).agg(*aggs).collect()}
-    overall = train.agg(*[F.var_pop(f).alias(f"v{j}") for j, f in enumerate(features)]).collect()[0]
-    eps = params["var_smoothing"] * max([overall[f"v{j}"] or 0.0 for j in range(len(features))] + [0.0])
+        aggs += [F.count(f).alias(f"k{j}"), F.avg(f).alias(f"m{j}"), F.var_pop(f).alias(f"v{j}")]
+    return aggs
+
+
+def gaussian_nb_from_moments(per_class: dict[int, Moments], features: list[str],
+                             var_smoothing: float) -> GaussianNBScorer:
+    """Class priors from training frequencies; variances plus smoothing x the largest feature variance."""
+    nf = len(features)
+    overall = Moments.merge(list(per_class.values()), nf)
+    eps = var_smoothing * max([v or 0.0 for v in overall.variances] + [0.0])
     eps = eps if eps > 0 else 1e-12
-    n = sum(r["n"] for r in per_class.values())
+    n = overall.rows
     priors, means, variances = {}, {}, {}
     for c in (0, 1):
         r = per_class.get(c)
-        if r is None:
-            priors[c], means[c], variances[c] = 1e-12, [0.0] * len(features), [1.0] * len(features)
+        if r is None or r.rows == 0:
+            priors[c], means[c], variances[c] = 1e-12, [0.0] * nf, [1.0] * nf
             continue
-        priors[c] = r["n"] / n
-        means[c] = [r[f"m{j}"] or 0.0 for j in range(len(features))]
-        variances[c] = [(r[f"v{j}"] or 0.0) + eps for j in range(len(features))]
+        priors[c] = r.rows / n
+        means[c] = [m or 0.0 for m in r.means]
+        variances[c] = [(v or 0.0) + eps for v in r.variances]
     return GaussianNBScorer(priors, means, variances, features)
 
 
+def fit_gaussian_nb(train: DataFrame, features: list[str], params: dict) -> Scorer:
+    """Fit from one grouped aggregate of per-class moments (one row per class reaches the driver)."""
+    rows = train.groupBy(LABEL).agg(*moment_aggregates(features)).collect()
+    per_class = {int(r[LABEL]): Moments.of_row(r, len(features)) for r in rows}
+    return gaussian_nb_from_moments(per_class, features, params["var_smoothing"])
+
+
+def gaussian_nb_fold_aucs(train: DataFrame, features: list[str], grid: list[dict],
+                          n_folds: int, fold_col: str = "fold") -> dict[tuple[int, int], float | None]:
+    """Held-out ROC AUC of every (grid point, fold) in two Spark jobs.
+
+    One aggregate gives moments per (fold, class); a fold's model is the merge
+    of the other folds' moments, so no fit rescans the rows. Every fold's
+    held-out rows are then scored by every grid point in one projection, and
+    the areas come from one grouped AUC plan (ties count half; a fold whose
+    held-out rows lack a class has no AUC).
+    """
+    from ..operators.metrics import auc_table
+
+    nf = len(features)
+    rows = train.groupBy(fold_col, LABEL).agg(*moment_aggregates(features)).collect()
+    moments = {(int(r[fold_col]), int(r[LABEL])): Moments.of_row(r, nf) for r in rows}
+    scored = None
+    for f in range(n_folds):
+        per_class = {}
+        for c in (0, 1):
+            parts = [m for (g, k), m in moments.items() if g != f and k == c]
+            if parts:
+                per_class[c] = Moments.merge(parts, nf)
+        probs = [F.least(F.greatest(gaussian_nb_from_moments(per_class, features,
+                                                               p["var_smoothing"]).probability(),
+                                    F.lit(0.0)), F.lit(1.0)).alias(f"_p{i}")
+                 for i, p in enumerate(grid)]
+        held = train.where(F.col(fold_col) == F.lit(f)).select(
+            F.lit(f).alias("_fold"), F.col(LABEL).cast("int").alias("_y"), *probs)
+        scored = held if scored is None else scored.unionByName(held)
+    stack = ", ".join(f"{i}, `_p{i}`" for i in range(len(grid)))
+    long = scored.selectExpr("_fold", "_y", f"stack({len(grid)}, {stack}) as (_point, _prob)")
+    # The long scoring expressions are planned and run once; the AUC plan
+    # reads the cached (fold, point, score, label) rows several times.
+    long = long.cache()
+    try:
+        areas = auc_table(long, "_prob", "_y", ["_fold", "_point"]).collect()
+    finally:
+        long.unpersist()
+    got = {(int(r["_point"]), int(r["_fold"])): r["roc_auc"] for r in areas}
+    return {(i, f): got.get((i, f)) for i in range(len(grid)) for f in range(n_folds)}
+
+
 # --- Complement naive Bayes on [0, 1] features --------------------------------
 
 def fit_complement_nb(train: DataFrame, features: list[str], params: dict) -> Scorer:
@@ -498,6 +598,10 @@ class Family:
     # A grid axis whose smaller values are prefixes of the largest fit
     # (boosting rounds): grid search fits once per value of the other axes.
     prefix_axis: str | None = None
+    # Scores the whole grid over all folds at once: (train, features, grid,
+    # n_folds, fold_col) -> {(point, fold): auc}. Used instead of one fit per
+    # (point, fold) when the family's statistics merge across folds.
+    fold_search: Callable | None = None
 
 
 FAMILIES: dict[str, Family] = {
@@ -530,7 +634,7 @@ FAMILIES: dict[str, Family] = {
         "radial kernel approximated by random Fourier features and a linear SVM"),
     "gaussian_nb": Family(
         "gaussian_nb", "Gaussian Naive Bayes", product(var_smoothing=[1e-9, 1e-8, 1e-7]),
-        fit_gaussian_nb),
+        fit_gaussian_nb, fold_search=gaussian_nb_fold_aucs),
     "complement_nb": Family(
         "complement_nb", "Complement Naive Bayes", product(alpha=[0.1, 0.5, 1.0]),
         fit_complement_nb),

@@ -1,6 +1,8 @@
 """Cross-validated grid search on a fold column.
 
-Every (fit group, fold) fit is an independent Spark job set; they are
+A family whose statistics merge across folds (Gaussian naive Bayes) scores
+its whole grid over all folds in one pass. Otherwise every (fit group,
+fold) fit is an independent Spark job set; they are
 submitted from a small thread pool, as ``CrossValidator(parallelism=...)``
 does, so small fits overlap instead of queueing. A family with a prefix axis
 (boosting rounds) is fitted once per value of its other axes at the largest
@@ -26,18 +28,25 @@ from pyspark.sql import functions as F
 from .classifiers import LABEL, Family, Scorer, params_json
 
 
-def fold_auc(scored: DataFrame) -> float | None:
-    """Exact ROC AUC of ``probability_``; None when the rows lack a class.
+def fold_auc(scored: DataFrame) -> float:
+    """Exact ROC AUC of ``probability_``; the rows must hold both classes.
 
-    MLlib's evaluator with ``numBins=0`` sorts the distinct scores (a
-    distributed sort) and joins tied scores into one ROC step, which counts
-    them half. A missing class makes a rate 0/0, which it returns as NaN.
+    MLlib's evaluator with ``numBins=0`` sorts the distinct scores and joins
+    tied scores into one ROC step, which counts them half. It reports 0.0 when
+    a class is absent, so callers skip such held-out sets (see ``two_class_folds``).
     """
     ev = BinaryClassificationEvaluator(rawPredictionCol="probability_", labelCol=LABEL,
                                        metricName="areaUnderROC", numBins=0)
     x = scored.select(F.col("probability_").cast("double"), F.col(LABEL).cast("double"))
-    auc = float(ev.evaluate(x))
-    return None if math.isnan(auc) else auc
+    return float(ev.evaluate(x))
+
+
+def two_class_folds(train: DataFrame, fold_col: str = "fold") -> set[int]:
+    """Folds whose rows hold both classes, from one small aggregate."""
+    rows = train.groupBy(fold_col).agg(
+        F.count_if(F.col(LABEL) == 1).alias("pos"), F.count_if(F.col(LABEL) != 1).alias("neg")
+    ).collect()
+    return {int(r[fold_col]) for r in rows if r["pos"] > 0 and r["neg"] > 0}
 
 
 @dataclass
@@ -75,7 +84,11 @@ def _point_scorer(family: Family, scorer: Scorer, point: dict) -> Scorer:
 def grid_search(family: Family, train: DataFrame, features: list[str], n_folds: int,
                 fold_col: str = "fold", parallelism: int = 8) -> list[GridResult]:
     """Mean fold ROC AUC for every grid point; the best is the first highest mean."""
+    if family.fold_search is not None:
+        aucs = family.fold_search(train, features, family.grid, n_folds, fold_col)
+        return _results(family, aucs, set(), n_folds)
     groups = fit_groups(family)
+    scorable = two_class_folds(train, fold_col)
     tasks = [(g, f) for g in range(len(groups)) for f in range(n_folds)]
 
     def run(task):
@@ -87,8 +100,11 @@ def grid_search(family: Family, train: DataFrame, features: list[str], n_folds:
         try:
             scorer = family.fit(fit_rows, features, fit_params)
             for i in points:
-                out.append((i, f, fold_auc(_point_scorer(family, scorer, family.grid[i]).score(held)),
-                            False))
+                auc = None
+                if f in scorable:
+                    auc = fold_auc(_point_scorer(family, scorer, family.grid[i]).score(held))
+                    auc = None if math.isnan(auc) else auc
+                out.append((i, f, auc, False))
         except Exception:  # a point that cannot be fitted scores nothing and cannot win
             out = [(i, f, None, True) for i in points]
         return out
@@ -97,6 +113,11 @@ def grid_search(family: Family, train: DataFrame, features: list[str], n_folds:
         done = [r for rows in pool.map(run, tasks) for r in rows]
     aucs = {(i, f): a for i, f, a, _ in done}
     failed = {i for i, _, _, bad in done if bad}
+    return _results(family, aucs, failed, n_folds)
+
+
+def _results(family: Family, aucs: dict, failed: set, n_folds: int) -> list[GridResult]:
+    """Mean of the defined fold AUCs per point, and the chosen point."""
     if len(failed) == len(family.grid):
         raise RuntimeError(f"no grid point of {family.key} could be fitted")
     results = []

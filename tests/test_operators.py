@@ -273,3 +273,32 @@ def test_missingness_counts_nan_as_missing(spark):
     got = {r["column_name"]: r for r in profile.missingness(df).collect()}
     assert got["x"]["n_missing"] == 2 and got["x"]["pct_missing"] == 50.0
     assert got["s"]["n_missing"] == 1 and got["s"]["position"] == 2
+
+
+def test_gaussian_nb_fold_search_equals_one_fit_per_fold(spark):
+    import dataclasses
+
+    from cohortforge.ml.tuning import grid_search
+
+    rng = random.Random(7)
+    rows = []
+    for i in range(80):
+        y = 1 if i % 4 == 0 else 0
+        x1 = rng.gauss(1.5 * y, 1.0)
+        x2 = rng.gauss(-0.7 * y, 2.0)
+        rows.append((i, y, round(x1, 1), round(x2, 1), i % 5))
+    rows.append((80, 0, 0.0, None, 1))              # a missing cell
+    rows.append((81, 1, 1.2, 0.3, 2))               # and an exact copy of the next row
+    rows.append((82, 1, 1.2, 0.3, 2))
+    rows += [(83 + j, 0, 0.1 * j, 0.0, 5) for j in range(4)]   # held-out rows of one class
+    df = spark.createDataFrame(rows, "stay_id long, label int, x1 double, x2 double, fold int")
+    fam = FAMILIES["gaussian_nb"]
+    fast = grid_search(fam, df, ["x1", "x2"], 6)
+    slow = grid_search(dataclasses.replace(fam, fold_search=None), df, ["x1", "x2"], 6)
+    assert [r.params_json for r in fast] == [r.params_json for r in slow]
+    for a, b in zip(fast, slow):
+        assert a.fold_aucs[5] is None and b.fold_aucs[5] is None
+        for x, y in zip(a.fold_aucs, b.fold_aucs):
+            assert (x is None and y is None) or math.isclose(x, y, rel_tol=1e-9, abs_tol=1e-12)
+        assert math.isclose(a.mean_auc, b.mean_auc, rel_tol=1e-9)
+        assert a.is_best == b.is_best
