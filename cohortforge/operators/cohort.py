@@ -33,7 +33,7 @@ COHORT_COLUMNS = STAY_COLUMNS + ["gender", "anchor_age"]
 def matching_diagnoses(diagnoses: DataFrame,
                        groups: Mapping[str, list[str]] = presets.IMMUNO_CODE_GROUPS) -> DataFrame:
     """Diagnosis rows whose code starts with a prefix of ``groups``; repeats kept."""
-    return diagnoses.where(starts_with_any(F.col("icd_code"), presets.all_immuno_prefixes(groups)))
+    return diagnoses.where(starts_with_any("icd_code", presets.all_immuno_prefixes(groups)))
 
 
 def diagnoses_in_code_sets(diagnoses: DataFrame,
@@ -41,7 +41,7 @@ def diagnoses_in_code_sets(diagnoses: DataFrame,
     """Tag each matching diagnosis row with its code group and three-character prefix."""
     return matching_diagnoses(diagnoses, groups).select(
         "subject_id", "hadm_id", "seq_num", "icd_code",
-        prefix_group(F.col("icd_code"), groups).alias("code_group"),
+        prefix_group("icd_code", groups).alias("code_group"),
         F.substring("icd_code", 1, 3).alias("prefix"),
     )
 

@@ -29,7 +29,7 @@ def weighted_index(weights: "OrderedDict[str, int]" = presets.COMORBIDITY_WEIGHT
 def person_flags(diagnoses: DataFrame,
                  prefixes: "OrderedDict[str, list[str]]" = presets.COMORBIDITY_PREFIXES) -> DataFrame:
     """Per person with any diagnosis row: one 0/1 column per flag (a partial aggregate)."""
-    aggs = [F.max(F.when(starts_with_any(F.col("icd_code"), ps), F.lit(1)).otherwise(F.lit(0)))
+    aggs = [F.max(F.when(starts_with_any("icd_code", ps), F.lit(1)).otherwise(F.lit(0)))
             .cast("int").alias(flag) for flag, ps in prefixes.items()]
     return (diagnoses.where(F.col("subject_id").isNotNull())
             .groupBy("subject_id").agg(*aggs))

@@ -28,12 +28,16 @@ def _ids(items: "OrderedDict[str, list[int]]") -> list[int]:
 
 
 def concept_aggregates(items: "OrderedDict[str, list[int]]", value: str = "valuenum") -> list[Column]:
-    """``<concept>_min/_max/_mean`` of the non-null values of each concept's items."""
+    """``<concept>_min/_max/_mean`` of the non-null values of each concept's items.
+
+    Each aggregate is written as SQL text, which builds a wide summary with
+    one call per column.
+    """
     aggs = []
     for concept, ids in items.items():
-        v = F.when(F.col("itemid").isin(ids), F.col(value))
-        aggs += [F.min(v).alias(f"{concept}_min"), F.max(v).alias(f"{concept}_max"),
-                 F.avg(v).alias(f"{concept}_mean")]
+        v = f"CASE WHEN itemid IN ({', '.join(str(int(i)) for i in ids)}) THEN `{value}` END"
+        aggs += [F.expr(f"min({v}) AS `{concept}_min`"), F.expr(f"max({v}) AS `{concept}_max`"),
+                 F.expr(f"avg({v}) AS `{concept}_mean`")]
     return aggs
 
 

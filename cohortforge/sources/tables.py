@@ -11,8 +11,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 _L = T.LongType()
@@ -72,38 +71,39 @@ def struct_schema(name: str) -> T.StructType:
     return T.StructType([T.StructField(c, t, True) for c, t in SCHEMAS[name]])
 
 
-def _typed(c: str, t: T.DataType, source_type: T.DataType | None) -> Column:
-    col = F.col(f"`{c}`")
+def _typed(c: str, t: T.DataType, source_type: T.DataType | None) -> str:
+    """SQL text giving column ``c`` the declared type ``t``."""
+    col = "`" + c.replace("`", "``") + "`"
+    target = t.simpleString()
     if source_type == t:
         out = col
     elif isinstance(t, T.StringType):
-        out = col.cast(t)
+        out = f"CAST({col} AS STRING)"
     elif isinstance(source_type, T.StringType):
         # Text input (CSV): lenient cast, so a bad cell is null rather than an error.
-        text = F.trim(col)
         if isinstance(t, (T.LongType, T.IntegerType)):
             # Ids written as floats ("12.0") go through decimal first.
-            out = text.try_cast(T.DecimalType(38, 6)).try_cast(t)
+            out = f"TRY_CAST(TRY_CAST(trim({col}) AS DECIMAL(38,6)) AS {target})"
         else:
-            out = text.try_cast(t)
+            out = f"TRY_CAST(trim({col}) AS {target})"
     else:
-        out = col.cast(t)
+        out = f"CAST({col} AS {target})"
     if isinstance(t, T.DoubleType):
-        out = F.nanvl(out, F.lit(None).cast(t))
-    return out.alias(c)
+        out = f"nanvl({out}, CAST(NULL AS DOUBLE))"
+    return f"{out} AS {col}"
 
 
 def bind(df: DataFrame, name: str) -> DataFrame:
     """Project ``df`` onto the declared schema of table ``name`` by column name.
 
     Missing declared columns raise; extra source columns are dropped. Output
-    columns follow the declared order.
+    columns follow the declared order. The projection is one SQL select list.
     """
     present = {f.name: f.dataType for f in df.schema.fields}
     missing = [c for c, _ in SCHEMAS[name] if c not in present]
     if missing:
         raise ValueError(f"table {name} lacks columns {missing}")
-    return df.select([_typed(c, t, present[c]) for c, t in SCHEMAS[name]])
+    return df.selectExpr(*[_typed(c, t, present[c]) for c, t in SCHEMAS[name]])
 
 
 def _find(data_dir: str, name: str) -> tuple[str, str]:

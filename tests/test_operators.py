@@ -35,6 +35,10 @@ def test_prefix_matching_is_case_sensitive_and_untrimmed(spark):
     assert got["Z940"] == (True, "transplant", "Z94")
     assert got["B2"][0] is False
     assert got["D84"] == (True, "immunodeficiency", "D84")
+    # Built from the column name as one SQL expression: the same answers.
+    by_name = df.select("code", starts_with_any("code", presets.all_immuno_prefixes()).alias("m"),
+                        prefix_group("code", groups).alias("g")).collect()
+    assert {r["code"]: (r["m"], r["g"]) for r in by_name} == {k: v[:2] for k, v in got.items()}
 
 
 def test_immuno_prefixes_number_101():
