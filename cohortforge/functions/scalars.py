@@ -32,6 +32,23 @@ def lenient_double(c: Column) -> Column:
     return F.nanvl(parsed, F.lit(None).cast("double"))
 
 
+def sql_name(name: str) -> str:
+    """A column name quoted for SQL text."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+def finite_double_sql(name: str) -> str:
+    """SQL for ``lenient_double`` of a numeric column: the value as a double,
+    null for NaN and infinities (whose text is not a number)."""
+    x = f"CAST({sql_name(name)} AS DOUBLE)"
+    return f"CASE WHEN isnan({x}) OR abs({x}) = double('Infinity') THEN NULL ELSE {x} END"
+
+
+def gender_code_sql(name: str) -> str:
+    """SQL for ``encode_gender``: 1 for exactly 'M', 0 for exactly 'F', else null."""
+    return f"CAST(CASE WHEN {sql_name(name)} = 'M' THEN 1 WHEN {sql_name(name)} = 'F' THEN 0 END AS INT)"
+
+
 def null_if_nan(c: Column) -> Column:
     return F.nanvl(c, F.lit(None).cast("double"))
 

@@ -29,6 +29,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ..functions.scalars import sql_name
 from ..session import ship_package
 
 CANDIDATE_SCHEMA = T.StructType([
@@ -103,14 +104,14 @@ def knn_impute(df: DataFrame, key: str, features: Sequence[str], k: int = 5,
     """
     feats = list(features)
     nf = len(feats)
-    renamed = df.select(F.col(key).cast("long").alias("_key"),
-                        *[F.col(c).cast("double").alias(f"f{j}") for j, c in enumerate(feats)])
-    any_gap = F.lit(False)
-    for j in range(nf):
-        any_gap = any_gap | F.col(f"f{j}").isNull()
+    # Wide projections and aggregates are written as SQL text: one parsed
+    # expression per column.
+    renamed = df.selectExpr(f"CAST({sql_name(key)} AS BIGINT) AS _key",
+                            *[f"CAST({sql_name(c)} AS DOUBLE) AS f{j}" for j, c in enumerate(feats)])
+    any_gap = F.expr(" OR ".join(f"f{j} IS NULL" for j in range(nf)) or "false")
 
     stats = renamed.agg(F.count(F.lit(1)).alias("n"), F.count_if(any_gap).alias("gaps"),
-                        *[F.avg(f"f{j}").alias(f"m{j}") for j in range(nf)]).collect()[0]
+                        *[F.expr(f"avg(f{j}) AS m{j}") for j in range(nf)]).collect()[0]
     n_rows, n_gaps = int(stats["n"]), int(stats["gaps"])
     means = [stats[f"m{j}"] for j in range(nf)]
     if n_gaps == 0 or nf == 0:
@@ -141,16 +142,18 @@ def knn_impute(df: DataFrame, key: str, features: Sequence[str], k: int = 5,
     best = (cands.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") <= k)
             .groupBy("_key", "_col").agg(F.avg("_value").alias("_imp")))
     wide = best.groupBy("_key").agg(
-        *[F.max(F.when(F.col("_col") == j, F.col("_imp"))).alias(f"i{j}") for j in range(nf)])
+        *[F.expr(f"max(CASE WHEN _col = {j} THEN _imp END) AS i{j}") for j in range(nf)])
 
     filled = df.join(wide.withColumnRenamed("_key", "_ikey"),
                      F.col(key).cast("long") == F.col("_ikey"), "left")
     out = []
     for c in df.columns:
+        q = sql_name(c)
         if c in feats:
             j = feats.index(c)
-            mean = F.lit(means[j]).cast("double")
-            out.append(F.coalesce(F.col(c).cast("double"), F.col(f"i{j}"), mean).alias(c))
+            mean = "CAST(NULL AS DOUBLE)" if means[j] is None else \
+                "(" + repr(float(means[j])).replace("e", "E") + "D)"
+            out.append(f"coalesce(CAST({q} AS DOUBLE), i{j}, {mean}) AS {q}")
         else:
-            out.append(F.col(c))
-    return filled.select(*out)
+            out.append(q)
+    return filled.selectExpr(*out)

@@ -18,9 +18,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from .. import presets
-from ..functions.scalars import encode_gender, lenient_double
+from ..functions.scalars import finite_double_sql, gender_code_sql, lenient_double, sql_name
 from .profile import missingness
 from .ranking import running_totals
 
@@ -28,11 +29,21 @@ from .ranking import running_totals
 def encoded_candidates(ft: DataFrame, candidates: Sequence[str],
                        keep: Sequence[str] = ("stay_id", "subject_id", "hadm_id",
                                               presets.LABEL_COLUMN)) -> DataFrame:
-    """Keys, label and every candidate feature as a double; gender encoded M=1, F=0."""
+    """Keys, label and every candidate feature as a double; gender encoded M=1, F=0.
+
+    Numeric columns take one SQL cast each (NaN and infinities become null,
+    as lenient parsing of their text would give); text columns are parsed
+    leniently.
+    """
+    types = {f.name: f.dataType for f in ft.schema.fields}
     cols: list[Column] = [F.col(k) for k in keep if k in ft.columns]
     for c in candidates:
-        src = encode_gender(F.col(c)) if c == "gender" else F.col(c)
-        cols.append(lenient_double(src).alias(c))
+        if c == "gender":
+            cols.append(F.expr(f"CAST({gender_code_sql(c)} AS DOUBLE) AS {sql_name(c)}"))
+        elif isinstance(types[c], T.NumericType):
+            cols.append(F.expr(f"{finite_double_sql(c)} AS {sql_name(c)}"))
+        else:
+            cols.append(lenient_double(F.col(c)).alias(c))
     return ft.select(*cols)
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..functions.scalars import NUMERIC_TEXT, round_half_even
+from ..functions.scalars import NUMERIC_TEXT, round_half_even, sql_name
 from .ranking import running_totals
 
 
@@ -176,10 +176,11 @@ def missingness(df: DataFrame, columns: Sequence[str] | None = None) -> DataFram
     types = {f.name: f.dataType for f in df.schema.fields}
 
     def miss(c: str) -> Column:
-        m = F.col(c).isNull()
+        q = sql_name(c)
+        m = f"{q} IS NULL"
         if isinstance(types[c], (T.DoubleType, T.FloatType)):
-            m = m | F.isnan(F.col(c))
-        return F.count_if(m).alias(c)
+            m += f" OR isnan({q})"
+        return F.expr(f"count_if({m}) AS {q}")
 
     wide = df.agg(F.count(F.lit(1)).alias("_rows"), *[miss(c) for c in cols])
     stack = ", ".join(f"{i + 1}, '{c}', `{c}`" for i, c in enumerate(cols))
