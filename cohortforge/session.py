@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tempfile
+import threading
 
 from pyspark.sql import SparkSession
 
@@ -65,6 +66,7 @@ def reliable_checkpoint(df):
 
 
 _SHIPPED: set[int] = set()
+_SHIP_LOCK = threading.Lock()
 
 
 def ship_package(spark: SparkSession) -> None:
@@ -73,14 +75,19 @@ def ship_package(spark: SparkSession) -> None:
     Python UDFs defined in the package are pickled by reference, so workers
     must import it. The package is zipped once per SparkContext from its
     installed location and added with ``addPyFile``, which copies it to every
-    executor.
+    executor. Threads that fit models concurrently share one shipped copy.
     """
+    sc = spark.sparkContext
+    with _SHIP_LOCK:
+        if id(sc) not in _SHIPPED:
+            _ship(sc)
+            _SHIPPED.add(id(sc))
+
+
+def _ship(sc) -> None:
     import os
     import zipfile
 
-    sc = spark.sparkContext
-    if id(sc) in _SHIPPED:
-        return
     root = os.path.dirname(os.path.abspath(__file__))
     parent = os.path.dirname(root)
     name = os.path.basename(root)
@@ -93,7 +100,6 @@ def ship_package(spark: SparkSession) -> None:
                     full = os.path.join(folder, f)
                     zf.write(full, os.path.relpath(full, parent))
     sc.addPyFile(path)
-    _SHIPPED.add(id(sc))
 
 
 OUTPUT_DIR_CONF = "spark.cohortforge.outputDir"
