@@ -65,7 +65,8 @@ def fit_standardizer(df: DataFrame, features: Sequence[str]) -> dict[str, tuple[
     """Mean and population std per feature over non-null values; zero or undefined std is 1."""
     aggs = []
     for c in features:
-        aggs += [F.avg(c).alias(f"m_{c}"), F.stddev_pop(c).alias(f"s_{c}")]
+        aggs += [F.expr(f"avg({sql_name(c)}) AS {sql_name('m_' + c)}"),
+                 F.expr(f"stddev_pop({sql_name(c)}) AS {sql_name('s_' + c)}")]
     row = df.agg(*aggs).collect()[0]
     stats = {}
     for c in features:
@@ -81,12 +82,17 @@ def apply_standardizer(df: DataFrame, stats: dict[str, tuple[float, float]]) ->
     """``(x - mean) / std`` per fitted feature; null stays null."""
     out = []
     for c in df.columns:
+        q = sql_name(c)
         if c in stats:
             m, s = stats[c]
-            out.append(((F.col(c) - F.lit(m)) / F.lit(s)).alias(c))
+            out.append(f"({q} - {_double_sql(m)}) / {_double_sql(s)} AS {q}")
         else:
-            out.append(F.col(c))
-    return df.select(*out)
+            out.append(q)
+    return df.selectExpr(*out)
+
+
+def _double_sql(x: float) -> str:
+    return "(" + repr(float(x)).replace("e", "E") + "D)"
 
 
 def _hash_rank(df: DataFrame, key: str, label: str, seed: int, salt: str) -> DataFrame:
