@@ -15,6 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ..functions.scalars import sql_name
 from .ranking import running_totals
 
 
@@ -118,10 +119,11 @@ def feature_auc_screen(df: DataFrame, features: Sequence[str], label: str) -> Da
     feature's curve is computed in the same grouped plan. A feature without
     values still gets a row, with n 0 and null areas.
     """
-    wide = df.select(F.col(label).alias("_y"), *[F.col(c).cast("double").alias(c) for c in features])
+    wide = df.selectExpr(f"{sql_name(label)} AS _y",
+                         *[f"CAST({sql_name(c)} AS DOUBLE) AS {sql_name(c)}" for c in features])
     long = wide.unpivot(["_y"], list(features), "feature", "value").where(F.col("value").isNotNull())
     aucs = auc_table(long, "value", "_y", ["feature"])
-    counts = wide.agg(*[F.count(F.col(c)).alias(c) for c in features])
+    counts = wide.agg(*[F.expr(f"count({sql_name(c)}) AS {sql_name(c)}") for c in features])
     stack = ", ".join(f"'{c}', `{c}`" for c in features)
     present = counts.selectExpr(f"stack({len(features)}, {stack}) as (feature, n_all)")
     out = present.join(aucs, "feature", "left")
