@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortforge.llm import fingerprints, language, mixing, packing, quality, sharding, toxicity, vectors
+from cohortforge.llm import fingerprints, language, mixing, near_duplicates, packing, quality, sharding, toxicity, vectors
 from cohortforge.llm.common import sampled_labels
 
 SAMPLE_ROWS = 8000
@@ -92,3 +92,8 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     whole = F.transform("embedding", lambda x: F.floor(x.cast("double") * 256).cast("int"))
     return vectors.top_k(rows.where(finite).select("vec_id", whole.alias("vector")), F.col("vec_id") % 50 == 0)
+
+
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """The groups of documents whose two-word shingles are alike by 0.8 or more."""
+    return near_duplicates.near_duplicates(_table(spark, folder, "documents"), width=2)
