@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortforge.llm import fingerprints, language, mixing, near_duplicates, packing, quality, sharding, toxicity, vectors
+from cohortforge.llm import fingerprints, language, mixing, near_duplicates, packing, quality, repeats, sharding, toxicity, vectors
 from cohortforge.llm.common import sampled_labels
 
 SAMPLE_ROWS = 8000
@@ -97,3 +97,10 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """The groups of documents whose two-word shingles are alike by 0.8 or more."""
     return near_duplicates.near_duplicates(_table(spark, folder, "documents"), width=2)
+
+
+def without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of every document remains without the 200-byte strings that occur elsewhere."""
+    found = repeats.remove_repeats(_table(spark, folder, "documents").select("doc_id", "text"))
+    return found.select("doc_id", "n_bytes", "n_removed", F.size("removed").cast("long").alias("n_spans"),
+                        F.sha2("kept_bytes", 256).alias("kept_sha256"))

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortforge.llm import jobs, language, packing
+from cohortforge.llm import jobs, language, near_duplicates, packing, repeats
 from cohortforge.llm.common import Scratch
 
 
@@ -20,6 +20,23 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     return found.withColumn("lang", F.col("lang_pred")).select(*docs.columns)
 
 
+def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Keep the document of the smallest id of every group of near copies."""
+    copies = near_duplicates.near_duplicates(docs).where("NOT kept").select("doc_id")
+    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+
+
+def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Cut passages of 200 bytes and more that occur elsewhere; texts without a remaining word go.
+
+    A character that a cut divides goes with the passage.
+    """
+    text = F.when(F.size("removed") > 0, F.replace(F.make_valid_utf8(F.col("kept_bytes").cast("string")), F.lit("\ufffd"), F.lit("")))
+    left = repeats.remove_repeats(docs).withColumn("text", F.coalesce(text, F.col("text")))
+    left = left.where((F.size("removed") == 0) | F.col("text").rlike(r"\S"))
+    return left.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(*docs.columns)
+
+
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give every source its share of the tokens; a document of a scarce source can come several times."""
     return jobs.source_mix(docs).select(*docs.columns)
@@ -32,6 +49,8 @@ def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 STAGES = [
     ("language", keep_known_languages),
+    ("near duplicates", keep_one_of_each_group),
+    ("repeated passages", cut_repeats),
     ("mix", mix),
     ("pack", pack),
 ]
@@ -42,5 +61,5 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     scratch = Scratch(spark, "pipeline")
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
     for name, stage in STAGES:
-        docs = scratch.save(stage(spark, docs, sf_dir), name)
+        docs = scratch.save(stage(spark, docs, sf_dir), name.replace(" ", "_"))
     return docs
