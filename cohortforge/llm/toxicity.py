@@ -26,11 +26,13 @@ def _margins(weights: np.ndarray, doc: np.ndarray, feature: np.ndarray, count: i
     return weights[-1] + np.bincount(doc, weights[feature], count)
 
 
-def telling(docs: list[np.ndarray], positive: np.ndarray, least: float = 5.0, times: float = 3.0,
+def telling(docs: list[np.ndarray], positive: np.ndarray, prior: float, least: float = 5.0,
             support: float = 0.01) -> np.ndarray:
-    """Which features are ``times`` as frequent in toxic as in unlabelled texts, and ``least`` standard errors more.
+    """Which features are clearly more frequent in toxic than in unlabelled texts.
 
-    Longer texts hold more of every word, which the first condition allows for. A feature
+    They are so by ``least`` standard errors, and by a factor halfway (on a log scale)
+    between 1, for words without meaning here, and 1 / prior, for words that only toxic
+    texts have. Longer texts hold more of every word, which the factor allows for. A feature
     of fewer than ``support`` of the toxic texts, or of 4, tells the topic of a few near copies.
     """
     def frequency(rows: np.ndarray) -> np.ndarray:
@@ -41,7 +43,7 @@ def telling(docs: list[np.ndarray], positive: np.ndarray, least: float = 5.0, ti
     chance = (any_text * (~positive).sum() + 1) / ((~positive).sum() + 2)
     error = np.sqrt(chance * (1 - chance) * (1 / positive.sum() + 1 / (~positive).sum()))
     common = toxic >= max(support, 4 / positive.sum())
-    return common & (toxic > times * any_text) & (toxic - any_text > least * error)
+    return common & (toxic > any_text / np.sqrt(prior)) & (toxic - any_text > least * error)
 
 
 def fit_non_negative(docs: list[np.ndarray], positive: np.ndarray, prior: float, passes: int = 15,
@@ -110,7 +112,7 @@ def fit_toxicity(docs: DataFrame, toxic: DataFrame, unlabelled: DataFrame, prior
         weights = np.zeros((1 << BITS) + 1)
         weights[-1] = np.log(max(prior, 1e-6) / max(1 - prior, 1e-6))
         return weights
-    keep = telling(docs, positive)
+    keep = telling(docs, positive, prior)
     weights = fit_non_negative([d[keep[d]] for d in docs], positive, prior)
     weights[:-1] *= keep
     return weights
