@@ -13,6 +13,7 @@ from .. import presets
 from ..functions.codes import prefix_sql
 from ..operators import cohort as ops
 from ..operators import profile
+from ..session import folder_tag, output_dir
 from ..sources.tables import Tables
 
 IMMUNO_MATCH_SQL = prefix_sql("icd_code", presets.all_immuno_prefixes())
@@ -164,8 +165,21 @@ def study_cohort_of(t: Tables) -> DataFrame:
 
 
 def build_study_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The study cohort: first qualifying ICU stay per admission of immunocompromised adults."""
-    return study_cohort_of(Tables(spark, data_dir))
+    """The study cohort: first qualifying ICU stay per admission of immunocompromised adults.
+
+    Writes the table ``study_cohort`` to the output folder of ``data_dir`` and returns it.
+    Beside it go ``attrition``, ``age_los_summary`` and ``gender_counts``, which describe
+    the written rows.
+    """
+    t = Tables(spark, data_dir)
+    target = output_dir(spark, "cohort", folder_tag(data_dir))
+    study_cohort_of(t).write.mode("overwrite").parquet(f"{target}/study_cohort")
+    cohort = spark.read.parquet(f"{target}/study_cohort")
+    for name, table in (("attrition", ops.attrition(t.patients, t.icustays, t.diagnoses_icd)),
+                        ("age_los_summary", profile.describe(cohort, ["anchor_age", "los"])),
+                        ("gender_counts", profile.value_counts(cohort, "gender", "n"))):
+        table.write.mode("overwrite").parquet(f"{target}/{name}")
+    return cohort
 
 
 def build_study_cohort_index_admission(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -182,16 +196,16 @@ def cohort_attrition(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cohort_age_los_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """count, mean, sample std, min, exact quartiles, max of anchor_age and los over cohort rows."""
-    cohort = build_study_cohort(spark, data_dir)
+    cohort = study_cohort_of(Tables(spark, data_dir))
     return profile.describe(cohort, ["anchor_age", "los"])
 
 
 def approx_cohort_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate percentiles of anchor_age and los over cohort rows (bounded memory)."""
-    cohort = build_study_cohort(spark, data_dir)
+    cohort = study_cohort_of(Tables(spark, data_dir))
     return profile.approx_quantiles(cohort, ["anchor_age", "los"])
 
 
 def cohort_gender_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Frequency of each non-null gender value over cohort rows, most frequent first."""
-    return profile.value_counts(build_study_cohort(spark, data_dir), "gender", "n")
+    return profile.value_counts(study_cohort_of(Tables(spark, data_dir)), "gender", "n")

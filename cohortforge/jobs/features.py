@@ -360,9 +360,9 @@ def labs_summary_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     from ..streaming.summaries import run_concept_stream
 
     t = Tables(spark, data_dir)
-    source, _ = _find(data_dir, "labevents")
+    source, fmt = _find(data_dir, "labevents")
     return run_concept_stream(spark, source, "labevents", "subject_id", presets.LAB_ITEMS,
-                              study_cohort_of(t), "labs_summary")
+                              study_cohort_of(t), "labs_summary", fmt=fmt)
 
 
 def vitals_summary_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -371,9 +371,9 @@ def vitals_summary_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     from ..streaming.summaries import run_concept_stream
 
     t = Tables(spark, data_dir)
-    source, _ = _find(data_dir, "chartevents")
+    source, fmt = _find(data_dir, "chartevents")
     return run_concept_stream(spark, source, "chartevents", "stay_id", presets.VITAL_ITEMS,
-                              study_cohort_of(t), "vitals_summary")
+                              study_cohort_of(t), "vitals_summary", fmt=fmt)
 
 MISSING_COLUMNS_PREVIEW_SQL = feature_table_sql_with(
     "SELECT CAST(position AS INTEGER) AS position, column_name, "

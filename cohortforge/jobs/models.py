@@ -28,9 +28,6 @@ from ..sources.tables import Tables
 from .cohort import study_cohort_of
 from .features import build_feature_table
 
-# Donor pool of the approximate imputation variant (rows, hash-sampled).
-SAMPLED_DONOR_CAP = 4096
-
 
 def encode_gender(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per cohort row: stay_id and gender_code (M 1, F 0, anything else null)."""
@@ -120,8 +117,8 @@ def precision_recall_curve(spark: SparkSession, data_dir: str,
                                            presets.LABEL_COLUMN)
 
 
-def model_matrix_of(spark: SparkSession, data_dir: str, donor_cap: int | None = None) -> plan.ModelMatrix:
-    return plan.model_matrix(build_feature_table(spark, data_dir), donor_cap=donor_cap)
+def model_matrix_of(spark: SparkSession, data_dir: str) -> plan.ModelMatrix:
+    return plan.model_matrix(build_feature_table(spark, data_dir))
 
 
 def prepare_model_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -135,17 +132,6 @@ def knn_impute_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return mm.matrix.select("stay_id", *mm.features)
 
 
-def knn_impute_sampled_donors(spark: SparkSession, data_dir: str,
-                              donor_cap: int = SAMPLED_DONOR_CAP) -> DataFrame:
-    """Nearest-neighbour imputation searching a hash-sampled donor pool of about ``donor_cap`` rows.
-
-    An approximation for matrices too large for the exact quadratic search:
-    every row is still filled, but neighbours come from the sampled pool.
-    """
-    mm = model_matrix_of(spark, data_dir, donor_cap=donor_cap)
-    return mm.matrix.select("stay_id", *mm.features)
-
-
 def training_sets_of(spark: SparkSession, data_dir: str) -> plan.TrainingSets:
     return plan.training_sets(model_matrix_of(spark, data_dir))
 
@@ -223,7 +209,7 @@ def compare(spark: SparkSession, ts: plan.TrainingSets,
             tuned = plan.tune_and_test(FAMILIES[key], ts)
             rows.append(plan.leaderboard_row(tuned).collect()[0])
         except Exception as exc:  # a family that fails is reported beside the board
-            failures.append((FAMILIES[key].model, f"{type(exc).__name__}: {exc}"[:500]))
+            failures.append((FAMILIES[key].model, f"{type(exc).__name__}: {exc}"))
     schema = T.StructType([
         T.StructField("model", T.StringType()),
         *[T.StructField(c, T.DoubleType()) for c in LEADERBOARD_COLUMNS[1:-1]],
@@ -242,7 +228,7 @@ def compare_classifiers(spark: SparkSession, data_dir: str) -> DataFrame:
     from .io import leaderboard_path
 
     board, failures = compare(spark, training_sets_of(spark, data_dir))
-    path = leaderboard_path(spark)
+    path = leaderboard_path(spark, data_dir)
     board.write.mode("overwrite").parquet(path)
     failures.write.mode("overwrite").parquet(path + "_failures")
     return spark.read.parquet(path).orderBy(F.desc_nulls_last("auc"), F.asc("model"))

@@ -184,7 +184,7 @@ class AdaBoostScorer(Scorer):
         # Two-class SAMME: decision = vote margin / total weight; probability = logistic(decision).
         scored = df.withColumn("_m", margin)
         prob = 1.0 / (1.0 + F.exp(-F.col("_m") / F.lit(total)))
-        return _with_prediction(scored, prob, F.col("_m") > 0).drop("_m")
+        return _with_prediction(scored, prob, F.col("_m") >= 0).drop("_m")
 
 
 def _best_stump(hist: dict, features: list[str], cuts: dict[str, list[float]]):

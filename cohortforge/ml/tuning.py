@@ -21,6 +21,7 @@ import math
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
+from pyspark.errors import IllegalArgumentException
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -56,6 +57,12 @@ class GridResult:
     fold_aucs: list[float | None]
     mean_auc: float | None
     is_best: bool = False
+    error: str | None = None
+
+
+# What MLlib and the fits here raise for data that a grid point cannot be fitted to.
+# Anything else, such as a lost executor, ends the search.
+CANNOT_FIT = (IllegalArgumentException, ValueError, ZeroDivisionError)
 
 
 def fit_groups(family: Family) -> list[tuple[dict, list[int]]]:
@@ -86,7 +93,7 @@ def grid_search(family: Family, train: DataFrame, features: list[str], n_folds:
     """Mean fold ROC AUC for every grid point; the best is the first highest mean."""
     if family.fold_search is not None:
         aucs = family.fold_search(train, features, family.grid, n_folds, fold_col)
-        return _results(family, aucs, set(), n_folds)
+        return _results(family, aucs, {}, n_folds)
     groups = fit_groups(family)
     scorable = two_class_folds(train, fold_col)
     tasks = [(g, f) for g in range(len(groups)) for f in range(n_folds)]
@@ -104,28 +111,28 @@ def grid_search(family: Family, train: DataFrame, features: list[str], n_folds:
                 if f in scorable:
                     auc = fold_auc(_point_scorer(family, scorer, family.grid[i]).score(held))
                     auc = None if math.isnan(auc) else auc
-                out.append((i, f, auc, False))
-        except Exception:  # a point that cannot be fitted scores nothing and cannot win
-            out = [(i, f, None, True) for i in points]
+                out.append((i, f, auc, None))
+        except CANNOT_FIT as error:  # such a point scores nothing and cannot win
+            out = [(i, f, None, f"fold {f}: {type(error).__name__}: {error}") for i in points]
         return out
 
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
         done = [r for rows in pool.map(run, tasks) for r in rows]
     aucs = {(i, f): a for i, f, a, _ in done}
-    failed = {i for i, _, _, bad in done if bad}
+    failed = {i: error for i, _, _, error in done if error}
     return _results(family, aucs, failed, n_folds)
 
 
-def _results(family: Family, aucs: dict, failed: set, n_folds: int) -> list[GridResult]:
+def _results(family: Family, aucs: dict, failed: dict[int, str], n_folds: int) -> list[GridResult]:
     """Mean of the defined fold AUCs per point, and the chosen point."""
     if len(failed) == len(family.grid):
-        raise RuntimeError(f"no grid point of {family.key} could be fitted")
+        raise RuntimeError(f"no grid point of {family.key} could be fitted; {next(iter(failed.values()))}")
     results = []
     for i, p in enumerate(family.grid):
         folds = [aucs[(i, f)] for f in range(n_folds)]
         defined = [a for a in folds if a is not None]
         mean = sum(defined) / len(defined) if defined and i not in failed else None
-        results.append(GridResult(p, params_json(p), folds, mean))
+        results.append(GridResult(p, params_json(p), folds, mean, error=failed.get(i)))
     best = None
     for i, r in enumerate(results):
         if i in failed:

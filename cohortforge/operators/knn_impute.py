@@ -14,8 +14,7 @@ pair meets in one ``cogroup`` group, where numpy computes the block's
 distance matrix and emits only the local ``k`` best candidates per missing
 cell; a window then keeps the global ``k`` best per cell. No task holds more
 than two blocks, and no row pairs are materialised. The exact search is
-quadratic in the rows; ``knn_impute`` with ``donor_cap`` draws a
-hash-sampled donor pool of about that size instead (an approximation).
+quadratic in the rows.
 """
 
 from __future__ import annotations
@@ -94,13 +93,12 @@ def block_candidates(recipients: pd.DataFrame, donors: pd.DataFrame, k: int,
 
 
 def knn_impute(df: DataFrame, key: str, features: Sequence[str], k: int = 5,
-               block_rows: int = 2048, donor_cap: int | None = None,
+               block_rows: int = 2048,
                seed: int = 42) -> DataFrame:
     """Fill the nulls of ``features`` in ``df`` (rows keyed by the unique long ``key``).
 
-    Returns ``df`` with the same rows and columns, gaps filled. With
-    ``donor_cap`` set, donors are a hash-sampled pool of about that many rows
-    (the approximate variant for very large matrices).
+    Returns ``df`` with the same rows and columns, gaps filled.
+    Every row is a possible donor.
     """
     feats = list(features)
     nf = len(feats)
@@ -117,19 +115,13 @@ def knn_impute(df: DataFrame, key: str, features: Sequence[str], k: int = 5,
     if n_gaps == 0 or nf == 0:
         return df
 
-    donors = renamed
-    n_donors = n_rows
-    if donor_cap is not None and donor_cap < n_rows:
-        keep = F.pmod(F.xxhash64(F.lit(f"donors:{seed}"), F.col("_key")), F.lit(1_000_000))
-        donors = renamed.where(keep < F.lit(int(1_000_000 * donor_cap / n_rows)))
-        n_donors = donor_cap
     nb_r = max(1, math.ceil(n_gaps / block_rows))
-    nb_d = max(1, math.ceil(n_donors / block_rows))
+    nb_d = max(1, math.ceil(n_rows / block_rows))
 
     recipients = renamed.where(any_gap)
     r = (recipients.withColumn("_rb", F.pmod(F.xxhash64(F.lit(seed), "_key"), F.lit(nb_r)))
          .withColumn("_db", F.explode(F.sequence(F.lit(0), F.lit(nb_d - 1)))))
-    d = (donors.withColumn("_db", F.pmod(F.xxhash64(F.lit(seed + 1), "_key"), F.lit(nb_d)))
+    d = (renamed.withColumn("_db", F.pmod(F.xxhash64(F.lit(seed + 1), "_key"), F.lit(nb_d)))
          .withColumn("_rb", F.explode(F.sequence(F.lit(0), F.lit(nb_r - 1)))))
 
     def pair(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:

@@ -63,7 +63,7 @@ def _threshold_counts(df: DataFrame, score: str, label: str,
     cum = running_totals(g, score, ["pos", "neg"], partition=partition)
     if partition:
         totals = g.groupBy(*partition).agg(F.sum("pos").alias("P"), F.sum("neg").alias("N"))
-        out = cum.join(totals, list(partition))
+        out = cum.join(F.broadcast(totals), list(partition))
     else:
         totals = g.agg(F.sum("pos").alias("P"), F.sum("neg").alias("N"))
         out = _attach_totals(cum, totals)
@@ -73,8 +73,8 @@ def _threshold_counts(df: DataFrame, score: str, label: str,
 
 
 def _attach_totals(cum: DataFrame, totals: DataFrame) -> DataFrame:
-    """Join the one-row totals onto every row through a constant key."""
-    return cum.withColumn("_k", F.lit(0)).join(totals.withColumn("_k", F.lit(0)), "_k").drop("_k")
+    """Add the one row of totals to every row."""
+    return cum.join(F.broadcast(totals))
 
 
 def _precision(tp: Column, fp: Column) -> Column:

@@ -5,7 +5,7 @@ Here the key is first cut into value-range buckets from approximate
 quantiles per partition group; each bucket's totals give the offset of the
 buckets before it, and the exact running sum is then a window inside each
 bucket plus that offset. Every step is a plain aggregate, join or bucketed
-window, all in one lazy plan. Callers reduce their rows to unique keys first
+window; only the bounds are computed before the plan runs. Callers reduce their rows to unique keys first
 (for example one row per distinct score with its counts), so a hot value
 cannot overload a bucket.
 """
@@ -20,9 +20,8 @@ from pyspark.sql import functions as F
 
 
 def default_buckets(spark: SparkSession) -> int:
-    """Twice the shuffle partitions, between 4 and 1024."""
-    n = int(spark.conf.get("spark.sql.shuffle.partitions", "8"))
-    return max(4, min(1024, 2 * n))
+    """Twice the shuffle partitions, at least 4."""
+    return max(4, 2 * int(spark.conf.get("spark.sql.shuffle.partitions", "8")))
 
 
 def running_totals(df: DataFrame, order: str, sums: Sequence[str],
@@ -34,28 +33,25 @@ def running_totals(df: DataFrame, order: str, sums: Sequence[str],
     Rows are ordered by ``order`` (then ``tiebreak``) within each
     ``partition`` group, ascending unless ``descending``; the sum includes
     the row itself. ``order`` must be numeric and non-null. ``partition``
-    must have few groups (labels, feature names): one row of bucket bounds
-    per group is joined back.
+    must have few groups (labels, feature names): one row of bucket bounds per
+    group is computed first and kept, so that repeated tasks cut the same buckets.
     """
     spark = df.sparkSession
     nb = buckets or default_buckets(spark)
     part = list(partition)
-    base = df
-    if not part:
-        base = base.withColumn("_rt_all", F.lit(0))
-        part = ["_rt_all"]
     key = F.col(order).cast("double")
-    base = base.withColumn("_rt_key", -key if descending else key)
+    base = df.withColumn("_rt_key", -key if descending else key)
 
     probs = [i / nb for i in range(1, nb)]
     bounds = base.groupBy(*part).agg(
         F.percentile_approx("_rt_key", probs, 1000).alias("_rt_bounds"))
+    bounds = spark.createDataFrame(bounds.collect(), bounds.schema)
     bucket = F.size(F.filter(F.col("_rt_bounds"), lambda b: b < F.col("_rt_key")))
-    tagged = base.join(bounds, part, "inner").withColumn("_rt_bucket", bucket).drop("_rt_bounds")
+    tagged = base.join(F.broadcast(bounds), part or F.lit(True)).withColumn("_rt_bucket", bucket).drop("_rt_bounds")
 
     totals = tagged.groupBy(*part, "_rt_bucket").agg(
         *[F.sum(s).alias(f"_rt_tot_{s}") for s in sums])
-    before = Window.partitionBy(*part).orderBy("_rt_bucket").rowsBetween(
+    before = (Window.partitionBy(*part) if part else Window).orderBy("_rt_bucket").rowsBetween(
         Window.unboundedPreceding, -1)
     offsets = totals.select(
         *part, "_rt_bucket",
@@ -64,10 +60,7 @@ def running_totals(df: DataFrame, order: str, sums: Sequence[str],
 
     inside = Window.partitionBy(*part, "_rt_bucket").orderBy(
         "_rt_key", *tiebreak).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    out = tagged.join(offsets, part + ["_rt_bucket"], "inner")
+    out = tagged.join(F.broadcast(offsets), part + ["_rt_bucket"], "inner")
     for s in sums:
         out = out.withColumn(f"{prefix}{s}", F.sum(s).over(inside) + F.col(f"_rt_off_{s}"))
-    drop = ["_rt_key", "_rt_bucket"] + [f"_rt_off_{s}" for s in sums]
-    if "_rt_all" in out.columns:
-        drop.append("_rt_all")
-    return out.drop(*drop)
+    return out.drop("_rt_key", "_rt_bucket", *[f"_rt_off_{s}" for s in sums])

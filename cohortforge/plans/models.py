@@ -36,7 +36,7 @@ class ModelMatrix:
 
 
 def model_matrix(ft: DataFrame, k: int = presets.KNN_NEIGHBOURS,
-                 max_pct: float = presets.MAX_MISSING_PCT, donor_cap: int | None = None,
+                 max_pct: float = presets.MAX_MISSING_PCT,
                  checkpoint: bool = True) -> ModelMatrix:
     enc = preprocess.encoded_candidates(ft, CANDIDATE_FEATURES)
     if checkpoint:
@@ -44,7 +44,7 @@ def model_matrix(ft: DataFrame, k: int = presets.KNN_NEIGHBOURS,
     decisions = preprocess.sparse_feature_decisions(enc, CANDIDATE_FEATURES, max_pct)
     kept = preprocess.kept_features(decisions)
     base = enc.select(*KEYS, presets.LABEL_COLUMN, *kept)
-    filled = knn_impute(base, "stay_id", kept, k=k, donor_cap=donor_cap)
+    filled = knn_impute(base, "stay_id", kept, k=k)
     if checkpoint:
         filled = reliable_checkpoint(filled)
     return ModelMatrix(filled, kept, decisions)

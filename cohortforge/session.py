@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import threading
 
@@ -65,7 +66,7 @@ def reliable_checkpoint(df):
     return df.checkpoint(eager=True)
 
 
-_SHIPPED: set[int] = set()
+_SHIPPED: set[str] = set()
 _SHIP_LOCK = threading.Lock()
 
 
@@ -79,9 +80,9 @@ def ship_package(spark: SparkSession) -> None:
     """
     sc = spark.sparkContext
     with _SHIP_LOCK:
-        if id(sc) not in _SHIPPED:
+        if sc.applicationId not in _SHIPPED:
             _ship(sc)
-            _SHIPPED.add(id(sc))
+            _SHIPPED.add(sc.applicationId)
 
 
 def _ship(sc) -> None:
@@ -105,12 +106,22 @@ def _ship(sc) -> None:
 OUTPUT_DIR_CONF = "spark.cohortforge.outputDir"
 
 
+def folder_tag(path: str) -> str:
+    """A short name for the outputs that belong to one input folder."""
+    return hashlib.sha1(path.rstrip("/").encode()).hexdigest()[:12]
+
+
 def output_dir(spark: SparkSession, *parts: str) -> str:
     """A folder for written study tables, shared by all executors.
 
     ``spark.cohortforge.outputDir`` names the root; without it the tables go
-    under the session's checkpoint folder. Writers overwrite, so a rerun
-    replaces earlier output instead of adding to it.
+    under the folder that ``spark.checkpoint.dir`` names, outside the subfolder
+    that Spark makes there for each application, so that a later application
+    finds them. Writers overwrite, so a rerun replaces earlier output instead of
+    adding to it.
     """
-    root = spark.conf.get(OUTPUT_DIR_CONF, None) or (checkpoint_dir(spark).rstrip("/") + "/study-output")
+    root = spark.conf.get(OUTPUT_DIR_CONF, None)
+    if not root:
+        shared = spark.conf.get("spark.checkpoint.dir", None) or checkpoint_dir(spark)
+        root = shared.rstrip("/") + "/study-output"
     return "/".join([root.rstrip("/"), *parts])

@@ -11,8 +11,9 @@ Output is in update mode through ``foreachBatch``: each micro-batch writes
 only the keys it changed to ``<sink>/batch_id=<n>``, overwriting that folder,
 so a batch replayed after a restart replaces its own output instead of adding
 to it. The current summary is the row of each key with the largest batch id.
-The checkpoint (offsets and state) lives in the shared checkpoint folder,
-named after the source, so a restart resumes where the stopped run ended.
+The checkpoint (offsets and state) lies beside the written batches in one folder
+named after the source, which does not depend on the application, so a restart
+resumes where the stopped run ended and both move together.
 """
 
 from __future__ import annotations
@@ -26,7 +27,7 @@ from pyspark.sql import functions as F
 
 from .. import presets
 from ..operators.events import concept_aggregates
-from ..session import checkpoint_dir, output_dir
+from ..session import output_dir
 from ..sources.tables import bind
 
 
@@ -48,17 +49,19 @@ def stream_path(source: str) -> str:
 def start_concept_stream(spark: SparkSession, source: str, table: str, key: str,
                          items: "OrderedDict[str, list[int]]", keys: DataFrame,
                          sink: str, checkpoint: str, available_now: bool = True,
-                         max_files_per_trigger: int | None = None):
-    """Start the streaming summary of ``source`` (a Parquet file or folder) into ``sink``.
+                         max_files_per_trigger: int | None = None,
+                         fmt: str = "parquet"):
+    """Start the streaming summary of ``source`` (a file or folder of format ``fmt``) into ``sink``.
 
     Returns the ``StreamingQuery``; with ``available_now`` it stops by itself
     after processing every file present at start.
     """
-    schema = spark.read.parquet(source).schema
-    reader = spark.readStream.schema(schema)
+    options = {"header": "true", "escape": '"'} if fmt == "csv" else {}
+    schema = spark.read.format(fmt).options(**options).load(source).schema
+    reader = spark.readStream.format(fmt).options(**options).schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    events = bind(reader.parquet(stream_path(source)), table)
+    events = bind(reader.load(stream_path(source)), table)
     ids = [i for v in items.values() for i in v]
     rows = (events.where(F.col("itemid").isin(ids) & F.col(key).isNotNull())
             .join(keys.select(key).where(F.col(key).isNotNull()).distinct(), key, "left_semi"))
@@ -86,13 +89,14 @@ def latest_summary(spark: SparkSession, sink: str, key: str,
 
 def run_concept_stream(spark: SparkSession, source: str, table: str, key: str,
                        items: "OrderedDict[str, list[int]]", keys: DataFrame,
-                       name: str, max_files_per_trigger: int | None = None) -> DataFrame:
+                       name: str, max_files_per_trigger: int | None = None,
+                       fmt: str = "parquet") -> DataFrame:
     """Process every available file of ``source`` and return the current summary."""
     tag = f"{name}-{_tag(source)}"
-    sink = output_dir(spark, "streams", tag)
-    checkpoint = checkpoint_dir(spark).rstrip("/") + f"/streams/{tag}"
+    sink = output_dir(spark, "streams", tag, "batches")
+    checkpoint = output_dir(spark, "streams", tag, "state")
     query = start_concept_stream(spark, source, table, key, items, keys, sink, checkpoint,
-                                 True, max_files_per_trigger)
+                                 True, max_files_per_trigger, fmt)
     query.awaitTermination()
     if query.exception() is not None:
         raise RuntimeError(str(query.exception()))

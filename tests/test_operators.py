@@ -216,10 +216,10 @@ def test_knn_impute_matches_brute_force(spark):
             assert r[c] == pytest.approx(want[i, j]), (i, c)
 
 
-def test_knn_impute_keeps_observed_cells_with_donor_cap(spark):
+def test_knn_impute_keeps_observed_cells_and_fills_all_gaps(spark):
     rows = [(i, float(i), None if i % 4 == 0 else float(i * 2)) for i in range(80)]
     df = spark.createDataFrame(rows, "id long, a double, b double")
-    out = knn_impute(df, "id", ["a", "b"], k=5, donor_cap=30).collect()
+    out = knn_impute(df, "id", ["a", "b"], k=5).collect()
     assert len(out) == 80 and all(r["b"] is not None for r in out)
     assert all(r["b"] == r["id"] * 2.0 for r in out if r["id"] % 4 != 0)
 

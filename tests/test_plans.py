@@ -8,6 +8,7 @@ its cost stays one pass over the events and JVM-side at any scale.
 import re
 
 from cohortforge.jobs import cohort, features
+from cohortforge.sources.tables import Tables
 
 
 def _plan(df) -> str:
@@ -31,7 +32,7 @@ def test_feature_table_scans_each_event_table_once_with_pushdown(spark, sf0001):
 
 
 def test_cohort_plan_has_no_python_and_prunes_columns(spark, sf0001):
-    plan = _plan(cohort.build_study_cohort(spark, sf0001))
+    plan = _plan(cohort.study_cohort_of(Tables(spark, sf0001)))
     assert "Python" not in plan and "ArrowEval" not in plan
     for scan in _scans(plan, "diagnoses_icd"):
         read = re.search(r"ReadSchema: struct<([^>]*)>", scan).group(1)
