@@ -4,8 +4,9 @@ Each family is a grid (a list of parameter points, in order) and a ``fit``
 function from a training frame to a ``Scorer``. A scorer adds
 ``probability`` (of class 1) and ``predicted`` (0/1) to any frame that has
 the feature columns. MLlib estimators are used where they exist; Gaussian
-naive Bayes, discrete AdaBoost and the support vector probability map are
-built from Spark aggregates, MLlib trees and column expressions.
+naive Bayes and the support vector probability map are
+built from Spark aggregates and column expressions; boosted trees and stumps
+are fitted by ``boosting``.
 
 Families that are substitutes for another library's learner say so in
 ``substitute``: boosted trees stand in for XGBoost (depth-wise) and LightGBM
@@ -20,11 +21,11 @@ import json
 import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
+from functools import partial
 
 import numpy as np
 import pandas as pd
-from pyspark.ml.classification import (DecisionTreeClassifier, GBTClassifier, LinearSVC,
-                                       LogisticRegression, MultilayerPerceptronClassifier,
+from pyspark.ml.classification import (LinearSVC, LogisticRegression, MultilayerPerceptronClassifier,
                                        NaiveBayes, RandomForestClassifier)
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import array_to_vector, vector_to_array
@@ -33,6 +34,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..session import ship_package
+from . import boosting
 
 LABEL = "label"
 FEATURES = "features"
@@ -104,212 +106,27 @@ def fit_random_forest(train: DataFrame, features: list[str], params: dict) -> Sc
 
 
 @dataclass
-class BoostedTreesScorer(MLlibScorer):
-    """A fitted booster; ``truncated(n)`` scores with its first ``n`` rounds only.
-
-    Round ``n`` of a booster depends only on the rounds before it, so the
-    first 100 trees of a 200-round fit are the 100-round model. The prefix
-    margin is the weighted sum of each tree's prediction, and the logistic
-    loss maps it to ``1 / (1 + exp(-2 margin))``.
-    """
-    rounds: int | None = None
-
-    def truncated(self, n: int) -> "BoostedTreesScorer":
-        return BoostedTreesScorer(self.model, self.features, self.prepare, n)
+class EnsembleScorer(Scorer):
+    """Boosted trees or stumps with the cuts that bin their features."""
+    model: boosting.Ensemble
+    cuts: list[np.ndarray]
+    features: list[str]
 
     def score(self, df: DataFrame) -> DataFrame:
-        trees = self.model.trees
-        if self.rounds is None or self.rounds >= len(trees):
-            return super().score(df)
-        x = assemble(df, self.features)
-        margin = F.lit(0.0)
-        for i, (tree, w) in enumerate(zip(trees[:self.rounds], self.model.treeWeights)):
-            x = tree.copy().setFeaturesCol(FEATURES).setPredictionCol(f"_t{i}").transform(x)
-            margin = margin + F.lit(float(w)) * F.col(f"_t{i}")
-        scored = x.select(*df.columns, (1.0 / (1.0 + F.exp(-2.0 * margin))).alias("_p"))
-        return _with_prediction(scored, F.col("_p")).drop("_p")
-
-
-def _fit_gbt(train: DataFrame, features: list[str], params: dict, **extra) -> Scorer:
-    gbt = GBTClassifier(featuresCol=FEATURES, labelCol=LABEL, lossType="logistic",
-                        maxIter=params["n_estimators"], maxDepth=params["max_depth"],
-                        stepSize=params["learning_rate"], seed=42, cacheNodeIds=True,
-                        checkpointInterval=10, **extra)
-    return BoostedTreesScorer(gbt.fit(assemble(train, features)), features)
-
-
-def fit_boosted_depthwise(train, features, params) -> Scorer:
-    return _fit_gbt(train, features, params, maxBins=256)
-
-
-def fit_boosted_leafwise(train, features, params) -> Scorer:
-    return _fit_gbt(train, features, params, maxBins=255, minInstancesPerNode=20)
-
-
-def fit_gradient_boosting(train, features, params) -> Scorer:
-    return _fit_gbt(train, features, params)
-
-
-# --- Discrete AdaBoost (SAMME, two classes) on one-split trees ---------------
+        ship_package(df.sparkSession)
+        return _with_prediction(df, boosting.probability(self.model, self.cuts, self.features))
 
-ADABOOST_BINS = 32
 
+def boosted(learn: boosting.Learner, bins: int = 256) -> dict[str, Callable]:
+    """How a family of boosted models is fitted and how its grid is searched."""
+    def fit(train: DataFrame, features: list[str], params: dict) -> Scorer:
+        return EnsembleScorer(*boosting.fit(learn, train, features, LABEL, params, bins), features)
 
-@dataclass
-class Stump:
-    feature: str
-    threshold: float
-    left: int    # class predicted when value <= threshold
-    right: int
-
-    def predict(self) -> Column:
-        return F.when(F.col(self.feature) <= F.lit(self.threshold), F.lit(self.left)) \
-            .otherwise(F.lit(self.right))
-
-
-@dataclass
-class AdaBoostScorer(Scorer):
-    stumps: list[Stump]
-    alphas: list[float]
-    features: list[str]
+    def search(train: DataFrame, features: list[str], grid: list[dict], n_folds: int,
+               fold_col: str = "fold") -> dict[tuple[int, int], float | None]:
+        return boosting.fold_aucs(learn, train, features, LABEL, grid, n_folds, fold_col, bins)
 
-    def truncated(self, n: int) -> "AdaBoostScorer":
-        return AdaBoostScorer(self.stumps[:n], self.alphas[:n], self.features)
-
-    def score(self, df: DataFrame) -> DataFrame:
-        margin = F.lit(0.0)
-        for s, a in zip(self.stumps, self.alphas):
-            margin = margin + F.lit(a) * (2.0 * s.predict() - 1.0)
-        total = sum(self.alphas) or 1.0
-        # Two-class SAMME: decision = vote margin / total weight; probability = logistic(decision).
-        scored = df.withColumn("_m", margin)
-        prob = 1.0 / (1.0 + F.exp(-F.col("_m") / F.lit(total)))
-        return _with_prediction(scored, prob, F.col("_m") >= 0).drop("_m")
-
-
-def _best_stump(hist: dict, features: list[str], cuts: dict[str, list[float]]):
-    """Lowest weighted-error split over all features and cut points (first wins ties)."""
-    best = None
-    for j, f in enumerate(features):
-        bins = hist.get(j, {})
-        nb = len(cuts[f]) + 1
-        pos = [bins.get((b, 1), 0.0) for b in range(nb)]
-        neg = [bins.get((b, 0), 0.0) for b in range(nb)]
-        tp, tn = sum(pos), sum(neg)
-        lp = ln = 0.0
-        for b, cut in enumerate(cuts[f]):
-            lp += pos[b]
-            ln += neg[b]
-            rp, rn = tp - lp, tn - ln
-            left = 1 if lp > ln else 0
-            right = 1 if rp > rn else 0
-            err = (ln if left == 1 else lp) + (rn if right == 1 else rp)
-            if best is None or err < best[0] - 1e-15:
-                best = (err, Stump(f, cut, left, right), b)
-    return best
-
-
-HIST_SCHEMA = T.StructType([T.StructField("h", T.ArrayType(T.DoubleType()))])
-
-
-def _adaboost_histogram(stumps: list[tuple[int, int, int, int]], alphas: list[float],
-                        n_features: int):
-    """Per-partition weighted class histogram over (feature, bin) for the next round.
-
-    A row's weight is exp of the summed ``alpha`` of the stumps that miss it,
-    recomputed from the bins, so no per-row state is kept between rounds. A
-    stump (j, b, left, right) predicts ``left`` when bin j is at most b, that
-    is when the value is at most cut b. One histogram row is yielded per
-    partition, so the driver receives partitions x features x bins numbers.
-    """
-    names = [f"_b{j}" for j in range(n_features)]
-    size = n_features * ADABOOST_BINS * 2
-    offsets = (np.arange(n_features, dtype=np.int64) * ADABOOST_BINS)[None, :]
-
-    def fn(batches):
-        total = np.zeros(size, dtype=np.float64)
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            bins = pdf[names].to_numpy(dtype=np.int64)
-            y = pdf[LABEL].to_numpy(dtype=np.int64)
-            log_w = np.zeros(len(y), dtype=np.float64)
-            for (j, b, left, right), a in zip(stumps, alphas):
-                pred = np.where(bins[:, j] <= b, left, right)
-                log_w += a * (pred != y)
-            w = np.exp(log_w)
-            idx = ((offsets + bins) * 2 + y[:, None]).ravel()
-            total += np.bincount(idx, weights=np.repeat(w, n_features), minlength=size)
-        yield pd.DataFrame({"h": [total]})
-
-    return fn
-
-
-def fit_adaboost(train: DataFrame, features: list[str], params: dict) -> Scorer:
-    """SAMME rounds on one-split trees with weighted error err.
-
-    Round weight alpha = rate ln((1 - err) / err); misclassified rows are
-    reweighted by exp(alpha); stop when a stump is perfect (err 0; it is kept
-    with weight 1) or no better than chance (err >= 0.5; it is dropped, unless
-    it is the first). Cut points are up to 31 quantiles per feature, fitted
-    once; a value's bin is the number of cuts below it (a missing value takes
-    the last bin, as it fails every ``<=`` test). Each round is one pass over
-    the persisted bins: every partition sums its rows' weights into a
-    (feature, bin, class) histogram with numpy, and the best stump and its
-    error follow from the summed histogram on the driver.
-    """
-    rate = params["learning_rate"]
-    probs = [i / ADABOOST_BINS for i in range(1, ADABOOST_BINS)]
-    qrow = train.agg(*[F.percentile_approx(f, probs, 10000).alias(f"q{j}")
-                       for j, f in enumerate(features)]).collect()[0]
-    cuts = {f: sorted(set(v for v in (qrow[f"q{j}"] or []) if v is not None))
-            for j, f in enumerate(features)}
-    base = train.select(F.col(LABEL).cast("int").alias(LABEL),
-                        *[F.col(f).cast("double").alias(f) for f in features])
-
-    def below(name: str):
-        return lambda cut: cut < F.col(name)
-
-    # Bin of a value: the number of cut points below it; a null fails every test.
-    bins = [F.when(F.col(f).isNull(), F.lit(len(cuts[f])))
-            .otherwise(F.size(F.filter(F.array(*[F.lit(c) for c in cuts[f]]), below(f))))
-            if cuts[f] else F.lit(0) for f in features]
-    binned = base.select(LABEL, *[b.cast("int").alias(f"_b{j}") for j, b in enumerate(bins)])
-    binned = binned.persist()
-    ship_package(train.sparkSession)
-
-    stumps: list[Stump] = []
-    alphas: list[float] = []
-    coded: list[tuple[int, int, int, int]] = []
-    for _ in range(params["n_estimators"]):
-        parts = binned.mapInPandas(_adaboost_histogram(list(coded), list(alphas), len(features)),
-                                   HIST_SCHEMA).collect()
-        flat = np.sum([np.asarray(r["h"], dtype=np.float64) for r in parts], axis=0) \
-            if parts else np.zeros(len(features) * ADABOOST_BINS * 2)
-        h = flat.reshape(len(features), ADABOOST_BINS, 2)
-        hist = {j: {(b, c): h[j, b, c] for b in range(ADABOOST_BINS) for c in (0, 1)}
-                for j in range(len(features))}
-        total = float(h[0].sum()) if features else 0.0
-        found = _best_stump(hist, features, cuts)
-        if found is None or total <= 0:
-            break
-        err = found[0] / total
-        stump, j, b = found[1], features.index(found[1].feature), found[2]
-        if err <= 0:
-            stumps.append(stump)
-            alphas.append(1.0)
-            break
-        if err >= 0.5:
-            if not stumps:
-                stumps.append(stump)
-                alphas.append(1.0)
-            break
-        alpha = rate * math.log((1.0 - err) / err)
-        stumps.append(stump)
-        alphas.append(alpha)
-        coded.append((j, b, stump.left, stump.right))
-    binned.unpersist()
-    return AdaBoostScorer(stumps, alphas, features)
+    return {"fit": fit, "fold_search": search}
 
 
 # --- Support vector classifier with a calibrated probability ----------------
@@ -595,12 +412,9 @@ class Family:
     grid: list[dict]
     fit: Callable[[DataFrame, list[str], dict], Scorer]
     substitute: str | None = None
-    # A grid axis whose smaller values are prefixes of the largest fit
-    # (boosting rounds): grid search fits once per value of the other axes.
-    prefix_axis: str | None = None
     # Scores the whole grid over all folds at once: (train, features, grid,
     # n_folds, fold_col) -> {(point, fold): auc}. Used instead of one fit per
-    # (point, fold) when the family's statistics merge across folds.
+    # (point, fold) when folds share statistics or the fits run as tasks of one job.
     fold_search: Callable | None = None
 
 
@@ -615,19 +429,20 @@ FAMILIES: dict[str, Family] = {
     "boosted_trees_depthwise": Family(
         "boosted_trees_depthwise", "Boosted Trees (depth-wise, substitute for XGBoost)",
         product(n_estimators=[100, 200], max_depth=[3, 5, 7], learning_rate=[0.01, 0.1]),
-        fit_boosted_depthwise, "MLlib GBTClassifier in place of XGBoost", "n_estimators"),
+        substitute="Newton-step boosted trees in place of XGBoost", **boosted(boosting.boosted_trees)),
     "boosted_trees_leafwise": Family(
         "boosted_trees_leafwise", "Boosted Trees (20+ rows per leaf, substitute for LightGBM)",
         product(n_estimators=[100, 200], max_depth=[3, 5, 7], learning_rate=[0.01, 0.1]),
-        fit_boosted_leafwise, "MLlib GBTClassifier with minInstancesPerNode=20 in place of LightGBM", "n_estimators"),
+        substitute="Newton-step boosted trees with 20 rows a leaf in place of LightGBM",
+        **boosted(partial(boosting.boosted_trees, min_rows=20, penalty=1e-3))),
     "gradient_boosting": Family(
         "gradient_boosting", "Gradient Boosting",
         product(n_estimators=[100, 200], max_depth=[3, 5], learning_rate=[0.01, 0.1]),
-        fit_gradient_boosting, prefix_axis="n_estimators"),
+        **boosted(partial(boosting.boosted_trees, penalty=1e-3), bins=32)),
     "adaboost": Family(
         "adaboost", "AdaBoost",
-        product(n_estimators=[50, 100], learning_rate=[0.01, 0.1, 1.0]), fit_adaboost,
-        prefix_axis="n_estimators"),
+        product(n_estimators=[50, 100], learning_rate=[0.01, 0.1, 1.0]),
+        **boosted(boosting.boosted_stumps)),
     "svm": Family(
         "svm", "SVM (radial kernel by random Fourier features)",
         product(C=[0.1, 1.0, 10.0], kernel=["rbf", "linear"]), fit_svm,

@@ -1,13 +1,10 @@
 """Cross-validated grid search on a fold column.
 
-A family whose statistics merge across folds (Gaussian naive Bayes) scores
-its whole grid over all folds in one pass. Otherwise every (fit group,
-fold) fit is an independent Spark job set; they are
-submitted from a small thread pool, as ``CrossValidator(parallelism=...)``
-does, so small fits overlap instead of queueing. A family with a prefix axis
-(boosting rounds) is fitted once per value of its other axes at the largest
-number of rounds, and each grid point is scored with its own prefix of that
-fit.
+A family with a fold search of its own (Gaussian naive Bayes, boosted trees and
+stumps) scores its whole grid over all folds in one pass. Otherwise every (grid
+point, fold) fit is an independent Spark job set; they are submitted from a small
+thread pool, as ``CrossValidator(parallelism=...)`` does, so small fits overlap
+instead of queueing.
 
 Fold scores are exact ROC AUC with tied scores counting half. A fold whose
 held-out rows lack a class has no AUC and is left out of the mean; a grid
@@ -26,7 +23,7 @@ from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .classifiers import LABEL, Family, Scorer, params_json
+from .classifiers import LABEL, Family, params_json
 
 
 def fold_auc(scored: DataFrame) -> float:
@@ -65,59 +62,28 @@ class GridResult:
 CANNOT_FIT = (IllegalArgumentException, ValueError, ZeroDivisionError)
 
 
-def fit_groups(family: Family) -> list[tuple[dict, list[int]]]:
-    """Grid points grouped by the fit that serves them: (fit params, point indexes)."""
-    axis = family.prefix_axis
-    if axis is None:
-        return [(p, [i]) for i, p in enumerate(family.grid)]
-    groups: dict[str, tuple[dict, list[int]]] = {}
-    for i, p in enumerate(family.grid):
-        rest = {k: v for k, v in p.items() if k != axis}
-        key = params_json(rest)
-        if key not in groups:
-            groups[key] = (dict(p), [])
-        fit, idx = groups[key]
-        fit[axis] = max(fit[axis], p[axis])
-        idx.append(i)
-    return list(groups.values())
-
-
-def _point_scorer(family: Family, scorer: Scorer, point: dict) -> Scorer:
-    if family.prefix_axis is None:
-        return scorer
-    return scorer.truncated(point[family.prefix_axis])
-
-
 def grid_search(family: Family, train: DataFrame, features: list[str], n_folds: int,
                 fold_col: str = "fold", parallelism: int = 8) -> list[GridResult]:
     """Mean fold ROC AUC for every grid point; the best is the first highest mean."""
     if family.fold_search is not None:
         aucs = family.fold_search(train, features, family.grid, n_folds, fold_col)
         return _results(family, aucs, {}, n_folds)
-    groups = fit_groups(family)
     scorable = two_class_folds(train, fold_col)
-    tasks = [(g, f) for g in range(len(groups)) for f in range(n_folds)]
+    tasks = [(i, f) for i in range(len(family.grid)) for f in range(n_folds)]
 
     def run(task):
-        g, f = task
-        fit_params, points = groups[g]
+        i, f = task
         fit_rows = train.where(F.col(fold_col) != f)
         held = train.where(F.col(fold_col) == f)
-        out = []
         try:
-            scorer = family.fit(fit_rows, features, fit_params)
-            for i in points:
-                auc = None
-                if f in scorable:
-                    auc = fold_auc(_point_scorer(family, scorer, family.grid[i]).score(held))
-                    auc = None if math.isnan(auc) else auc
-                out.append((i, f, auc, None))
+            scorer = family.fit(fit_rows, features, family.grid[i])
+            auc = fold_auc(scorer.score(held)) if f in scorable else None
+            return i, f, None if auc is None or math.isnan(auc) else auc, None
         except CANNOT_FIT as error:  # such a point scores nothing and cannot win
-            out = [(i, f, None, f"fold {f}: {type(error).__name__}: {error}") for i in points]
-        return out
+            return i, f, None, f"fold {f}: {type(error).__name__}: {error}"
 
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-        done = [r for rows in pool.map(run, tasks) for r in rows]
+        done = list(pool.map(run, tasks))
     aucs = {(i, f): a for i, f, a, _ in done}
     failed = {i: error for i, _, _, error in done if error}
     return _results(family, aucs, failed, n_folds)

@@ -15,8 +15,8 @@ from cohortforge.operators import metrics, preprocess, profile
 from cohortforge.operators.cohort import first_stay_per_admission
 from cohortforge.operators.knn_impute import knn_impute
 from cohortforge.operators.ranking import running_totals
-from cohortforge.ml.classifiers import fit_adaboost, fit_gaussian_nb, product
-from cohortforge.ml.tuning import fit_groups
+from cohortforge.ml.boosting import grow_tree, roc_auc, shared_fits
+from cohortforge.ml.classifiers import fit_gaussian_nb, product
 from cohortforge.ml.classifiers import FAMILIES
 from cohortforge import presets
 
@@ -251,15 +251,15 @@ def test_gaussian_nb_learns_a_separable_rule(spark):
 def test_adaboost_stops_on_a_perfect_stump(spark):
     rows = [(float(i), int(i >= 50)) for i in range(100)]
     df = spark.createDataFrame(rows, "x double, label int")
-    scorer = fit_adaboost(df, ["x"], {"n_estimators": 10, "learning_rate": 1.0})
-    assert len(scorer.stumps) == 1
+    scorer = FAMILIES["adaboost"].fit(df, ["x"], {"n_estimators": 10, "learning_rate": 1.0})
+    assert len(scorer.model.trees) == 1
     preds = scorer.score(df).select("predicted_", "label").collect()
     assert all(p == y for p, y in preds)
 
 
-def test_prefix_axis_groups_boosting_fits():
+def test_boosting_fits_are_shared_between_numbers_of_rounds():
     fam = FAMILIES["gradient_boosting"]
-    groups = fit_groups(fam)
+    groups = shared_fits(fam.grid)
     assert len(groups) == 4 and all(p["n_estimators"] == 200 for p, _ in groups)
     assert sorted(i for _, idx in groups for i in idx) == list(range(len(fam.grid)))
     assert product(a=[1, 2], b=[3]) == [{"a": 1, "b": 3}, {"a": 2, "b": 3}]
@@ -306,3 +306,35 @@ def test_gaussian_nb_fold_search_equals_one_fit_per_fold(spark):
             assert (x is None and y is None) or math.isclose(x, y, rel_tol=1e-9, abs_tol=1e-12)
         assert math.isclose(a.mean_auc, b.mean_auc, rel_tol=1e-9)
         assert a.is_best == b.is_best
+
+
+@pytest.mark.parametrize("key", ["boosted_trees_depthwise", "boosted_trees_leafwise", "gradient_boosting", "adaboost"])
+def test_boosted_families_learn_and_share_fits_between_rounds(spark, key):
+    rng = np.random.default_rng(3)
+    x = rng.normal(size=(400, 3))
+    rows = [(*map(float, r), int(r[0] + 0.5 * r[1] > 0.2), i % 2) for i, r in enumerate(x)]
+    rows[0] = (None, *rows[0][1:])
+    df = spark.createDataFrame(rows, "a double, b double, c double, label int, fold int")
+    family = FAMILIES[key]
+    grid = [dict(family.grid[0], n_estimators=n, learning_rate=0.1) for n in (40, 10)]
+    areas = family.fold_search(df, ["a", "b", "c"], grid, 2)
+    assert min(areas.values()) > 0.8
+    alone = family.fit(df.where("fold = 1"), ["a", "b", "c"], grid[1]).score(df.where("fold = 0")).toPandas()
+    assert alone["probability_"].between(0, 1).all()
+    assert (alone["predicted_"] == (alone["probability_"] >= 0.5)).all()
+    assert roc_auc(alone["probability_"].to_numpy(), alone["label"].to_numpy()) > 0.8
+
+
+def test_a_first_split_is_the_best_of_all_by_brute_force():
+    rng = np.random.default_rng(4)
+    codes = rng.integers(0, 6, (60, 4)).astype(np.uint8)
+    gradient, curvature = rng.normal(size=60), rng.uniform(0.1, 1, 60)
+    tree, _ = grow_tree(codes, gradient, curvature, 1, 5, 1.0)
+
+    def gain(feature, cut):
+        left = codes[:, feature] <= cut
+        if min(left.sum(), (~left).sum()) < 5:
+            return 0.0
+        return sum(gradient[s].sum() ** 2 / (curvature[s].sum() + 1) for s in (left, ~left))
+
+    assert (tree.feature[0], tree.cut[0]) == max(((f, c) for f in range(4) for c in range(6)), key=lambda fc: gain(*fc))
