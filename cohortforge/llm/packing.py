@@ -68,13 +68,14 @@ def hilbert_keys(points: np.ndarray, depth: int = DEPTH) -> np.ndarray:
     return key
 
 
+@lru_cache(maxsize=1)
+def _signs() -> np.ndarray:
+    return np.random.default_rng(5).choice([-1.0, 1.0], (1 << 16, DIMENSIONS)).astype(np.int8)
+
+
 def _curve_places(ids: list[np.ndarray]) -> np.ndarray:
     """Hilbert keys of token lists, from the mean of the tokens' random signs."""
-    signs = np.random.default_rng(5).choice([-1.0, 1.0], (1 << 16, DIMENSIONS))
-    lengths = np.array([len(i) for i in ids])
-    total = np.concatenate([np.zeros((1, DIMENSIONS)), np.cumsum(signs[np.concatenate(ids)], axis=0)])
-    ends = np.cumsum(lengths)
-    mean = (total[ends] - total[ends - lengths]) / lengths[:, None]
+    mean = np.stack([_signs()[i].sum(axis=0, dtype=np.int64) / len(i) for i in ids])
     return hilbert_keys(np.clip((mean + 1) / 2 * (1 << DEPTH), 0, (1 << DEPTH) - 1))
 
 
