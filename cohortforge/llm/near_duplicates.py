@@ -5,7 +5,7 @@ keeps the smallest rank and fraction it is given. Ranks are handed out one by on
 stop once every slot of the document is filled. Documents that agree in a band of slots
 are candidates; each link is confirmed on the full shingle sets.
 
-Equal sets are one node. Candidates are compared with one hub of their bucket first;
+Equal sets are one node. Candidates are compared with the hub of their bucket first;
 only nodes that this leaves in different groups of a bucket are then compared with each
 other, so a large group of copies costs one comparison for each member and no link
 between groups is missed.
@@ -27,6 +27,7 @@ USED = BANDS * BAND_SLOTS
 # One bit of each used slot differs for half of the slots that do; at a likeness of 0.8
 # that is 16 of 160 on average, and 40 lie more than six standard deviations above.
 MOST_DIFFERENT_BITS = 40
+MARKS = 16  # 64-bit words of a set's bitmap
 FREE = np.uint64(2**64 - 1)
 
 
@@ -69,7 +70,7 @@ def signatures(doc: np.ndarray, value: np.ndarray, count: int) -> np.ndarray:
 
 
 def _sketches(docs: DataFrame, width: int) -> DataFrame:
-    """doc_id, n_shingles, node (a hash of the whole set), band hashes and one bit of each slot."""
+    """doc_id, n_shingles, node (a hash of the whole set), band hashes, a bitmap of the set and one bit of each slot."""
     def sketch(batches):
         for batch, data, offsets in text_slices(batches, limit=1 << 21, rows=2048):
             count = len(batch)
@@ -84,15 +85,19 @@ def _sketches(docs: DataFrame, width: int) -> DataFrame:
                 bands = mix64(bands * np.uint64(31) + used[:, k * BANDS:(k + 1) * BANDS])
             bits = np.packbits(np.pad((mix64(used) & np.uint64(1)).astype(bool), ((0, 0), (0, 192 - USED))), axis=1)
             bits = bits.view(np.int64)
+            marks = np.zeros((count, 64 * MARKS), bool)
+            marks[doc, (value >> np.uint64(4)) % np.uint64(64 * MARKS)] = True
+            marks = np.packbits(marks, axis=1).view(np.int64)
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array(size), pa.array(node),
-                 pa.FixedSizeListArray.from_arrays(pa.array(bands.view(np.int64).ravel()), BANDS).cast(pa.list_(pa.int64())),
+                 *[pa.FixedSizeListArray.from_arrays(pa.array(x.ravel()), x.shape[1]).cast(pa.list_(pa.int64()))
+                   for x in (bands.view(np.int64), marks)],
                  *[pa.array(np.ascontiguousarray(bits[:, i])) for i in range(3)]],
-                ["doc_id", "n_shingles", "node", "bands", "bits0", "bits1", "bits2"])
+                ["doc_id", "n_shingles", "node", "bands", "marks", "bits0", "bits1", "bits2"])
 
     rows = docs.select("doc_id", "text")
     return rows.mapInArrow(sketch, rows.selectExpr(
-        "doc_id", "0L AS n_shingles", "0L AS node", "array(0L) AS bands", "0L AS bits0", "0L AS bits1", "0L AS bits2").schema)
+        "doc_id", "0L AS n_shingles", "0L AS node", "array(0L) AS bands", "array(0L) AS marks", "0L AS bits0", "0L AS bits1", "0L AS bits2").schema)
 
 
 def connected(edges: DataFrame, scratch: Scratch, name: str) -> DataFrame:
@@ -174,30 +179,42 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     sketches = scratch.save(_sketches(docs, width), "sketches")
     parts = ["n_shingles", "bits0", "bits1", "bits2"]
     nodes = scratch.save(sketches.where("n_shingles > 0").groupBy("node").agg(
-        F.min("doc_id").alias("head"), *[F.min(c).alias(c) for c in parts], F.min("bands").alias("bands")), "nodes")
-    banded = nodes.select("node", *parts, F.explode("bands").alias("band"))
+        F.min("doc_id").alias("head"), *[F.min(c).alias(c) for c in parts], F.min("bands").alias("bands"), F.min("marks").alias("marks")), "nodes")
+    bands = nodes.select("node", F.explode("bands").alias("band"))
+    shared = bands.join(bands.groupBy("band").agg(F.count("*").alias("n")).where("n > 1"), "band")
+    crowds = shared.groupBy("node").agg(F.sum("n").alias("crowd"), F.collect_list("band").alias("bands"))
+    crowds = scratch.save(nodes.select("node", "marks", *parts).join(crowds, "node"), "crowds")
+    banded = crowds.select("node", "crowd", *parts, F.explode("bands").alias("band"))
     alike = (f"100 * least(n_shingles, n_other) >= {percent} * greatest(n_shingles, n_other) AND "
              + " + ".join(f"bit_count(bits{i} ^ other{i})" for i in range(3)) + f" <= {MOST_DIFFERENT_BITS}")
 
     def renamed(column: str) -> str:
         return column.replace("n_shingles", "n_other").replace("bits", "other")
 
-    hubs = (banded.groupBy("band").agg(F.min(F.struct("node", *parts)).alias("hub"), F.count("*").alias("n"))
-            .where("n > 1").select("band", F.col("hub.node").alias("b"), *[F.col(f"hub.{c}").alias(renamed(c)) for c in parts]))
-    first = scratch.save(banded.join(hubs, "band").where(f"node > b AND {alike}")
-                         .select(F.col("node").alias("a"), "b").distinct(), "first")
+    # The hub is the node that meets most others in all its buckets: the text that the rest of a group was edited from.
+    hubs = (banded.groupBy("band").agg(F.max(F.struct("crowd", "node", *parts)).alias("hub"))
+            .select("band", F.col("hub.node").alias("b"), *[F.col(f"hub.{c}").alias(renamed(c)) for c in parts]))
+    first = scratch.save(banded.join(hubs, "band").where(f"node != b AND {alike}")
+                         .select(F.greatest("node", "b").alias("a"), F.least("node", "b").alias("b")).distinct(), "first")
     links = scratch.save(_confirmed(first, docs, nodes, width, percent), "links")
     roots = connected(links, scratch, "early")
 
     # Buckets that still hold several groups: all but their largest group meet the whole bucket.
-    grouped = scratch.save(banded.join(hubs.select("band"), "band", "left_semi").join(roots, "node", "left")
-                           .withColumn("root", F.coalesce("root", "node")), "grouped")
-    mixed = (grouped.groupBy("band", "root").count().groupBy("band")
-             .agg(F.max_by("root", F.struct("count", "root")).alias("main"), F.count("*").alias("groups"))
-             .where("groups > 1").select("band", "main"))
-    rest = grouped.join(mixed, "band").where("root != main").drop("main")
-    every = grouped.select("band", F.col("node").alias("b"), F.col("root").alias("root_b"), *[F.col(c).alias(renamed(c)) for c in parts])
-    second = scratch.save(rest.join(every, "band").where(f"root != root_b AND {alike}")
+    # A bit that only one of two bitmaps has stands for a shingle or more that only its set has,
+    # which bounds the intersection from above and spares most pairs that are not alike enough.
+    grouped = scratch.save(banded.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node")), "grouped")
+    largest = (grouped.groupBy("band", "root").count().groupBy("band")
+               .agg(F.max_by("root", F.struct("count", "root")).alias("main"), F.count("*").alias("groups"))
+               .where("groups > 1").select("band", "main"))
+    marks = crowds.select("node", *[F.col("marks")[i].alias(f"mark{i}") for i in range(MARKS)])
+    mixed = scratch.save(grouped.join(largest, "band").join(marks, "node"), "mixed")
+    every = mixed.select("band", F.col("node").alias("b"), F.col("root").alias("root_b"),
+                         *[F.col(c).alias(renamed(c)) for c in parts], *[F.col(f"mark{i}").alias(f"seen{i}") for i in range(MARKS)])
+    only_a = " + ".join(f"bit_count(mark{i} & ~seen{i})" for i in range(MARKS))
+    only_b = " + ".join(f"bit_count(seen{i} & ~mark{i})" for i in range(MARKS))
+    most_shared = f"least(n_shingles - ({only_a}), n_other - ({only_b}))"
+    possible = f"{100 + percent} * {most_shared} >= {percent} * (n_shingles + n_other)"
+    second = scratch.save(mixed.where("root != main").join(every, "band").where(f"root != root_b AND {alike} AND {possible}")
                           .select(F.greatest("node", "b").alias("a"), F.least("node", "b").alias("b")).distinct()
                           .join(first, ["a", "b"], "left_anti"), "second")
     more = _confirmed(second, docs, nodes, width, percent)
@@ -206,7 +223,7 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     labelled = nodes.select("node", "head").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     heads = labelled.groupBy("root").agg(F.min("head").alias("component_id"))
     groups = scratch.save(labelled.join(heads, "root").select("node", "component_id"), "groups")
-    scratch.drop("first", "links", "grouped", "second", "nodes")
+    scratch.drop("crowds", "first", "links", "grouped", "mixed", "second", "nodes")
     found = sketches.select("doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("node")).alias("node"))
     return found.join(groups, "node", "left").select(
         "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"),
