@@ -3,9 +3,9 @@
 A boosting round needs the round before it, so a fit spread over the cluster costs a
 Spark job for every tree level. A grid search has many fits that need nothing of each
 other. Here a bounded sample of the training rows, with every feature cut into at most
-256 bins, is broadcast once, and each (grid point, fold) is fitted and scored by a task
-of its own. Points that differ only in the number of rounds share a fit, since the first
-100 rounds of 200 are the fit of 100. Scoring runs on every row of any table.
+256 bins, is broadcast once, and each (grid point, fold) is fitted by a task of its own. Points that differ only in the number of rounds share a fit, since the first
+100 rounds of 200 are the fit of 100. Scoring runs on every row of any table,
+held-out folds included.
 """
 
 from __future__ import annotations
@@ -20,6 +20,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ..operators.metrics import auc_table
 from ..session import ship_package
 
 TRAINING_ROWS = 50_000  # about as many rows at most are learned from; 93 features take 5 MB
@@ -191,16 +192,6 @@ def boosted_stumps(codes: np.ndarray, label: np.ndarray, point: dict) -> Ensembl
     return model
 
 
-def roc_auc(score: np.ndarray, label: np.ndarray) -> float | None:
-    """Exact area with ties counted half; None where a class is absent."""
-    ones = int((label == 1).sum())
-    zeros = len(label) - ones
-    if not ones or not zeros:
-        return None
-    ranks = pd.Series(score).rank().to_numpy()
-    return float((ranks[label == 1].sum() - ones * (ones + 1) / 2) / (ones * zeros))
-
-
 def shared_fits(grid: list[dict]) -> list[tuple[dict, list[int]]]:
     """Grid points grouped by all but their rounds: (the point with most rounds, indexes by rounds)."""
     groups: dict[str, list[int]] = {}
@@ -210,29 +201,61 @@ def shared_fits(grid: list[dict]) -> list[tuple[dict, list[int]]]:
     return [(grid[idx[-1]], idx) for idx in ordered]
 
 
+def held_out_aucs(train: DataFrame, features: list[str], label: str, fold_col: str, grid: list[dict],
+                  models: list[tuple[int, list[int], Ensemble]], cuts: list[np.ndarray]
+                  ) -> dict[tuple[int, int], float | None]:
+    """ROC AUC of every (grid point, fold) over all rows of the fold.
+
+    ``models`` has the held-out fold, the grid points served, by rounds, and the ensemble.
+    """
+    ship_package(train.sparkSession)
+    shared = train.sparkSession.sparkContext.broadcast((models, cuts))
+
+    def score(batches):
+        models, cuts = shared.value
+        for batch in batches:
+            codes = binned(batch[features].to_numpy(np.float64), cuts)
+            label, folds = batch["_y"].to_numpy(), batch["_fold"].to_numpy()
+            for fold, points, model in models:
+                held = folds == fold
+                if held.any():
+                    margins = model.margins(codes[held], [grid[i][ROUNDS] for i in points])
+                    for i, margin in zip(points, margins, strict=True):
+                        yield pd.DataFrame({"_point": i, "_fold": fold, "_score": margin, "_y": label[held]})
+
+    rows = train.select(*[F.col(f).cast("double") for f in features], F.col(label).cast("int").alias("_y"),
+                        F.col(fold_col).cast("int").alias("_fold"))
+    scored = rows.mapInPandas(score, "_point int, _fold int, _score double, _y int").persist()
+    try:
+        areas = auc_table(scored, "_score", "_y", ["_point", "_fold"]).collect()
+    finally:
+        scored.unpersist()
+        shared.unpersist()
+    return {(r["_point"], r["_fold"]): r["roc_auc"] for r in areas}
+
+
 def fold_aucs(learn: Learner, train: DataFrame, features: list[str], label: str, grid: list[dict], n_folds: int,
               fold_col: str, bins: int, rows: int = TRAINING_ROWS) -> dict[tuple[int, int], float | None]:
     """Held-out ROC AUC of every (grid point, fold); one task for each shared fit and fold."""
     spark = train.sparkSession
     ship_package(spark)
-    sample = spark.sparkContext.broadcast(training_sample(train, features, label, bins, rows, fold_col))
+    data = training_sample(train, features, label, bins, rows, fold_col)
+    sample = spark.sparkContext.broadcast(data)
     fits = [(point, idx, fold) for point, idx in shared_fits(grid) for fold in range(n_folds)]
 
     def run(batches):
         data = sample.value
         for number in (i for batch in batches for i in batch["id"]):
-            point, idx, fold = fits[number]
-            held = data.fold == fold
-            if held.all() or not held.any():
-                continue
-            model = learn(data.codes[~held], data.label[~held], point)
-            margins = model.margins(data.codes[held], [grid[i][ROUNDS] for i in idx])
-            yield pd.DataFrame({"point": idx, "fold": fold,
-                                "auc": pd.array([roc_auc(m, data.label[held]) for m in margins], "Float64")})
-
-    found = spark.range(0, len(fits), 1, len(fits)).mapInPandas(run, "point int, fold int, auc double").collect()
-    got = {(r["point"], r["fold"]): r["auc"] for r in found}
+            point, _, fold = fits[number]
+            learned = data.fold != fold
+            if learned.any():
+                model = learn(data.codes[learned], data.label[learned], point)
+                yield pd.DataFrame({"fit": [number], "model": [pickle.dumps(model)]})
+
+    found = spark.range(0, len(fits), 1, len(fits)).mapInPandas(run, "fit int, model binary").collect()
     sample.unpersist()
+    models = [(fits[r["fit"]][2], fits[r["fit"]][1], pickle.loads(r["model"])) for r in found]
+    got = held_out_aucs(train, features, label, fold_col, grid, models, data.cuts)
     return {(i, f): got.get((i, f)) for i in range(len(grid)) for f in range(n_folds)}
 
 

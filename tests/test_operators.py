@@ -15,7 +15,7 @@ from cohortforge.operators import metrics, preprocess, profile
 from cohortforge.operators.cohort import first_stay_per_admission
 from cohortforge.operators.knn_impute import knn_impute
 from cohortforge.operators.ranking import running_totals
-from cohortforge.ml.boosting import grow_tree, roc_auc, shared_fits
+from cohortforge.ml.boosting import Ensemble, Tree, fold_aucs, grow_tree, shared_fits
 from cohortforge.ml.classifiers import fit_gaussian_nb, product
 from cohortforge.ml.classifiers import FAMILIES
 from cohortforge import presets
@@ -319,10 +319,24 @@ def test_boosted_families_learn_and_share_fits_between_rounds(spark, key):
     grid = [dict(family.grid[0], n_estimators=n, learning_rate=0.1) for n in (40, 10)]
     areas = family.fold_search(df, ["a", "b", "c"], grid, 2)
     assert min(areas.values()) > 0.8
-    alone = family.fit(df.where("fold = 1"), ["a", "b", "c"], grid[1]).score(df.where("fold = 0")).toPandas()
+    alone = family.fit(df.where("fold = 1"), ["a", "b", "c"], grid[1]).score(df.where("fold = 0"))
+    assert metrics.roc_auc(alone, "probability_", "label").first()[0] > 0.8
+    alone = alone.toPandas()
     assert alone["probability_"].between(0, 1).all()
     assert (alone["predicted_"] == (alone["probability_"] >= 0.5)).all()
-    assert roc_auc(alone["probability_"].to_numpy(), alone["label"].to_numpy()) > 0.8
+
+
+def test_folds_are_scored_on_all_their_rows(spark):
+    rng = random.Random(6)
+    df = spark.createDataFrame([(float(rng.randint(0, 1)), rng.random(), int(rng.random() < 0.4), i % 2) for i in range(400)],
+                               "a double, b double, label int, fold int")
+
+    def learn(codes, label, point):
+        return Ensemble([Tree(np.array([0, -1, -1]), np.zeros(3, int), np.array([0.0, -1.0, 1.0]))])
+
+    areas = fold_aucs(learn, df, ["a", "b"], "label", [{"n_estimators": 1}], 2, "fold", 256, rows=60)
+    for fold in (0, 1):
+        assert areas[0, fold] == pytest.approx(metrics.roc_auc(df.where(F.col("fold") == fold), "a", "label").first()[0])
 
 
 def test_a_first_split_is_the_best_of_all_by_brute_force():
