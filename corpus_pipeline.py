@@ -21,9 +21,17 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document of the smallest id of every group of near copies."""
-    copies = near_duplicates.near_duplicates(docs).where("NOT kept").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    """Keep one row of every group of near copies: that of the smallest id, once if the row is repeated.
+
+    Rows are told apart by id and text, so rows that share an id are compared like any others.
+    """
+    keyed = docs.withColumn("row_key", F.struct("doc_id", F.xxhash64("text").alias("text_hash")))
+    found = near_duplicates.near_duplicates(keyed.select(F.col("row_key").alias("doc_id"), "text"))
+    special = (found.groupBy(F.col("doc_id").alias("row_key")).agg(F.min("kept").alias("kept"), F.count("*").alias("n"))
+               .where("NOT kept OR n > 1"))
+    single = keyed.join(special, "row_key", "left_anti")
+    repeated = keyed.join(special.where("kept"), "row_key", "left_semi").dropDuplicates(["row_key"])
+    return single.unionByName(repeated).select(*docs.columns)
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

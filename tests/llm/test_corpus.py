@@ -106,6 +106,18 @@ def test_near_duplicate_groups_match_brute_force(docs, empty):
     assert near.near_duplicates(empty).count() == 0
 
 
+def test_a_repeated_row_leaves_one_whole_copy(spark):
+    pipeline = importlib.import_module("corpus_pipeline")
+    rng = random.Random(8)
+    long, other, third = (sentence(rng, "en", 90) for _ in range(3))
+    made = [(1, long), (1, long), (2, other), (3, other), (3, third), (3, third + " end")]
+    table = spark.createDataFrame([(i, text, "en", "s0", len(text)) for i, text in made], SCHEMA)
+    kept = common.Scratch(spark, "kept").save(pipeline.keep_one_of_each_group(spark, table, ""), "kept")
+    left = {(r["doc_id"], r["text"]) for r in pipeline.cut_repeats(spark, kept, "").collect()}
+    assert kept.count() == 3 and {(1, long), (2, other)} < left
+    assert {text for i, text in left if i == 3} <= {third, third + " end"}
+
+
 def test_components_of_a_long_chain(spark):
     chain = spark.range(1, 60).select(F.col("id").alias("a"), (F.col("id") - 1).alias("b"))
     assert {r["root"] for r in near.connected(chain, common.Scratch(spark, "chain"), "chain").collect()} == {0}
