@@ -1,18 +1,17 @@
-"""Boosted trees and boosted stumps: one Spark task for each fit, all fits of a grid in one job.
-
-A boosting round needs the round before it, so a fit spread over the cluster costs a
-Spark job for every tree level. A grid search has many fits that need nothing of each
-other. Here a bounded sample of the training rows, with every feature cut into at most
-256 bins, is broadcast once, and each (grid point, fold) is fitted by a task of its own. Points that differ only in the number of rounds share a fit, since the first
-100 rounds of 200 are the fit of 100. Scoring runs on every row of any table,
-held-out folds included.
+"""Boosted stumps: every fit of a grid search shares one pass over the training rows a round.
+
+All training rows are learned from. They are cut into at most 256 bins a feature and kept
+in blocks with the logarithm of each row's weight in each fit. A round sums the weights by
+feature, bin and class where the rows are, adds the sums up one feature to a task, and
+brings back only each feature's best split. Weights are carried forward and written every
+few rounds. Points that differ only in the number of rounds share a fit, since the first
+50 rounds of 100 are the fit of 50.
 """
 
 from __future__ import annotations
 
 import json
-import pickle
-from collections.abc import Callable, Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -21,47 +20,34 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..operators.metrics import auc_table
-from ..session import ship_package
+from ..session import reliable_checkpoint, ship_package
 
-TRAINING_ROWS = 50_000  # about as many rows at most are learned from; 93 features take 5 MB
 ROUNDS = "n_estimators"
+WRITTEN_EVERY = 10  # rounds after which the rows' weights are written
+BLOCK = "codes binary, label binary, weight binary"
 
 
 @dataclass
-class Sample:
-    """Binned training rows; a code is the number of its feature's cuts below the value."""
-    codes: np.ndarray
-    label: np.ndarray
-    fold: np.ndarray
-    cuts: list[np.ndarray]
-
-
-@dataclass
-class Tree:
-    """Node i has the children 2i + 1 (code at most ``cut``) and 2i + 2; leaves have feature -1."""
-    feature: np.ndarray
-    cut: np.ndarray
-    value: np.ndarray
+class Stump:
+    """A tree of one split: ``below`` for codes of at most ``cut``, else ``above``."""
+    feature: int
+    cut: int
+    below: float
+    above: float
 
     def predict(self, codes: np.ndarray) -> np.ndarray:
-        node, rows = np.zeros(len(codes), np.int64), np.arange(len(codes))
-        while (self.feature[node] >= 0).any():
-            feature = self.feature[node]
-            below = 2 * node + 1 + (codes[rows, feature] > self.cut[node])
-            node = np.where(feature >= 0, below, node)
-        return self.value[node]
+        return np.where(codes[:, self.feature] <= self.cut, self.below, self.above)
 
 
 @dataclass
 class Ensemble:
-    """Probability of class 1: the logistic function of ``start`` plus all trees' values, over ``scale``."""
-    trees: list[Tree]
-    start: float = 0.0
+    """Probability of class 1: the logistic function of all trees' summed values over ``scale``."""
+    trees: list[Stump]
     scale: float = 1.0
 
     def margins(self, codes: np.ndarray, rounds: Sequence[int]) -> list[np.ndarray]:
         """The summed values after each of the given numbers of rounds, in ascending order."""
-        total, out, done = np.full(len(codes), self.start), [], 0
+        total, out, done = np.zeros(len(codes)), [], 0
         for stop in rounds:
             for tree in self.trees[done:stop]:
                 total = total + tree.predict(codes)
@@ -70,9 +56,6 @@ class Ensemble:
         return out
 
 
-Learner = Callable[[np.ndarray, np.ndarray, dict], Ensemble]
-
-
 def logistic(x: np.ndarray) -> np.ndarray:
     return 1.0 / (1.0 + np.exp(-np.clip(x, -500, 500)))
 
@@ -83,113 +66,122 @@ def binned(values: np.ndarray, cuts: list[np.ndarray]) -> np.ndarray:
     return np.stack(codes, axis=1).astype(np.uint8) if codes else np.zeros((len(values), 0), np.uint8)
 
 
-def training_sample(train: DataFrame, features: list[str], label: str, bins: int, rows: int,
-                    fold_col: str | None = None) -> Sample:
-    """About ``rows`` training rows at most, chosen by a hash of their values.
-
-    A feature of at most ``bins`` distinct values is cut between all of them, others at quantiles.
-    """
-    share = min(1.0, rows / max(train.count(), 1))
-    chosen = F.pmod(F.xxhash64(*features), F.lit(1 << 30)) < int(share * (1 << 30))
-    fold = F.col(fold_col) if fold_col else F.lit(-1)
-    got = train.where(chosen).select(*[F.col(f).cast("double") for f in features],
-                                     F.col(label).cast("int").alias("_y"), fold.cast("int").alias("_fold")).toPandas()
-    if got.empty:
-        raise ValueError("there are no training rows")
-    values, cuts = got[features].to_numpy(np.float64), []
-    for column in values.T:
-        known = np.sort(column[~np.isnan(column)])
-        distinct = np.unique(known)
+def feature_cuts(train: DataFrame, features: list[str], bins: int) -> list[np.ndarray]:
+    """Between all values of a feature that has at most ``bins`` of them, at quantiles for others."""
+    values = train.select(*[F.nanvl(F.col(f).cast("double"), F.lit(None)).alias(f"v{j}") for j, f in enumerate(features)])
+    about = values.agg(*[F.approx_count_distinct(f"v{j}", 0.02) for j in range(len(features))]).first()
+    steps = [i / bins for i in range(1, bins + 1)]
+    found = values.agg(*[F.collect_set(f"v{j}") if n <= 1.2 * bins else F.percentile_approx(f"v{j}", steps, 100 * bins)
+                         for j, n in enumerate(about)]).first()
+    cuts = []
+    for known in found:
+        distinct = np.unique(np.array(known or [], np.float64))
         if len(distinct) > bins:
-            distinct = np.unique(known[np.arange(1, bins + 1) * len(known) // bins - 1])
+            distinct = distinct[np.arange(1, bins + 1) * len(distinct) // bins - 1]
         cuts.append(distinct[:-1])
-    return Sample(binned(values, cuts), got["_y"].to_numpy(), got["_fold"].to_numpy(), cuts)
-
-
-def _sums(cell: np.ndarray, weight: np.ndarray, shape: tuple[int, int, int]) -> np.ndarray:
-    """Per node, feature and code: the weight of the rows of that code or a lower one."""
-    flat = np.bincount(cell.ravel(), np.repeat(weight, shape[1]), shape[0] * shape[1] * shape[2])
-    return flat.reshape(shape).cumsum(2)
-
-
-def grow_tree(codes: np.ndarray, gradient: np.ndarray, curvature: np.ndarray, depth: int,
-              min_rows: int, penalty: float) -> tuple[Tree, np.ndarray]:
-    """A regression tree of Newton steps, grown level by level, and each row's value."""
-    n, width = codes.shape
-    bins = int(codes.max(initial=0)) + 1
-    size = 2 ** (depth + 1) - 1
-    tree = Tree(np.full(size, -1), np.zeros(size, np.int64), np.zeros(size))
-    node, live = np.zeros(n, np.int64), np.arange(n)
-    column = np.arange(width) * bins
-    for _ in range(depth):
-        live = live[np.bincount(node[live], minlength=size)[node[live]] >= 2 * min_rows]
-        if not len(live) or not width:
-            break
-        nodes, place = np.unique(node[live], return_inverse=True)
-        cell = codes[live] + column + (place * width * bins)[:, None]
-        shape = (len(nodes), width, bins)
-        g, h, c = (_sums(cell, w, shape) for w in (gradient[live], curvature[live], np.ones(len(live))))
-        rest_g, rest_h, rest_c = g[..., -1:] - g, h[..., -1:] - h, c[..., -1:] - c
-        gain = g**2 / (h + penalty) + rest_g**2 / (np.maximum(rest_h, 0) + penalty) - g[..., -1:]**2 / (h[..., -1:] + penalty)
-        gain = np.where((c >= min_rows) & (rest_c >= min_rows), gain, 0.0).reshape(len(nodes), -1)
-        best = gain.argmax(1)
-        split = gain[np.arange(len(nodes)), best] > 1e-9
-        tree.feature[nodes[split]], tree.cut[nodes[split]] = best[split] // bins, best[split] % bins
-        live = live[split[place]]
-        at = node[live]
-        node[live] = 2 * at + 1 + (codes[live, tree.feature[at]] > tree.cut[at])
-    tree.value = np.bincount(node, gradient, size) / np.maximum(np.bincount(node, curvature, size) + penalty, 1e-12)
-    return tree, tree.value[node]
-
-
-def boosted_trees(codes: np.ndarray, label: np.ndarray, point: dict, min_rows: int = 1,
-                  penalty: float = 1.0) -> Ensemble:
-    """Gradient boosting with logistic loss."""
-    share = np.clip(label.mean(), 1e-6, 1 - 1e-6)
-    model = Ensemble([], float(np.log(share / (1 - share))))
-    margin = np.full(len(label), model.start)
-    for _ in range(point[ROUNDS]):
-        p = logistic(margin)
-        tree, step = grow_tree(codes, label - p, p * (1 - p), point["max_depth"], min_rows, penalty)
-        tree.value *= point["learning_rate"]
-        margin += step * point["learning_rate"]
-        model.trees.append(tree)
-    return model
-
-
-def boosted_stumps(codes: np.ndarray, label: np.ndarray, point: dict) -> Ensemble:
-    """Discrete AdaBoost on one-split trees with weighted error err.
+    return cuts
+
+
+def _blocks(batches: Iterator[pd.DataFrame], width: int, recent: list[tuple[int, float, Stump]]
+            ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Codes, labels and log weights by fit of each block, after the ``recent`` stumps (fit, weight, stump)."""
+    for batch in batches:
+        for codes, label, weight in zip(batch["codes"], batch["label"], batch["weight"], strict=True):
+            label = np.frombuffer(label, np.uint8)
+            codes = np.frombuffer(codes, np.uint8).reshape(len(label), width)
+            weight = np.frombuffer(weight, np.float64).reshape(len(label), -1).copy()
+            for fit, alpha, stump in recent:
+                weight[:, fit] += alpha * ((stump.predict(codes) > 0) != (label == 1))
+            yield codes, label, weight
+
+
+def _best_splits(rows: DataFrame, width: int, size: int, live: list[int], logs: np.ndarray,
+                 recent: list[tuple[int, float, Stump]]) -> dict[int, tuple]:
+    """For each live fit the split of least error: (error, feature, cut, all weight, below is 1, above is 1)."""
+    def summed(batches):
+        total = np.zeros((width, len(live), 2, size))
+        for codes, label, weight in _blocks(batches, width, recent):
+            cell = (codes + np.arange(width) * size + (label * np.int64(width * size))[:, None]).ravel()
+            for at, fit in enumerate(live):
+                w = np.repeat(np.exp(weight[:, fit] - logs[fit]), width)
+                total[:, at] += np.bincount(cell, w, 2 * width * size).reshape(2, width, size).transpose(1, 0, 2)
+        yield pd.DataFrame({"feature": np.arange(width), "sums": [t.tobytes() for t in total]})
+
+    def best(batches):
+        added: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for feature, sums in zip(batch["feature"], batch["sums"], strict=True):
+                added[feature] = added.get(feature, 0.0) + np.frombuffer(sums, np.float64).reshape(len(live), 2, size)
+        for feature, sums in added.items():
+            below = sums.cumsum(2)
+            above = np.zeros_like(sums)  # summed from the far end, so that no weight is exactly 0
+            above[..., :-1] = sums[..., :0:-1].cumsum(2)[..., ::-1]
+            error = below.min(1) + above.min(1)
+            cut = error.argmin(1)
+            at = np.arange(len(live))
+            yield pd.DataFrame({
+                "fit": live, "error": error[at, cut], "feature": feature, "cut": cut, "total": sums.sum((1, 2)),
+                "below": below[at, 1, cut] > below[at, 0, cut], "above": above[at, 1, cut] > above[at, 0, cut]})
+
+    found = (rows.mapInPandas(summed, "feature int, sums binary").repartition("feature")
+             .mapInPandas(best, "fit int, error double, feature int, cut int, total double, below boolean, above boolean"))
+    out: dict[int, tuple] = {}
+    for fit, *split in found.collect():
+        out[fit] = min(out.get(fit, tuple(split)), tuple(split))
+    return out
+
+
+def boosted_stumps(train: DataFrame, features: list[str], label: str, fits: list[tuple[dict, int | None]],
+                   bins: int = 256, fold_col: str | None = None) -> tuple[list[Ensemble], list[np.ndarray]]:
+    """Discrete AdaBoost on one-split trees with weighted error err, for each (grid point, fold left out).
 
     A round weighs rate * ln((1 - err) / err) and missed rows are reweighted by its
     exponential. A stump without errors is the last and weighs 1; one no better than
-    chance ends the fit and is kept only if it is the first.
+    chance ends the fit and is kept only if it is the first. A fit without rows has no stumps.
     """
-    n, width = codes.shape
-    bins = int(codes.max(initial=0)) + 1
-    cell = codes + np.arange(width) * bins
-    weight, model, total = np.full(n, 1.0 / n), Ensemble([]), 0.0
-    for _ in range(point[ROUNDS]):
-        one = _sums(cell, weight * (label == 1), (1, width, bins))[0]
-        zero = _sums(cell, weight * (label != 1), (1, width, bins))[0]
-        rest_one, rest_zero = one[:, -1:] - one, zero[:, -1:] - zero
-        j, cut = np.unravel_index((np.minimum(one, zero) + np.minimum(rest_one, rest_zero)).argmin(), one.shape)
-        sides = [one[j, cut] > zero[j, cut], rest_one[j, cut] > rest_zero[j, cut]]
-        stump = Tree(np.array([j, -1, -1]), np.array([cut, 0, 0]), np.array([0.0, *np.where(sides, 1.0, -1.0)]))
-        missed = (stump.predict(codes) > 0) != (label == 1)
-        err = weight[missed].sum() / weight.sum()
-        if err >= 0.5 and model.trees:
-            break
-        last = not missed.any() or err >= 0.5
-        alpha = 1.0 if last else point["learning_rate"] * float(np.log((1 - err) / err))
-        stump.value *= alpha
-        model.trees.append(stump)
-        total += alpha
-        if last:
-            break
-        weight = weight * np.exp(alpha * missed)
-        weight /= weight.sum()
-    model.scale = total or 1.0
-    return model
+    ship_package(train.sparkSession)
+    cuts = feature_cuts(train, features, bins)
+    width, size = len(features), max(len(c) for c in cuts) + 1
+    left_out = np.array([-1 if fold is None else fold for _, fold in fits])
+
+    def block(batches):
+        for batch in batches:
+            learned = batch["_fold"].to_numpy()[:, None] != left_out
+            yield pd.DataFrame({"codes": [binned(batch[features].to_numpy(np.float64), cuts).tobytes()],
+                                "label": [(batch["_y"] == 1).to_numpy(np.uint8).tobytes()],
+                                "weight": [np.where(learned, 0.0, -np.inf).tobytes()]})
+
+    def carried(recent):
+        def write(batches):
+            for codes, label, weight in _blocks(batches, width, recent):
+                yield pd.DataFrame({"codes": [codes.tobytes()], "label": [label.tobytes()], "weight": [weight.tobytes()]})
+        return write
+
+    fold = F.col(fold_col).cast("int") if fold_col else F.lit(-2)
+    rows = reliable_checkpoint(train.select(*[F.col(f).cast("double") for f in features], F.col(label).cast("int").alias("_y"),
+                                            fold.alias("_fold")).mapInPandas(block, BLOCK))
+    models, recent, logs = [Ensemble([]) for _ in fits], [], np.zeros(len(fits))
+    live, done = list(range(len(fits))), 0
+    while live:
+        going = []
+        for fit, (error, feature, cut, total, below, above) in _best_splits(rows, width, size, live, logs, recent).items():
+            point, trees = fits[fit][0], models[fit].trees
+            err = error / total if total > 0 else 1.0
+            if total <= 0 or err >= 0.5 and trees:
+                continue
+            last = error == 0 or err >= 0.5
+            alpha = 1.0 if last else point["learning_rate"] * float(np.log((1 - err) / err))
+            trees.append(Stump(feature, cut, alpha if below else -alpha, alpha if above else -alpha))
+            if not last and len(trees) < point[ROUNDS]:
+                going.append(fit)
+                recent.append((fit, alpha, trees[-1]))
+                logs[fit] += np.log(total * (1 - err + err * np.exp(alpha)))
+        live, done = sorted(going), done + 1
+        if live and done % WRITTEN_EVERY == 0:
+            rows, recent = reliable_checkpoint(rows.mapInPandas(carried(recent), BLOCK)), []
+    for model in models:
+        model.scale = sum(abs(t.below) for t in model.trees) or 1.0
+    return models, cuts
 
 
 def shared_fits(grid: list[dict]) -> list[tuple[dict, list[int]]]:
@@ -234,48 +226,16 @@ def held_out_aucs(train: DataFrame, features: list[str], label: str, fold_col: s
     return {(r["_point"], r["_fold"]): r["roc_auc"] for r in areas}
 
 
-def fold_aucs(learn: Learner, train: DataFrame, features: list[str], label: str, grid: list[dict], n_folds: int,
-              fold_col: str, bins: int, rows: int = TRAINING_ROWS) -> dict[tuple[int, int], float | None]:
-    """Held-out ROC AUC of every (grid point, fold); one task for each shared fit and fold."""
-    spark = train.sparkSession
-    ship_package(spark)
-    data = training_sample(train, features, label, bins, rows, fold_col)
-    sample = spark.sparkContext.broadcast(data)
+def fold_aucs(train: DataFrame, features: list[str], label: str, grid: list[dict], n_folds: int, fold_col: str,
+              bins: int = 256) -> dict[tuple[int, int], float | None]:
+    """Held-out ROC AUC of every (grid point, fold)."""
     fits = [(point, idx, fold) for point, idx in shared_fits(grid) for fold in range(n_folds)]
-
-    def run(batches):
-        data = sample.value
-        for number in (i for batch in batches for i in batch["id"]):
-            point, _, fold = fits[number]
-            learned = data.fold != fold
-            if learned.any():
-                model = learn(data.codes[learned], data.label[learned], point)
-                yield pd.DataFrame({"fit": [number], "model": [pickle.dumps(model)]})
-
-    found = spark.range(0, len(fits), 1, len(fits)).mapInPandas(run, "fit int, model binary").collect()
-    sample.unpersist()
-    models = [(fits[r["fit"]][2], fits[r["fit"]][1], pickle.loads(r["model"])) for r in found]
-    got = held_out_aucs(train, features, label, fold_col, grid, models, data.cuts)
+    models, cuts = boosted_stumps(train, features, label, [(point, fold) for point, _, fold in fits], bins, fold_col)
+    served = [(fold, idx, model) for (_, idx, fold), model in zip(fits, models, strict=True) if model.trees]
+    got = held_out_aucs(train, features, label, fold_col, grid, served, cuts)
     return {(i, f): got.get((i, f)) for i in range(len(grid)) for f in range(n_folds)}
 
 
-def fit(learn: Learner, train: DataFrame, features: list[str], label: str, point: dict, bins: int,
-        rows: int = TRAINING_ROWS) -> tuple[Ensemble, list[np.ndarray]]:
-    """The ensemble of one grid point, fitted by one task, and the cuts of its features."""
-    spark = train.sparkSession
-    ship_package(spark)
-    data = training_sample(train, features, label, bins, rows)
-    sample = spark.sparkContext.broadcast(data)
-
-    def run(batches):
-        for _ in batches:
-            yield pd.DataFrame({"model": [pickle.dumps(learn(sample.value.codes, sample.value.label, point))]})
-
-    model = spark.range(0, 1, 1, 1).mapInPandas(run, "model binary").first()["model"]
-    sample.unpersist()
-    return pickle.loads(model), data.cuts
-
-
 def probability(model: Ensemble, cuts: list[np.ndarray], features: list[str]) -> Column:
     """The probability of class 1 as a column."""
     @F.pandas_udf("double")

@@ -5,8 +5,8 @@ function from a training frame to a ``Scorer``. A scorer adds
 ``probability`` (of class 1) and ``predicted`` (0/1) to any frame that has
 the feature columns. MLlib estimators are used where they exist; Gaussian
 naive Bayes and the support vector probability map are
-built from Spark aggregates and column expressions; boosted trees and stumps
-are fitted by ``boosting``.
+built from Spark aggregates and column expressions; boosted stumps are fitted
+by ``boosting``.
 
 Families that are substitutes for another library's learner say so in
 ``substitute``: boosted trees stand in for XGBoost (depth-wise) and LightGBM
@@ -19,20 +19,22 @@ from __future__ import annotations
 
 import json
 import math
+import sys
 from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
-from functools import partial
 
 import numpy as np
 import pandas as pd
-from pyspark.ml.classification import (LinearSVC, LogisticRegression, MultilayerPerceptronClassifier,
-                                       NaiveBayes, RandomForestClassifier)
+from pyspark.ml.classification import (GBTClassificationModel, GBTClassifier, LinearSVC, LogisticRegression,
+                                       MultilayerPerceptronClassifier, NaiveBayes, RandomForestClassifier)
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ..functions.scalars import sql_name
 from ..session import ship_package
 from . import boosting
 
@@ -105,9 +107,62 @@ def fit_random_forest(train: DataFrame, features: list[str], params: dict) -> Sc
     return MLlibScorer(rf.fit(assemble(train, features)), features)
 
 
+def assemble_missing_last(df: DataFrame, features: Sequence[str]) -> DataFrame:
+    """Add the ``features`` vector; MLlib's boosting takes no NaN, so missing values lie above all others."""
+    values = ", ".join(f"coalesce(nanvl(double({sql_name(f)}), NULL), {sys.float_info.max!r}D)".replace("e+", "E") for f in features)
+    return df.withColumn(FEATURES, array_to_vector(F.expr(f"array({values})")))
+
+
+@dataclass
+class BoostedTreesScorer(Scorer):
+    model: GBTClassificationModel
+    features: list[str]
+
+    def score(self, df: DataFrame) -> DataFrame:
+        scored = self.model.transform(assemble_missing_last(df, self.features))
+        return _with_prediction(scored.select(*df.columns, vector_to_array("probability")[1].alias("_p")), F.col("_p")).drop("_p")
+
+    def truncated(self, spark: SparkSession, rounds: int) -> "BoostedTreesScorer":
+        """The model of the first ``rounds`` rounds, which do not depend on later ones."""
+        whole = self.model._java_obj
+        part = spark._jvm.org.apache.spark.ml.classification.GBTClassificationModel(
+            whole.uid(), whole.trees()[:rounds], whole.treeWeights()[:rounds], whole.numFeatures(), 2)
+        return BoostedTreesScorer(GBTClassificationModel(part).setFeaturesCol(FEATURES), self.features)
+
+
+def boosted_trees(**settings) -> dict[str, Callable]:
+    """How a family of MLlib's gradient-boosted trees is fitted and how its grid is searched."""
+    def fit(train: DataFrame, features: list[str], params: dict) -> BoostedTreesScorer:
+        gbt = GBTClassifier(featuresCol=FEATURES, labelCol=LABEL, lossType="logistic", maxIter=params["n_estimators"],
+                            maxDepth=params["max_depth"], stepSize=params["learning_rate"], seed=42,
+                            cacheNodeIds=True, checkpointInterval=10, **settings)
+        return BoostedTreesScorer(gbt.fit(assemble_missing_last(train, features)), features)
+
+    def search(train: DataFrame, features: list[str], grid: list[dict], n_folds: int,
+               fold_col: str = "fold") -> dict[tuple[int, int], float | None]:
+        """Fits once for points that differ only in rounds; a fold that lacks a class has no area and needs no fit."""
+        from .tuning import fold_auc, two_class_folds
+
+        def run(task):
+            (point, served), fold = task
+            whole = fit(train.where(F.col(fold_col) != fold), features, point)
+            held = train.where(F.col(fold_col) == fold)
+            return {(i, fold): fold_auc(whole.truncated(train.sparkSession, grid[i]["n_estimators"]).score(held)) for i in served}
+
+        tasks = [(shared, fold) for shared in boosting.shared_fits(grid)
+                 for fold in sorted(two_class_folds(train, fold_col)) if fold < n_folds]
+        areas = {(i, f): None for i in range(len(grid)) for f in range(n_folds)}
+        with ThreadPoolExecutor(max_workers=8) as pool:
+            for found in pool.map(run, tasks):
+                areas |= found
+        return areas
+
+    return {"fit": fit, "fold_search": search}
+
+
 @dataclass
 class EnsembleScorer(Scorer):
-    """Boosted trees or stumps with the cuts that bin their features."""
+    """Boosted stumps with the cuts that bin their features."""
     model: boosting.Ensemble
     cuts: list[np.ndarray]
     features: list[str]
@@ -117,16 +172,16 @@ class EnsembleScorer(Scorer):
         return _with_prediction(df, boosting.probability(self.model, self.cuts, self.features))
 
 
-def boosted(learn: boosting.Learner, bins: int = 256) -> dict[str, Callable]:
-    """How a family of boosted models is fitted and how its grid is searched."""
-    def fit(train: DataFrame, features: list[str], params: dict) -> Scorer:
-        return EnsembleScorer(*boosting.fit(learn, train, features, LABEL, params, bins), features)
+def fit_adaboost(train: DataFrame, features: list[str], params: dict) -> Scorer:
+    models, cuts = boosting.boosted_stumps(train, features, LABEL, [(params, None)])
+    if not models[0].trees:
+        raise ValueError("there are no training rows")
+    return EnsembleScorer(models[0], cuts, features)
 
-    def search(train: DataFrame, features: list[str], grid: list[dict], n_folds: int,
-               fold_col: str = "fold") -> dict[tuple[int, int], float | None]:
-        return boosting.fold_aucs(learn, train, features, LABEL, grid, n_folds, fold_col, bins)
 
-    return {"fit": fit, "fold_search": search}
+def adaboost_fold_aucs(train: DataFrame, features: list[str], grid: list[dict], n_folds: int,
+                       fold_col: str = "fold") -> dict[tuple[int, int], float | None]:
+    return boosting.fold_aucs(train, features, LABEL, grid, n_folds, fold_col)
 
 
 # --- Support vector classifier with a calibrated probability ----------------
@@ -414,7 +469,7 @@ class Family:
     substitute: str | None = None
     # Scores the whole grid over all folds at once: (train, features, grid,
     # n_folds, fold_col) -> {(point, fold): auc}. Used instead of one fit per
-    # (point, fold) when folds share statistics or the fits run as tasks of one job.
+    # (point, fold) when folds share statistics, passes over the rows or fits.
     fold_search: Callable | None = None
 
 
@@ -429,20 +484,20 @@ FAMILIES: dict[str, Family] = {
     "boosted_trees_depthwise": Family(
         "boosted_trees_depthwise", "Boosted Trees (depth-wise, substitute for XGBoost)",
         product(n_estimators=[100, 200], max_depth=[3, 5, 7], learning_rate=[0.01, 0.1]),
-        substitute="Newton-step boosted trees in place of XGBoost", **boosted(boosting.boosted_trees)),
+        substitute="MLlib GBTClassifier in place of XGBoost", **boosted_trees(maxBins=256)),
     "boosted_trees_leafwise": Family(
         "boosted_trees_leafwise", "Boosted Trees (20+ rows per leaf, substitute for LightGBM)",
         product(n_estimators=[100, 200], max_depth=[3, 5, 7], learning_rate=[0.01, 0.1]),
-        substitute="Newton-step boosted trees with 20 rows a leaf in place of LightGBM",
-        **boosted(partial(boosting.boosted_trees, min_rows=20, penalty=1e-3))),
+        substitute="MLlib GBTClassifier with minInstancesPerNode=20 in place of LightGBM",
+        **boosted_trees(maxBins=255, minInstancesPerNode=20)),
     "gradient_boosting": Family(
         "gradient_boosting", "Gradient Boosting",
         product(n_estimators=[100, 200], max_depth=[3, 5], learning_rate=[0.01, 0.1]),
-        **boosted(partial(boosting.boosted_trees, penalty=1e-3), bins=32)),
+        **boosted_trees()),
     "adaboost": Family(
         "adaboost", "AdaBoost",
         product(n_estimators=[50, 100], learning_rate=[0.01, 0.1, 1.0]),
-        **boosted(boosting.boosted_stumps)),
+        fit_adaboost, fold_search=adaboost_fold_aucs),
     "svm": Family(
         "svm", "SVM (radial kernel by random Fourier features)",
         product(C=[0.1, 1.0, 10.0], kernel=["rbf", "linear"]), fit_svm,

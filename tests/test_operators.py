@@ -15,7 +15,7 @@ from cohortforge.operators import metrics, preprocess, profile
 from cohortforge.operators.cohort import first_stay_per_admission
 from cohortforge.operators.knn_impute import knn_impute
 from cohortforge.operators.ranking import running_totals
-from cohortforge.ml.boosting import Ensemble, Tree, fold_aucs, grow_tree, shared_fits
+from cohortforge.ml.boosting import Ensemble, Stump, boosted_stumps, held_out_aucs, shared_fits
 from cohortforge.ml.classifiers import fit_gaussian_nb, product
 from cohortforge.ml.classifiers import FAMILIES
 from cohortforge import presets
@@ -331,24 +331,40 @@ def test_folds_are_scored_on_all_their_rows(spark):
     df = spark.createDataFrame([(float(rng.randint(0, 1)), rng.random(), int(rng.random() < 0.4), i % 2) for i in range(400)],
                                "a double, b double, label int, fold int")
 
-    def learn(codes, label, point):
-        return Ensemble([Tree(np.array([0, -1, -1]), np.zeros(3, int), np.array([0.0, -1.0, 1.0]))])
-
-    areas = fold_aucs(learn, df, ["a", "b"], "label", [{"n_estimators": 1}], 2, "fold", 256, rows=60)
+    models = [(fold, [0], Ensemble([Stump(0, 0, -1.0, 1.0)])) for fold in (0, 1)]
+    areas = held_out_aucs(df, ["a", "b"], "label", "fold", [{"n_estimators": 1}], models, [np.array([0.0]), np.array([0.5])])
     for fold in (0, 1):
         assert areas[0, fold] == pytest.approx(metrics.roc_auc(df.where(F.col("fold") == fold), "a", "label").first()[0])
 
 
-def test_a_first_split_is_the_best_of_all_by_brute_force():
+def test_stumps_are_the_best_of_all_by_brute_force(spark):
     rng = np.random.default_rng(4)
-    codes = rng.integers(0, 6, (60, 4)).astype(np.uint8)
-    gradient, curvature = rng.normal(size=60), rng.uniform(0.1, 1, 60)
-    tree, _ = grow_tree(codes, gradient, curvature, 1, 5, 1.0)
-
-    def gain(feature, cut):
-        left = codes[:, feature] <= cut
-        if min(left.sum(), (~left).sum()) < 5:
-            return 0.0
-        return sum(gradient[s].sum() ** 2 / (curvature[s].sum() + 1) for s in (left, ~left))
-
-    assert (tree.feature[0], tree.cut[0]) == max(((f, c) for f in range(4) for c in range(6)), key=lambda fc: gain(*fc))
+    x, y, fold = rng.integers(0, 6, (90, 4)), rng.integers(0, 2, 90), np.arange(90) % 3
+    df = spark.createDataFrame([(*map(float, r), int(c), int(f)) for r, c, f in zip(x, y, fold)],
+                               "a double, b double, c double, d double, label int, fold int").repartition(3)
+    point = {"n_estimators": 12, "learning_rate": 0.5}
+    models, _ = boosted_stumps(df, list("abcd"), "label", [(point, 0), (point, None)], fold_col="fold")
+    for model, rows in zip(models, (fold != 0, fold >= 0)):
+        assert len(model.trees) == 12
+        weight = rows / rows.sum()
+        for stump in model.trees:
+            def missed(feature, cut):
+                sides = [x[:, feature] <= cut, x[:, feature] > cut]
+                return sum(min(weight[s & (y == 0)].sum(), weight[s & (y == 1)].sum()) for s in sides)
+
+            wrong = (stump.predict(x) > 0) != (y == 1)
+            err = weight[wrong].sum()
+            assert err == pytest.approx(min(missed(f, c) for f in range(4) for c in range(6)))
+            assert abs(stump.below) == pytest.approx(0.5 * math.log((1 - err) / err))
+            weight = weight * np.exp(abs(stump.below) * wrong)
+            weight /= weight.sum()
+
+
+def test_boosting_learns_from_every_row(spark):
+    df = spark.range(60000).select((F.col("id") % 2).cast("double").alias("a"), F.col("id").cast("double").alias("b"),
+                                   F.when(F.col("id") % 100 == 0, 1).otherwise(F.col("id") % 2).cast("int").alias("label"))
+    point = {"n_estimators": 1, "learning_rate": 1.0, "max_depth": 1}
+    stump = FAMILIES["adaboost"].fit(df, ["a", "b"], point).model.trees[0]
+    assert stump.above == pytest.approx(math.log(99), abs=1e-9)
+    low = FAMILIES["gradient_boosting"].fit(df, ["a", "b"], point).score(df).agg(F.min("probability_")).first()[0]
+    assert low == pytest.approx(1 / (1 + math.exp(2 * 0.96)), abs=1e-9)
