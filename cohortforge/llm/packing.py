@@ -38,9 +38,9 @@ def _encoding(vocabulary: str):
     shown = [*range(33, 127), *range(161, 173), *range(174, 256)]
     hidden = [b for b in range(256) if b not in set(shown)]
     byte_of = {chr(b): b for b in shown} | {chr(256 + i): b for i, b in enumerate(hidden)}
-    special = {t["content"] for t in text.get("added_tokens", [])}
+    special = {t["content"]: t["id"] for t in text.get("added_tokens", [])}
     ids = {bytes(byte_of[c] for c in token): i for token, i in text["model"]["vocab"].items() if token not in special}
-    return tiktoken.Encoding("byte-bpe", pat_str=PATTERN, mergeable_ranks=ids, special_tokens={})
+    return tiktoken.Encoding("byte-bpe", pat_str=PATTERN, mergeable_ranks=ids, special_tokens=special)
 
 
 def hilbert_keys(points: np.ndarray, depth: int = DEPTH) -> np.ndarray:
@@ -86,7 +86,8 @@ def pack_documents(docs: DataFrame, tokenizer: str | None = None, length: int =
     ``tokenizer`` is the path, on the calling machine, of a byte-level BPE tokenizer
     file with fewer than 65,536 ids (by default ``byte_bpe_50k.json`` in the folder that
     TOKENIZER_DIR names). Each document ends with id 1; null and empty texts have that
-    id alone. Special tokens' strings are ordinary text. Returns one row for each piece:
+    id alone. The string of a token that the file adds, such as an end marker, gives that
+    token's id. Returns one row for each piece:
     doc_id, start, length, ids_crc32, doc_tokens, sequence_id, offset and, if asked for,
     ids. The last sequence of each range of the curve is split into powers of two, which
     need no padding. An empty table gives no rows; repeated rows are each packed.
@@ -102,7 +103,7 @@ def pack_documents(docs: DataFrame, tokenizer: str | None = None, length: int =
         for whole in batches:
             for at in range(0, len(whole), 256):
                 batch = whole.slice(at, 256)
-                ids = [np.array([*encoder.encode_ordinary(t or ""), END_ID], np.uint16)
+                ids = [np.array([*encoder.encode(t or "", allowed_special="all"), END_ID], np.uint16)
                        for t in batch.column("text").to_pylist()]
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("doc_id"), pa.array(_curve_places(ids)), pa.array([i.tobytes() for i in ids], pa.binary())],

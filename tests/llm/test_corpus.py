@@ -179,8 +179,8 @@ def test_packing_is_a_round_trip(docs, empty):
     tokenizers = pytest.importorskip("tokenizers")
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     encoder = tokenizers.Tokenizer.from_file(path)
-    encoder.encode_special_tokens = True
-    pieces = packing.pack_documents(docs.where("doc_id > 0"), path, 256).orderBy("sequence_id", "offset").collect()
+    marked = docs.where("doc_id = 3").withColumn("doc_id", F.lit(300).cast("long")).withColumn("text", F.lit("one <|endoftext|> two<|endoftext|>"))
+    pieces = packing.pack_documents(docs.where("doc_id > 0").unionByName(marked), path, 256).orderBy("sequence_id", "offset").collect()
     found, filled = {}, {}
     for p in pieces:
         assert p["offset"] == filled.get(p["sequence_id"], 0)
@@ -188,7 +188,7 @@ def test_packing_is_a_round_trip(docs, empty):
         filled[p["sequence_id"]] = p["offset"] + p["length"]
         found.setdefault(p["doc_id"], []).append((p["start"], p["ids"]))
     assert all(n <= 256 and n & (n - 1) == 0 for n in filled.values())
-    for row in rows()[1:-1]:
+    for row in [*rows()[1:-1], (300, "one <|endoftext|> two<|endoftext|>")]:
         ids = [i for _, part in sorted(found[row[0]]) for i in part]
         assert ids == [*encoder.encode(row[1] or "", add_special_tokens=False).ids, 1]
     assert packing.pack_documents(empty, path).count() == 0
