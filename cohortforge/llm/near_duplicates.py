@@ -13,6 +13,8 @@ between groups is missed.
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -21,16 +23,28 @@ from pyspark.sql import functions as F
 from cohortforge.llm.common import Hasher, Scratch, distinct_in_document, mix64, text_slices, words
 from cohortforge.session import ship_package
 
-BANDS, BAND_SLOTS = 32, 5
 SLOTS = 163  # a prime, so that steps of any size visit every slot
-USED = BANDS * BAND_SLOTS
-# One bit of each used slot differs for half of the slots that do; at a likeness of 0.8
-# that is 16 of 160 on average, and 40 lie more than six standard deviations above.
-MOST_DIFFERENT_BITS = 40
+USED = 160  # slots that bands are made of, at most
+MISSED = 4e-6  # share of the pairs just alike enough that may have no band in common
 MARKS = 16  # 64-bit words of a set's bitmap
 FREE = np.uint64(2**64 - 1)
 
 
+def banding(percent: int) -> tuple[int, int, int]:
+    """Bands, slots of a band, and how many of the slots' bits may differ, for sets alike by ``percent``.
+
+    Bands are as wide as MISSED allows. One bit of each slot differs for half of the slots
+    that do; the limit lies more than six standard deviations above their mean number.
+    """
+    alike = percent / 100
+    widths = [n for n in range(1, USED + 1) if (1 - alike**n) ** (USED // n) <= MISSED]
+    if not widths or percent > 100:
+        raise ValueError("percent must be from 8 to 100")
+    width = max(widths)
+    count, differs = USED // width * width, (1 - alike) / 2
+    return USED // width, width, math.ceil(count * differs + 6.3 * math.sqrt(count * differs * (1 - differs)))
+
+
 def shingles(data: np.ndarray, offsets: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
     """Document and 52-bit hash of the distinct ``width``-word shingles of every text.
 
@@ -69,7 +83,7 @@ def signatures(doc: np.ndarray, value: np.ndarray, count: int) -> np.ndarray:
     return slots.reshape(count, SLOTS)
 
 
-def _sketches(docs: DataFrame, width: int) -> DataFrame:
+def _sketches(docs: DataFrame, width: int, n_bands: int, band_slots: int) -> DataFrame:
     """doc_id, n_shingles, node (a hash of the whole set), band hashes, a bitmap of the set and one bit of each slot."""
     def sketch(batches):
         for batch, data, offsets in text_slices(batches, limit=1 << 21, rows=2048):
@@ -79,11 +93,11 @@ def _sketches(docs: DataFrame, width: int) -> DataFrame:
             total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix64(value + np.uint64(9)))])
             ends = np.cumsum(size)
             node = mix64((total[ends] - total[ends - size]) ^ size.astype(np.uint64)).view(np.int64)
-            used = signatures(doc, value, count)[:, :USED]
-            bands = np.zeros((count, BANDS), np.uint64) + np.arange(BANDS, dtype=np.uint64)
-            for k in range(BAND_SLOTS):
-                bands = mix64(bands * np.uint64(31) + used[:, k * BANDS:(k + 1) * BANDS])
-            bits = np.packbits(np.pad((mix64(used) & np.uint64(1)).astype(bool), ((0, 0), (0, 192 - USED))), axis=1)
+            used = signatures(doc, value, count)[:, :n_bands * band_slots]
+            bands = np.zeros((count, n_bands), np.uint64) + np.arange(n_bands, dtype=np.uint64)
+            for k in range(band_slots):
+                bands = mix64(bands * np.uint64(31) + used[:, k * n_bands:(k + 1) * n_bands])
+            bits = np.packbits(np.pad((mix64(used) & np.uint64(1)).astype(bool), ((0, 0), (0, 192 - used.shape[1]))), axis=1)
             bits = bits.view(np.int64)
             marks = np.zeros((count, 64 * MARKS), bool)
             marks[doc, (value >> np.uint64(4)) % np.uint64(64 * MARKS)] = True
@@ -170,13 +184,14 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     Words are runs of non-blank bytes, with A-Z in lower case. Returns doc_id,
     n_shingles, component_id (the smallest doc_id of the group) and kept, true where
     these are the same. Texts that are null or have no word are alone. Equal texts and
-    repeated rows are one group; an empty table gives no rows. Of two documents alike by
-    exactly 0.8, about three in a million pairs share no band.
+    repeated rows are one group; an empty table gives no rows. Of pairs alike by exactly
+    ``percent``, which is 8 or more, at most about four in a million share no band.
     """
+    n_bands, band_slots, most_different_bits = banding(percent)
     spark = docs.sparkSession
     ship_package(spark)
     scratch = Scratch(spark, "near")
-    sketches = scratch.save(_sketches(docs, width), "sketches")
+    sketches = scratch.save(_sketches(docs, width, n_bands, band_slots), "sketches")
     parts = ["n_shingles", "bits0", "bits1", "bits2"]
     nodes = scratch.save(sketches.where("n_shingles > 0").groupBy("node").agg(
         F.min("doc_id").alias("head"), *[F.min(c).alias(c) for c in parts], F.min("bands").alias("bands"), F.min("marks").alias("marks")), "nodes")
@@ -186,7 +201,7 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     crowds = scratch.save(nodes.select("node", "marks", *parts).join(crowds, "node"), "crowds")
     banded = crowds.select("node", "crowd", *parts, F.explode("bands").alias("band"))
     alike = (f"100 * least(n_shingles, n_other) >= {percent} * greatest(n_shingles, n_other) AND "
-             + " + ".join(f"bit_count(bits{i} ^ other{i})" for i in range(3)) + f" <= {MOST_DIFFERENT_BITS}")
+             + " + ".join(f"bit_count(bits{i} ^ other{i})" for i in range(3)) + f" <= {most_different_bits}")
 
     def renamed(column: str) -> str:
         return column.replace("n_shingles", "n_other").replace("bits", "other")

@@ -106,6 +106,18 @@ def test_near_duplicate_groups_match_brute_force(docs, empty):
     assert near.near_duplicates(empty).count() == 0
 
 
+def test_pairs_alike_by_half_are_found(spark):
+    made = []
+    for i in range(60):
+        both, one, other = (" ".join(f"{kind}{i}x{j}" for j in range(n)) for kind, n in (("b", 200), ("l", 100), ("r", 100)))
+        made += [(2 * i, f"{both} {one}"), (2 * i + 1, f"{both} {other}")]
+    got = near.near_duplicates(spark.createDataFrame(made, "doc_id long, text string"), width=1, percent=50).collect()
+    assert all(r["component_id"] == r["doc_id"] // 2 * 2 for r in got)
+    assert near.banding(80) == (32, 5, 40)
+    with pytest.raises(ValueError):
+        near.banding(5)
+
+
 def test_a_repeated_row_leaves_one_whole_copy(spark):
     pipeline = importlib.import_module("corpus_pipeline")
     rng = random.Random(8)
