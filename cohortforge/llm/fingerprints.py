@@ -21,21 +21,37 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-CLAUSE_END = r"[.,!?|]+\s*"
+# Marks that end a clause in any script; those that stand inside words and numbers are left out.
+CLAUSE_END = r"""[\p{Po}|&&[^'"#%&*/@\\]]+\s*"""
+# Between words, and after every letter of scripts that write words without spaces.
+WORD_END = r"\s+|(?<=[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}])"
+LONG = 100  # characters of a clause that is split further
 SUMS = 8
 BITS, FIELDS, COUNTERS = 20, 3, 20
 FIELD_ONES = sum(1 << BITS * i for i in range(FIELDS))
 COUNT_MASK = 2 ** (BITS * FIELDS) - 1
 
 
+def clauses(line: str) -> Column:
+    """The clauses of a line, long ones split after each word whose hash is a multiple of 8.
+
+    Such cuts depend on the words alone, so they stay in place when other parts of the text change.
+    """
+    def split(clause: Column) -> Column:
+        marked = F.transform(F.split(clause, WORD_END), lambda w: F.when(F.pmod(F.xxhash64(w), F.lit(8)) == 0, F.concat(w, F.lit("\n"))).otherwise(w))
+        return F.when(F.length(clause) > LONG, F.split(F.array_join(marked, " "), "\n ?")).otherwise(F.array(clause))
+
+    return F.flatten(F.transform(F.split(line, CLAUSE_END, -1), split))
+
+
 def fingerprints(rows: DataFrame, keys: list[str], text: str) -> DataFrame:
     """``keys`` and the array<bigint> ``fingerprint`` of every row's text; a null text counts as empty.
 
     Rows with equal keys are fingerprinted together, as one collection of paragraphs.
     """
     lines = rows.select(*keys, F.explode(F.split(F.coalesce(text, F.lit("")), "\n", -1)).alias("line"))
-    clauses = lines.select(*keys, "line", F.posexplode(F.split("line", CLAUSE_END, -1)).alias("at", "clause"))
-    hashed = clauses.select(
+    parts = lines.select(*keys, "line", F.posexplode(clauses("line")).alias("at", "clause"))
+    hashed = parts.select(
         *keys, *[F.expr(f"if(at = 0, xxhash64(line, {i}), 0L)").alias(f"line{i}") for i in range(SUMS // 2)],
         F.expr("if(clause = '', 0L, xxhash64(clause, 7))").alias("clause"),
         F.expr("if(clause = '', 0L, 1L)").alias("filled"))

@@ -73,6 +73,17 @@ def test_edits_take_the_next_document(docs, empty):
     assert fingerprints.edit_resistance(empty).count() == 0
 
 
+def test_half_edits_show_in_texts_without_ascii_marks(spark):
+    rng = random.Random(9)
+    made = [(i, sentence(rng, "en", 1500)) for i in range(6)]
+    made += [(i, "。".join("".join(chr(rng.randint(0x4E00, 0x9000)) for _ in range(12)) for _ in range(200))) for i in range(6, 12)]
+    made += [(i, "".join(chr(rng.randint(0x4E00, 0x9000)) for _ in range(2000))) for i in range(12, 18)]
+    found = fingerprints.edit_resistance(spark.createDataFrame(made, "doc_id long, text string"))
+    kinds = found.groupBy(F.floor(F.col("doc_id") / 6)).agg(F.avg("near_edited").alias("edited"), F.avg("near_next").alias("next"))
+    for row in kinds.collect():  # one estimate is off by about 0.12, the mean of six by 0.05
+        assert abs(row["edited"] - 0.5) < 0.15 and row["next"] < 0.2, row
+
+
 def test_repeats_match_brute_force(docs, empty):
     texts = [(r[0], (r[1] or "").encode()) for r in rows()]
     seen: dict[bytes, int] = {}
