@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortforge.llm import fingerprints, language, mixing, near_duplicates, packing, quality, repeats, sharding, toxicity, vectors
-from cohortforge.llm.common import sampled_labels
+from cohortforge.llm import (fingerprints, language, mixing, near_duplicates, packing, quality, repeats, sharding, token_files,
+                             toxicity, vectors, whitening)
+from cohortforge.llm.common import Scratch, sampled_labels
 
 SAMPLE_ROWS = 8000
 CRAWLED = ("src0",)
@@ -25,6 +26,11 @@ def _held_out(scores: DataFrame, test: Column) -> DataFrame:
     return scores.select("doc_id", test.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
 
 
+def _finite(vector: str) -> Column:
+    """The array isn't null and holds numbers only, none of them infinite."""
+    return F.forall(vector, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
+
+
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     """The quality of every document; documents of fold 1 of 3 are held out from learning.
 
@@ -89,9 +95,8 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The five highest inner products of every fiftieth vector, in steps of 1/256."""
     rows = _table(spark, folder, "embeddings")
-    finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     whole = F.transform("embedding", lambda x: F.floor(x.cast("double") * 256).cast("int"))
-    return vectors.top_k(rows.where(finite).select("vec_id", whole.alias("vector")), F.col("vec_id") % 50 == 0)
+    return vectors.top_k(rows.where(_finite("embedding")).select("vec_id", whole.alias("vector")), F.col("vec_id") % 50 == 0)
 
 
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
@@ -104,3 +109,18 @@ def without_repeats(spark: SparkSession, folder: str) -> DataFrame:
     found = repeats.remove_repeats(_table(spark, folder, "documents").select("doc_id", "text"))
     return found.select("doc_id", "n_bytes", "n_removed", F.size("removed").cast("long").alias("n_spans"),
                         F.sha2("kept_bytes", 256).alias("kept_sha256"))
+
+
+def tokens_on_disk(spark: SparkSession, folder: str) -> DataFrame:
+    """Write all documents' token ids to binary files, then find every document there by its key."""
+    path = f"{Scratch(spark, 'token-files').root}/ids"
+    token_files.write_tokens(_table(spark, folder, "documents"), path)
+    return token_files.read_tokens(spark, path, with_ids=False)
+
+
+def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The first 32 whitened components of every vector, whose entries are taken in steps of 1/64."""
+    rows = _table(spark, folder, "embeddings").where(_finite("embedding"))
+    steps = F.transform("embedding", lambda x: F.floor(x.cast("double") * 64) + 1_000_000)
+    found = whitening.whiten(rows.select("vec_id", steps.alias("vector")), 32)
+    return found.withColumn("deviation", F.col("deviation").cast("long"))

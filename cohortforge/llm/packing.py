@@ -7,8 +7,6 @@ vocabulary share sequences. Ranges of the curve are packed independently.
 
 from __future__ import annotations
 
-import base64
-import json
 import os
 import zlib
 from functools import lru_cache
@@ -20,27 +18,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortforge.llm.common import Scratch
+from cohortforge.llm.encoding import encoder
 from cohortforge.session import ship_package
 
 END_ID = 1
 DIMENSIONS = 4
 DEPTH = 15
-# How the vocabulary splits a text before merging: contractions, words, numbers, signs, white space.
-PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-
-
-@lru_cache(maxsize=1)
-def _encoding(vocabulary: str):
-    """A byte-level BPE encoder with the ids of a tokenizer file's vocabulary."""
-    import tiktoken
-
-    text = json.loads(vocabulary)
-    shown = [*range(33, 127), *range(161, 173), *range(174, 256)]
-    hidden = [b for b in range(256) if b not in set(shown)]
-    byte_of = {chr(b): b for b in shown} | {chr(256 + i): b for i, b in enumerate(hidden)}
-    special = {t["content"]: t["id"] for t in text.get("added_tokens", [])}
-    ids = {bytes(byte_of[c] for c in token): i for token, i in text["model"]["vocab"].items() if token not in special}
-    return tiktoken.Encoding("byte-bpe", pat_str=PATTERN, mergeable_ranks=ids, special_tokens=special)
 
 
 def hilbert_keys(points: np.ndarray, depth: int = DEPTH) -> np.ndarray:
@@ -99,12 +82,11 @@ def pack_documents(docs: DataFrame, tokenizer: str | None = None, length: int =
         vocabulary = spark.sparkContext.broadcast(file.read())
 
     def encoded(batches):
-        encoder = _encoding(vocabulary.value)
+        encode = encoder(vocabulary.value)
         for whole in batches:
             for at in range(0, len(whole), 256):
                 batch = whole.slice(at, 256)
-                ids = [np.array([*encoder.encode(t or "", allowed_special="all"), END_ID], np.uint16)
-                       for t in batch.column("text").to_pylist()]
+                ids = [np.append(encode(t), END_ID).astype(np.uint16) for t in batch.column("text").to_pylist()]
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("doc_id"), pa.array(_curve_places(ids)), pa.array([i.tobytes() for i in ids], pa.binary())],
                     ["doc_id", "curve", "ids"])
