@@ -356,22 +356,22 @@ FROM ft
 
 def labs_summary_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per cohort person, lab summaries maintained from labevents read as a stream."""
-    from ..sources.tables import _find
+    from ..sources.tables import table_path
     from ..streaming.summaries import run_concept_stream
 
     t = Tables(spark, data_dir)
-    source, fmt = _find(data_dir, "labevents")
+    source, fmt = table_path(spark, data_dir, "labevents")
     return run_concept_stream(spark, source, "labevents", "subject_id", presets.LAB_ITEMS,
                               study_cohort_of(t), "labs_summary", fmt=fmt)
 
 
 def vitals_summary_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per cohort stay, vital-sign summaries maintained from chartevents read as a stream."""
-    from ..sources.tables import _find
+    from ..sources.tables import table_path
     from ..streaming.summaries import run_concept_stream
 
     t = Tables(spark, data_dir)
-    source, fmt = _find(data_dir, "chartevents")
+    source, fmt = table_path(spark, data_dir, "chartevents")
     return run_concept_stream(spark, source, "chartevents", "stay_id", presets.VITAL_ITEMS,
                               study_cohort_of(t), "vitals_summary", fmt=fmt)
 

@@ -17,16 +17,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from .. import presets
+from .. import __version__, presets
 from ..functions.scalars import encode_gender as encode_gender_column
-from ..ml.classifiers import FAMILIES
+from ..ml.classifiers import FAMILIES, params_json
 from ..ml.tuning import grid_search as run_grid_search
 from ..operators import metrics, preprocess
 from ..plans import models as plan
 from ..plans.features import CANDIDATE_FEATURES, NUMERIC_FEATURES
-from ..sources.tables import Tables
+from ..plans.trained import TrainedFamilies, leaderboard, trained_on
+from ..session import output_dir
+from ..sources.tables import Tables, input_tag
 from .cohort import study_cohort_of
 from .features import build_feature_table
+from .io import leaderboard_path
 
 
 def encode_gender(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -132,18 +135,15 @@ def knn_impute_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return mm.matrix.select("stay_id", *mm.features)
 
 
-def training_sets_of(spark: SparkSession, data_dir: str) -> plan.TrainingSets:
-    return plan.training_sets(model_matrix_of(spark, data_dir))
-
-
-def tuned_family(spark: SparkSession, data_dir: str, key: str,
-                 ts: plan.TrainingSets | None = None) -> plan.TunedFamily:
-    return plan.tune_and_test(FAMILIES[key], ts or training_sets_of(spark, data_dir))
+def trained_families(spark: SparkSession, data_dir: str) -> TrainedFamilies:
+    """The families trained, or to be trained, on the present files of ``data_dir``."""
+    root = output_dir(spark, "models", f"{__version__}-{input_tag(spark, data_dir)}")
+    return trained_on(spark, root, lambda: build_feature_table(spark, data_dir))
 
 
 def _grid_job(key: str):
     def job(spark: SparkSession, data_dir: str) -> DataFrame:
-        return tuned_family(spark, data_dir, key).test_scores
+        return plan.tune_and_test([FAMILIES[key]], plan.training_sets(model_matrix_of(spark, data_dir)))[0].test_scores
     family = FAMILIES[key]
     job.__name__ = f"{key}_grid"
     job.__doc__ = (f"Tune {family.model} by five-fold ROC AUC, refit on the training rows and "
@@ -174,7 +174,7 @@ def _clean(a):
 
 def grid_search_cv(spark: SparkSession, data_dir: str, family: str = "logistic_regression") -> DataFrame:
     """Every grid point of one family: params, mean and per-fold ROC AUC, and the chosen point."""
-    ts = training_sets_of(spark, data_dir)
+    ts = plan.training_sets(model_matrix_of(spark, data_dir))
     results = run_grid_search(FAMILIES[family], ts.train, ts.features, presets.N_FOLDS)
     rows = [(r.params_json, _clean(r.mean_auc), [_clean(a) for a in r.fold_aucs], r.is_best)
             for r in results]
@@ -182,56 +182,51 @@ def grid_search_cv(spark: SparkSession, data_dir: str, family: str = "logistic_r
 
 
 def batch_scoring(spark: SparkSession, data_dir: str, family: str = "logistic_regression") -> DataFrame:
-    """Score every model-matrix row with the tuned model of one family."""
-    mm = model_matrix_of(spark, data_dir)
-    ts = plan.training_sets(mm)
-    fam = FAMILIES[family]
-    best = next(r for r in run_grid_search(fam, ts.train, ts.features, presets.N_FOLDS) if r.is_best)
-    scorer = fam.fit(ts.train, ts.features, best.params)
-    rows = preprocess.apply_standardizer(mm.matrix, ts.stats)
-    return scorer.score(rows).select(F.col("stay_id").cast("long"),
-                                     F.col("probability_").alias("probability"),
-                                     F.col("predicted_").alias("predicted"))
-
-
-LEADERBOARD_COLUMNS = ["model", "auc", "auprc", "accuracy", "sensitivity", "specificity", "ppv",
-                       "npv", "f1", "best_params"]
-FAILURE_SCHEMA = T.StructType([T.StructField("model", T.StringType()),
-                               T.StructField("error", T.StringType())])
-
-
-def compare(spark: SparkSession, ts: plan.TrainingSets,
-            families: list[str] | None = None) -> tuple[DataFrame, DataFrame]:
-    """Tune every family on the same training sets; (leaderboard, failures)."""
-    rows, failures = [], []
-    for key in families or list(FAMILIES):
-        try:
-            tuned = plan.tune_and_test(FAMILIES[key], ts)
-            rows.append(plan.leaderboard_row(tuned).collect()[0])
-        except Exception as exc:  # a family that fails is reported beside the board
-            failures.append((FAMILIES[key].model, f"{type(exc).__name__}: {exc}"))
-    schema = T.StructType([
-        T.StructField("model", T.StringType()),
-        *[T.StructField(c, T.DoubleType()) for c in LEADERBOARD_COLUMNS[1:-1]],
-        T.StructField("best_params", T.StringType())])
-    board = spark.createDataFrame([tuple(r[c] for c in LEADERBOARD_COLUMNS) for r in rows], schema)
-    board = board.orderBy(F.desc_nulls_last("auc"), F.asc("model"))
-    return board, spark.createDataFrame(failures, FAILURE_SCHEMA)
+    """Score every model-matrix row with the saved model of one family, which is trained only if there is none."""
+    study = trained_families(spark, data_dir)
+    study.train([family])
+    failed = study.outcomes().where((F.col("key") == family) & F.col("error").isNotNull()).first()
+    if failed:
+        raise ValueError(f"{failed['model']} can't be fitted: {failed['error']}")
+    return study.model(family).score(study.matrix).select(
+        F.col("stay_id").cast("long"), F.col("probability_").alias("probability"), F.col("predicted_").alias("predicted"))
+
+
+def _ranked(board: DataFrame) -> DataFrame:
+    return board.orderBy(F.desc_nulls_last("auc"), F.asc("model"))
 
 
 def compare_classifiers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Leaderboard of the ten tuned families on the held-out rows, best ROC AUC first.
 
-    The leaderboard and the failed families are also written (overwriting)
-    beside the other study outputs.
+    Families already trained on the same files are not trained again. The leaderboard
+    and the failed families are also written (overwriting) beside the other study outputs.
     """
-    from .io import leaderboard_path
-
-    board, failures = compare(spark, training_sets_of(spark, data_dir))
+    study = trained_families(spark, data_dir)
+    study.train()
     path = leaderboard_path(spark, data_dir)
-    board.write.mode("overwrite").parquet(path)
-    failures.write.mode("overwrite").parquet(path + "_failures")
-    return spark.read.parquet(path).orderBy(F.desc_nulls_last("auc"), F.asc("model"))
+    leaderboard(study.scores()).write.mode("overwrite").parquet(path)
+    study.failures().write.mode("overwrite").parquet(path + "_failures")
+    return _ranked(spark.read.parquet(path))
+
+
+def publish_fitted_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train all families afresh, save the fitted models and check each against its saved copy.
+
+    One row for each family that trained: model, best_params, n_features, the matrix rows scored
+    and the largest difference between the probabilities of the model and of its saved copy.
+    Families that can't be fitted are written beside the models as ``failures``.
+    """
+    study = trained_families(spark, data_dir)
+    fitted = study.train(fresh=True)
+    study.failures().write.mode("overwrite").parquet(f"{study.root}/failures")
+    matrix, rows = study.matrix, []
+    for key, model in fitted.items():
+        before = model.score(matrix).select("stay_id", F.col("probability_").alias("before"))
+        after = study.model(key).score(matrix).select("stay_id", F.col("probability_").alias("after"))
+        found = before.join(after, "stay_id").agg(F.count("*"), F.max(F.abs(F.col("before") - F.col("after")))).first()
+        rows.append((FAMILIES[key].model, params_json(model.params), len(model.features), *found))
+    return spark.createDataFrame(rows, "model string, best_params string, n_features int, scored_rows long, max_difference double")
 
 
 # --- Oracle SQL (DuckDB dialect) for the queries with a fixed answer ----------

@@ -11,30 +11,17 @@ from storage, not through the event aggregations.
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..plans import models as plan
-from ..plans.features import CANDIDATE_FEATURES
+from ..plans.trained import leaderboard, trained_on
 from ..session import output_dir
-from ..sources.tables import CLINICAL_TABLES, Tables
+from ..sources.files import is_complete
+from ..sources.tables import CLINICAL_TABLES, Tables, input_tag
 from .cohort import study_cohort_of
 from .features import feature_table_of
-from .models import compare
-
-STAGES = ("typed", "study_cohort", "feature_table", "model_matrix", "leaderboard")
-
-
-def is_complete(spark: SparkSession, path: str) -> bool:
-    """True when ``path`` holds a finished Spark write (its ``_SUCCESS`` marker)."""
-    jvm = spark.sparkContext._jvm
-    marker = jvm.org.apache.hadoop.fs.Path(path + "/_SUCCESS")
-    fs = marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(marker))
-
 
 def stage(spark: SparkSession, path: str, build: Callable[[], DataFrame]) -> DataFrame:
     """The saved output at ``path``, built and written first when it is not complete."""
@@ -47,10 +34,10 @@ def mortality_study_end_to_end(spark: SparkSession, data_dir: str,
                                target: str | None = None) -> DataFrame:
     """Run or resume the study and return its leaderboard (best ROC AUC first).
 
-    Without ``target`` the stage outputs go to a study folder named after
-    ``data_dir``, so runs over different inputs never reuse each other's stages.
+    Stage outputs go below ``target`` to a folder named after the present files of
+    ``data_dir``, so a run never reuses stages of other or older input.
     """
-    root = target or output_dir(spark, "study", hashlib.sha1(data_dir.encode()).hexdigest()[:12])
+    root = f"{target or output_dir(spark, 'study')}/{input_tag(spark, data_dir)}"
     raw = Tables(spark, data_dir)
     typed_dir = f"{root}/typed"
     for name in CLINICAL_TABLES:
@@ -60,17 +47,8 @@ def mortality_study_end_to_end(spark: SparkSession, data_dir: str,
     cohort = stage(spark, f"{root}/study_cohort", lambda: study_cohort_of(typed))
     ft = stage(spark, f"{root}/feature_table", lambda: feature_table_of(typed, cohort))
 
-    def build_matrix() -> DataFrame:
-        return plan.model_matrix(ft, checkpoint=False).matrix
-
-    matrix = stage(spark, f"{root}/model_matrix", build_matrix)
-    kept = [c for c in matrix.columns if c in CANDIDATE_FEATURES]
-    mm = plan.ModelMatrix(matrix, kept, None)
-
-    def build_board() -> DataFrame:
-        board, failures = compare(spark, plan.training_sets(mm))
-        failures.write.mode("overwrite").parquet(f"{root}/leaderboard_failures")
-        return board
-
-    board = stage(spark, f"{root}/leaderboard", build_board)
+    trained = trained_on(spark, f"{root}/models", lambda: ft)
+    trained.train()
+    trained.failures().write.mode("overwrite").parquet(f"{root}/leaderboard_failures")
+    board = stage(spark, f"{root}/leaderboard", lambda: leaderboard(trained.scores()))
     return board.orderBy(F.desc_nulls_last("auc"), F.asc("model"))

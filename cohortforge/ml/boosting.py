@@ -19,11 +19,13 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ..functions.scalars import sql_name
 from ..operators.metrics import auc_table
 from ..session import reliable_checkpoint, ship_package
 
 ROUNDS = "n_estimators"
 WRITTEN_EVERY = 10  # rounds after which the rows' weights are written
+TASK_ROWS = 1 << 15
 BLOCK = "codes binary, label binary, weight binary"
 
 
@@ -68,11 +70,11 @@ def binned(values: np.ndarray, cuts: list[np.ndarray]) -> np.ndarray:
 
 def feature_cuts(train: DataFrame, features: list[str], bins: int) -> list[np.ndarray]:
     """Between all values of a feature that has at most ``bins`` of them, at quantiles for others."""
-    values = train.select(*[F.nanvl(F.col(f).cast("double"), F.lit(None)).alias(f"v{j}") for j, f in enumerate(features)])
-    about = values.agg(*[F.approx_count_distinct(f"v{j}", 0.02) for j in range(len(features))]).first()
-    steps = [i / bins for i in range(1, bins + 1)]
-    found = values.agg(*[F.collect_set(f"v{j}") if n <= 1.2 * bins else F.percentile_approx(f"v{j}", steps, 100 * bins)
-                         for j, n in enumerate(about)]).first()
+    values = train.selectExpr(*[f"nanvl(CAST({sql_name(f)} AS DOUBLE), NULL) AS v{j}" for j, f in enumerate(features)])
+    about = values.selectExpr(*[f"hll_sketch_estimate(hll_sketch_agg(xxhash64(v{j}))) AS n{j}" for j in range(len(features))]).first()
+    steps = "array(" + ", ".join(f"{i / bins!r}D" for i in range(1, bins + 1)) + ")"
+    found = values.selectExpr(*[f"collect_set(v{j})" if n <= 1.2 * bins else f"percentile_approx(v{j}, {steps}, {100 * bins})"
+                                for j, n in enumerate(about)]).first()
     cuts = []
     for known in found:
         distinct = np.unique(np.array(known or [], np.float64))
@@ -123,8 +125,10 @@ def _best_splits(rows: DataFrame, width: int, size: int, live: list[int], logs:
                 "fit": live, "error": error[at, cut], "feature": feature, "cut": cut, "total": sums.sum((1, 2)),
                 "below": below[at, 1, cut] > below[at, 0, cut], "above": above[at, 1, cut] > above[at, 0, cut]})
 
-    found = (rows.mapInPandas(summed, "feature int, sums binary").repartition("feature")
-             .mapInPandas(best, "fit int, error double, feature int, cut int, total double, below boolean, above boolean"))
+    sums = rows.mapInPandas(summed, "feature int, sums binary")
+    if rows.rdd.getNumPartitions() > 1:
+        sums = sums.repartition("feature")
+    found = (sums.mapInPandas(best, "fit int, error double, feature int, cut int, total double, below boolean, above boolean"))
     out: dict[int, tuple] = {}
     for fit, *split in found.collect():
         out[fit] = min(out.get(fit, tuple(split)), tuple(split))
@@ -158,8 +162,10 @@ def boosted_stumps(train: DataFrame, features: list[str], label: str, fits: list
         return write
 
     fold = F.col(fold_col).cast("int") if fold_col else F.lit(-2)
-    rows = reliable_checkpoint(train.select(*[F.col(f).cast("double") for f in features], F.col(label).cast("int").alias("_y"),
-                                            fold.alias("_fold")).mapInPandas(block, BLOCK))
+    plain = train.select(*[F.col(f).cast("double") for f in features], F.col(label).cast("int").alias("_y"), fold.alias("_fold"))
+    if train.count() <= TASK_ROWS:  # one task sums them all, so the sums needn't be shuffled
+        plain = plain.coalesce(1)
+    rows = reliable_checkpoint(plain.mapInPandas(block, BLOCK))
     models, recent, logs = [Ensemble([]) for _ in fits], [], np.zeros(len(fits))
     live, done = list(range(len(fits))), 0
     while live:
@@ -226,14 +232,14 @@ def held_out_aucs(train: DataFrame, features: list[str], label: str, fold_col: s
     return {(r["_point"], r["_fold"]): r["roc_auc"] for r in areas}
 
 
-def fold_aucs(train: DataFrame, features: list[str], label: str, grid: list[dict], n_folds: int, fold_col: str,
+def fold_aucs(train: DataFrame, features: list[str], label: str, grid: list[dict], folds: list[int], fold_col: str,
               bins: int = 256) -> dict[tuple[int, int], float | None]:
     """Held-out ROC AUC of every (grid point, fold)."""
-    fits = [(point, idx, fold) for point, idx in shared_fits(grid) for fold in range(n_folds)]
+    fits = [(point, idx, fold) for point, idx in shared_fits(grid) for fold in folds]
     models, cuts = boosted_stumps(train, features, label, [(point, fold) for point, _, fold in fits], bins, fold_col)
     served = [(fold, idx, model) for (_, idx, fold), model in zip(fits, models, strict=True) if model.trees]
     got = held_out_aucs(train, features, label, fold_col, grid, served, cuts)
-    return {(i, f): got.get((i, f)) for i in range(len(grid)) for f in range(n_folds)}
+    return {(i, f): got.get((i, f)) for i in range(len(grid)) for f in folds}
 
 
 def probability(model: Ensemble, cuts: list[np.ndarray], features: list[str]) -> Column:

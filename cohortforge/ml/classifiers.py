@@ -4,9 +4,8 @@ Each family is a grid (a list of parameter points, in order) and a ``fit``
 function from a training frame to a ``Scorer``. A scorer adds
 ``probability`` (of class 1) and ``predicted`` (0/1) to any frame that has
 the feature columns. MLlib estimators are used where they exist; Gaussian
-naive Bayes and the support vector probability map are
-built from Spark aggregates and column expressions; boosted stumps are fitted
-by ``boosting``.
+naive Bayes is built from Spark aggregates and column expressions; boosted stumps are
+fitted by ``boosting`` and boosted trees by ``trees``.
 
 Families that are substitutes for another library's learner say so in
 ``substitute``: boosted trees stand in for XGBoost (depth-wise) and LightGBM
@@ -19,24 +18,21 @@ from __future__ import annotations
 
 import json
 import math
-import sys
 from collections.abc import Callable, Sequence
-from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
-from pyspark.ml.classification import (GBTClassificationModel, GBTClassifier, LinearSVC, LogisticRegression,
-                                       MultilayerPerceptronClassifier, NaiveBayes, RandomForestClassifier)
+from pyspark.ml.classification import (LinearSVC, LogisticRegression, MultilayerPerceptronClassifier, NaiveBayes,
+                                       RandomForestClassifier)
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions.scalars import sql_name
-from ..session import ship_package
-from . import boosting
+from ..session import reliable_checkpoint, ship_package
+from . import boosting, trees
 
 LABEL = "label"
 FEATURES = "features"
@@ -62,14 +58,22 @@ class Scorer:
         raise NotImplementedError
 
 
+@dataclass
+class Assembled:
+    """The features as they are, in one vector column."""
+    features: list[str]
+
+    def __call__(self, df: DataFrame) -> DataFrame:
+        return assemble(df, self.features)
+
+
 @dataclass
 class MLlibScorer(Scorer):
     model: object
-    features: list[str]
-    prepare: Callable[[DataFrame], DataFrame] | None = None
+    prepare: Callable[[DataFrame], DataFrame]
 
     def score(self, df: DataFrame) -> DataFrame:
-        x = self.prepare(df) if self.prepare else assemble(df, self.features)
+        x = self.prepare(df)
         out = self.model.transform(x)
         prob = vector_to_array(F.col("probability"))[1]
         keep = [c for c in df.columns]
@@ -89,7 +93,7 @@ def fit_logistic(train: DataFrame, features: list[str], params: dict) -> Scorer:
     lr = LogisticRegression(featuresCol=FEATURES, labelCol=LABEL, maxIter=1000, tol=1e-8,
                             regParam=1.0 / (params["C"] * max(n, 1)), elasticNetParam=0.0,
                             standardization=False, fitIntercept=True)
-    return MLlibScorer(lr.fit(assemble(train, features)), features)
+    return MLlibScorer(lr.fit(assemble(train, features)), Assembled(features))
 
 
 # --- Tree ensembles ---------------------------------------------------------
@@ -104,72 +108,38 @@ def fit_random_forest(train: DataFrame, features: list[str], params: dict) -> Sc
                                 minInstancesPerNode=params["min_rows_per_leaf"],
                                 featureSubsetStrategy="sqrt", bootstrap=True, seed=42,
                                 maxMemoryInMB=512, cacheNodeIds=True)
-    return MLlibScorer(rf.fit(assemble(train, features)), features)
-
-
-def assemble_missing_last(df: DataFrame, features: Sequence[str]) -> DataFrame:
-    """Add the ``features`` vector; MLlib's boosting takes no NaN, so missing values lie above all others."""
-    values = ", ".join(f"coalesce(nanvl(double({sql_name(f)}), NULL), {sys.float_info.max!r}D)".replace("e+", "E") for f in features)
-    return df.withColumn(FEATURES, array_to_vector(F.expr(f"array({values})")))
+    return MLlibScorer(rf.fit(assemble(train, features)), Assembled(features))
 
 
 @dataclass
-class BoostedTreesScorer(Scorer):
-    model: GBTClassificationModel
+class EnsembleScorer(Scorer):
+    """Boosted trees or stumps with the cuts that bin their features."""
+    model: boosting.Ensemble | trees.BoostedTrees
+    cuts: list[np.ndarray]
     features: list[str]
 
     def score(self, df: DataFrame) -> DataFrame:
-        scored = self.model.transform(assemble_missing_last(df, self.features))
-        return _with_prediction(scored.select(*df.columns, vector_to_array("probability")[1].alias("_p")), F.col("_p")).drop("_p")
-
-    def truncated(self, spark: SparkSession, rounds: int) -> "BoostedTreesScorer":
-        """The model of the first ``rounds`` rounds, which do not depend on later ones."""
-        whole = self.model._java_obj
-        part = spark._jvm.org.apache.spark.ml.classification.GBTClassificationModel(
-            whole.uid(), whole.trees()[:rounds], whole.treeWeights()[:rounds], whole.numFeatures(), 2)
-        return BoostedTreesScorer(GBTClassificationModel(part).setFeaturesCol(FEATURES), self.features)
-
-
-def boosted_trees(**settings) -> dict[str, Callable]:
-    """How a family of MLlib's gradient-boosted trees is fitted and how its grid is searched."""
-    def fit(train: DataFrame, features: list[str], params: dict) -> BoostedTreesScorer:
-        gbt = GBTClassifier(featuresCol=FEATURES, labelCol=LABEL, lossType="logistic", maxIter=params["n_estimators"],
-                            maxDepth=params["max_depth"], stepSize=params["learning_rate"], seed=42,
-                            cacheNodeIds=True, checkpointInterval=10, **settings)
-        return BoostedTreesScorer(gbt.fit(assemble_missing_last(train, features)), features)
-
-    def search(train: DataFrame, features: list[str], grid: list[dict], n_folds: int,
-               fold_col: str = "fold") -> dict[tuple[int, int], float | None]:
-        """Fits once for points that differ only in rounds; a fold that lacks a class has no area and needs no fit."""
-        from .tuning import fold_auc, two_class_folds
+        ship_package(df.sparkSession)
+        return _with_prediction(df, boosting.probability(self.model, self.cuts, self.features))
 
-        def run(task):
-            (point, served), fold = task
-            whole = fit(train.where(F.col(fold_col) != fold), features, point)
-            held = train.where(F.col(fold_col) == fold)
-            return {(i, fold): fold_auc(whole.truncated(train.sparkSession, grid[i]["n_estimators"]).score(held)) for i in served}
 
-        tasks = [(shared, fold) for shared in boosting.shared_fits(grid)
-                 for fold in sorted(two_class_folds(train, fold_col)) if fold < n_folds]
-        areas = {(i, f): None for i in range(len(grid)) for f in range(n_folds)}
-        with ThreadPoolExecutor(max_workers=8) as pool:
-            for found in pool.map(run, tasks):
-                areas |= found
-        return areas
+def boosted_trees(min_rows: int = 1, min_weight: float = 0.0, penalty: float = 0.0) -> dict:
+    """How a family of gradient-boosted trees is fitted and how its grid is searched.
 
-    return {"fit": fit, "fold_search": search}
+    The settings are the least rows and summed slope of a leaf and the L2 penalty on its value.
+    """
+    settings = {"min_rows": min_rows, "min_weight": min_weight, "penalty": penalty}
 
+    def fit(train: DataFrame, features: list[str], params: dict) -> Scorer:
+        whole = train.withColumn("fold", F.lit(0))
+        models, cuts = trees.grow(whole, features, LABEL, [(params | settings, None)], "fold")
+        return EnsembleScorer(models[0], cuts, features)
 
-@dataclass
-class EnsembleScorer(Scorer):
-    """Boosted stumps with the cuts that bin their features."""
-    model: boosting.Ensemble
-    cuts: list[np.ndarray]
-    features: list[str]
+    def search(train: DataFrame, features: list[str], grid: list[dict], folds: list[int],
+               fold_col: str = "fold") -> dict[tuple[int, int], float | None]:
+        return trees.search(train, features, LABEL, [p | settings for p in grid], folds, fold_col, refit=False)[0]
 
-    def score(self, df: DataFrame) -> DataFrame:
-        ship_package(df.sparkSession)
-        return _with_prediction(df, boosting.probability(self.model, self.cuts, self.features))
+    return {"fit": fit, "fold_search": search, "tree_settings": settings}
 
 
 def fit_adaboost(train: DataFrame, features: list[str], params: dict) -> Scorer:
@@ -179,9 +149,9 @@ def fit_adaboost(train: DataFrame, features: list[str], params: dict) -> Scorer:
     return EnsembleScorer(models[0], cuts, features)
 
 
-def adaboost_fold_aucs(train: DataFrame, features: list[str], grid: list[dict], n_folds: int,
+def adaboost_fold_aucs(train: DataFrame, features: list[str], grid: list[dict], folds: list[int],
                        fold_col: str = "fold") -> dict[tuple[int, int], float | None]:
-    return boosting.fold_aucs(train, features, LABEL, grid, n_folds, fold_col)
+    return boosting.fold_aucs(train, features, LABEL, grid, folds, fold_col)
 
 
 # --- Support vector classifier with a calibrated probability ----------------
@@ -189,76 +159,91 @@ def adaboost_fold_aucs(train: DataFrame, features: list[str], grid: list[dict],
 RFF_COMPONENTS = 200
 
 
-def _rff_transform(df: DataFrame, features: list[str], w: np.ndarray, b: np.ndarray) -> DataFrame:
+@dataclass
+class FourierFeatures:
     """Random Fourier features sqrt(2/D) cos(xW + b) as a vector column, in Arrow batches."""
-    ship_package(df.sparkSession)
-    d_out = w.shape[1]
-    schema = T.StructType(df.schema.fields + [T.StructField("_rff", T.ArrayType(T.DoubleType()))])
-    scale = math.sqrt(2.0 / d_out)
-    names = list(features)
+    features: list[str]
+    directions: np.ndarray
+    shifts: np.ndarray
+
+    @classmethod
+    def for_kernel(cls, features: list[str], gamma: float) -> FourierFeatures:
+        """Features whose inner products approximate the kernel exp(-gamma |x - y|^2)."""
+        rng = np.random.default_rng(42)
+        directions = rng.normal(0.0, math.sqrt(2.0 * gamma), size=(len(features), RFF_COMPONENTS))
+        return cls(features, directions, rng.uniform(0.0, 2.0 * math.pi, size=RFF_COMPONENTS))
 
-    def fn(batches):
-        for pdf in batches:
-            x = pdf[names].to_numpy(dtype=np.float64)
-            z = scale * np.cos(x @ w + b)
-            pdf = pdf.copy()
-            pdf["_rff"] = list(z)
-            yield pdf
+    def __call__(self, df: DataFrame) -> DataFrame:
+        ship_package(df.sparkSession)
+        names, directions, shifts = list(self.features), self.directions, self.shifts
+        schema = T.StructType(df.schema.fields + [T.StructField("_rff", T.ArrayType(T.DoubleType()))])
+
+        def mapped(batches):
+            for pdf in batches:
+                x = pdf[names].to_numpy(dtype=np.float64)
+                yield pdf.assign(_rff=list(math.sqrt(2.0 / len(shifts)) * np.cos(x @ directions + shifts)))
 
-    return df.mapInPandas(fn, schema).withColumn(FEATURES, array_to_vector("_rff")).drop("_rff")
+        return df.mapInPandas(mapped, schema).withColumn(FEATURES, array_to_vector("_rff")).drop("_rff")
 
 
 @dataclass
 class SVMScorer(Scorer):
-    svm: object
-    platt: tuple[float, float]
-    features: list[str]
-    prepare: Callable[[DataFrame], DataFrame] = field(default=None)
+    """The probability is a logistic map of the margin with this slope and intercept."""
+    model: object
+    prepare: Callable[[DataFrame], DataFrame]
+    slope: float = 1.0
+    intercept: float = 0.0
 
     def margins(self, df: DataFrame) -> DataFrame:
-        x = self.prepare(df)
-        out = self.svm.transform(x)
+        out = self.model.transform(self.prepare(df))
         return out.select(*df.columns, vector_to_array("rawPrediction")[1].alias("_m"))
 
     def score(self, df: DataFrame) -> DataFrame:
-        a, b = self.platt
-        m = self.margins(df)
-        prob = 1.0 / (1.0 + F.exp(-(F.lit(a) * F.col("_m") + F.lit(b))))
-        return _with_prediction(m, prob, F.col("_m") > 0).drop("_m")
+        prob = 1.0 / (1.0 + F.exp(-(F.lit(self.slope) * F.col("_m") + F.lit(self.intercept))))
+        return _with_prediction(self.margins(df), prob).drop("_m")
 
 
-def fit_svm(train: DataFrame, features: list[str], params: dict) -> Scorer:
+def fit_svm(train: DataFrame, features: list[str], params: dict) -> SVMScorer:
     """Hinge loss with penalty ||w||^2 / 2 summed over rows: LinearSVC with regParam 1/(C n).
 
     ``kernel='rbf'`` maps rows with random Fourier features for the kernel
     exp(-gamma |x - y|^2), gamma = 1 / (features x variance of all values).
-    The probability is a logistic (Platt) map of the margin fitted on the
-    training margins; the class is the margin's sign.
+    The probability is the plain logistic function of the margin, which ranks rows as the margin does.
     """
     n = _n_rows(train)
+    prepare = Assembled(features)
     if params["kernel"] == "rbf":
         var = train.select(F.explode(F.array(*[F.col(c) for c in features])).alias("v")) \
             .agg(F.var_pop("v")).collect()[0][0] or 1.0
-        gamma = 1.0 / (len(features) * var)
-        rng = np.random.default_rng(42)
-        w = rng.normal(0.0, math.sqrt(2.0 * gamma), size=(len(features), RFF_COMPONENTS))
-        b = rng.uniform(0.0, 2.0 * math.pi, size=RFF_COMPONENTS)
-
-        def prepare(df: DataFrame) -> DataFrame:
-            return _rff_transform(df, features, w, b)
-    else:
-        def prepare(df: DataFrame) -> DataFrame:
-            return assemble(df, features)
-
+        prepare = FourierFeatures.for_kernel(features, 1.0 / (len(features) * var))
     svc = LinearSVC(featuresCol=FEATURES, labelCol=LABEL, maxIter=500,
                     regParam=1.0 / (params["C"] * max(n, 1)), standardization=False)
-    model = svc.fit(prepare(train))
-    tmp = SVMScorer(model, (1.0, 0.0), features, prepare)
-    margins = tmp.margins(train.select(*features, LABEL))
-    platt_in = VectorAssembler(inputCols=["_m"], outputCol=FEATURES).transform(margins)
-    platt = LogisticRegression(featuresCol=FEATURES, labelCol=LABEL, regParam=0.0).fit(platt_in)
-    return SVMScorer(model, (float(platt.coefficients[0]), float(platt.intercept)), features,
-                     prepare)
+    return SVMScorer(svc.fit(prepare(train)), prepare)
+
+
+def fit_calibrated_svm(train: DataFrame, features: list[str], params: dict) -> SVMScorer:
+    """``fit_svm`` with a probability map fitted on the margins of rows that each model hasn't seen.
+
+    Three models leave out a third of each class in turn. Their margins and labels give the logistic
+    map for the model of all rows. Too few rows of a class leave the plain map.
+    """
+    from ..operators.preprocess import stratified_folds
+
+    whole = fit_svm(train, features, params)
+    counts = {r[LABEL]: r["count"] for r in train.groupBy(LABEL).count().collect()}
+    if len(counts) < 2 or min(counts.values()) < 3:
+        return whole
+    keyed = train.select(*features, LABEL).withColumn("_row", F.xxhash64(*features))
+    parts = reliable_checkpoint(stratified_folds(keyed, "_row", LABEL, 3).withColumnRenamed("fold", "_third"))
+    unseen = None
+    for part in range(3):
+        model = fit_svm(parts.where(F.col("_third") != part), features, params)
+        margins = model.margins(parts.where(F.col("_third") == part)).select("_m", LABEL)
+        unseen = margins if unseen is None else unseen.unionByName(margins)
+    unseen = reliable_checkpoint(VectorAssembler(inputCols=["_m"], outputCol=FEATURES).transform(unseen))
+    platt = LogisticRegression(featuresCol=FEATURES, labelCol=LABEL, regParam=1e-3).fit(unseen)
+    whole.slope, whole.intercept = float(platt.coefficients[0]), float(platt.intercept)
+    return whole
 
 
 # --- Gaussian naive Bayes from grouped moments --------------------------------
@@ -375,7 +360,7 @@ def fit_gaussian_nb(train: DataFrame, features: list[str], params: dict) -> Scor
 
 
 def gaussian_nb_fold_aucs(train: DataFrame, features: list[str], grid: list[dict],
-                          n_folds: int, fold_col: str = "fold") -> dict[tuple[int, int], float | None]:
+                          folds: list[int], fold_col: str = "fold") -> dict[tuple[int, int], float | None]:
     """Held-out ROC AUC of every (grid point, fold) in two Spark jobs.
 
     One aggregate gives moments per (fold, class); a fold's model is the merge
@@ -390,7 +375,7 @@ def gaussian_nb_fold_aucs(train: DataFrame, features: list[str], grid: list[dict
     rows = train.groupBy(fold_col, LABEL).agg(*moment_aggregates(features)).collect()
     moments = {(int(r[fold_col]), int(r[LABEL])): Moments.of_row(r, nf) for r in rows}
     scored = None
-    for f in range(n_folds):
+    for f in folds:
         per_class = {}
         for c in (0, 1):
             parts = [m for (g, k), m in moments.items() if g != f and k == c]
@@ -413,32 +398,33 @@ def gaussian_nb_fold_aucs(train: DataFrame, features: list[str], grid: list[dict
     finally:
         long.unpersist()
     got = {(int(r["_point"]), int(r["_fold"])): r["roc_auc"] for r in areas}
-    return {(i, f): got.get((i, f)) for i in range(len(grid)) for f in range(n_folds)}
+    return {(i, f): got.get((i, f)) for i in range(len(grid)) for f in folds}
 
 
 # --- Complement naive Bayes on [0, 1] features --------------------------------
 
-def fit_complement_nb(train: DataFrame, features: list[str], params: dict) -> Scorer:
-    """Min-max scale on training rows, clip to [0, 1], then MLlib's complement naive Bayes."""
-    aggs = []
-    for j, f in enumerate(features):
-        aggs += [F.min(f).alias(f"lo{j}"), F.max(f).alias(f"hi{j}")]
-    r = train.agg(*aggs).collect()[0]
-    bounds = [(r[f"lo{j}"] or 0.0, r[f"hi{j}"] or 0.0) for j in range(len(features))]
+@dataclass
+class UnitScaled:
+    """The features scaled from these bounds to [0, 1] and cut off there, in one vector column."""
+    features: list[str]
+    bounds: list[tuple[float, float]]
 
-    def prepare(df: DataFrame) -> DataFrame:
+    def __call__(self, df: DataFrame) -> DataFrame:
         cols = []
-        for (lo, hi), f in zip(bounds, features):
+        for (lo, hi), f in zip(self.bounds, self.features, strict=True):
             span = hi - lo if hi > lo else 1.0
-            cols.append(F.least(F.greatest((F.col(f) - F.lit(lo)) / F.lit(span), F.lit(0.0)),
-                                F.lit(1.0)).alias(f"_mm_{f}"))
-        x = df.select("*", *cols)
-        return VectorAssembler(inputCols=[f"_mm_{f}" for f in features], outputCol=FEATURES,
-                               handleInvalid="keep").transform(x)
+            cols.append(F.expr(f"least(greatest(({sql_name(f)} - {_double_sql(lo)}) / {_double_sql(span)}, 0D), 1D) AS {sql_name('_mm_' + f)}"))
+        return VectorAssembler(inputCols=[f"_mm_{f}" for f in self.features], outputCol=FEATURES,
+                               handleInvalid="keep").transform(df.select("*", *cols))
+
 
+def fit_complement_nb(train: DataFrame, features: list[str], params: dict) -> Scorer:
+    """Min-max scale on training rows, clip to [0, 1], then MLlib's complement naive Bayes."""
+    r = train.selectExpr(*[f"{end}({sql_name(f)}) AS {end}{j}" for j, f in enumerate(features) for end in ("min", "max")]).first()
+    prepare = UnitScaled(features, [(r[f"min{j}"] or 0.0, r[f"max{j}"] or 0.0) for j in range(len(features))])
     nb = NaiveBayes(featuresCol=FEATURES, labelCol=LABEL, modelType="complement",
                     smoothing=params["alpha"])
-    return MLlibScorer(nb.fit(prepare(train)), features, prepare)
+    return MLlibScorer(nb.fit(prepare(train)), prepare)
 
 
 # --- Multilayer perceptron -----------------------------------------------------
@@ -447,7 +433,7 @@ def fit_mlp(train: DataFrame, features: list[str], params: dict) -> Scorer:
     layers = [len(features), *params["hidden_layer_sizes"], 2]
     mlp = MultilayerPerceptronClassifier(featuresCol=FEATURES, labelCol=LABEL, layers=layers,
                                          maxIter=500, seed=42, solver="l-bfgs")
-    return MLlibScorer(mlp.fit(assemble(train, features)), features)
+    return MLlibScorer(mlp.fit(assemble(train, features)), Assembled(features))
 
 
 # --- Family catalogue ---------------------------------------------------------
@@ -467,10 +453,14 @@ class Family:
     grid: list[dict]
     fit: Callable[[DataFrame, list[str], dict], Scorer]
     substitute: str | None = None
-    # Scores the whole grid over all folds at once: (train, features, grid,
-    # n_folds, fold_col) -> {(point, fold): auc}. Used instead of one fit per
+    # Scores the whole grid over the given folds at once: (train, features, grid,
+    # folds, fold_col) -> {(point, fold): auc}. Used instead of one fit per
     # (point, fold) when folds share statistics, passes over the rows or fits.
     fold_search: Callable | None = None
+    # Settings of a family of boosted trees, whose fits can share passes with other such families.
+    tree_settings: dict | None = None
+    # The fit on all training rows of the chosen point, where it differs from the folds' fits.
+    refit: Callable[[DataFrame, list[str], dict], Scorer] | None = None
 
 
 FAMILIES: dict[str, Family] = {
@@ -484,12 +474,11 @@ FAMILIES: dict[str, Family] = {
     "boosted_trees_depthwise": Family(
         "boosted_trees_depthwise", "Boosted Trees (depth-wise, substitute for XGBoost)",
         product(n_estimators=[100, 200], max_depth=[3, 5, 7], learning_rate=[0.01, 0.1]),
-        substitute="MLlib GBTClassifier in place of XGBoost", **boosted_trees(maxBins=256)),
+        substitute="second-order boosting on binned features in place of XGBoost", **boosted_trees(min_weight=1.0, penalty=1.0)),
     "boosted_trees_leafwise": Family(
         "boosted_trees_leafwise", "Boosted Trees (20+ rows per leaf, substitute for LightGBM)",
         product(n_estimators=[100, 200], max_depth=[3, 5, 7], learning_rate=[0.01, 0.1]),
-        substitute="MLlib GBTClassifier with minInstancesPerNode=20 in place of LightGBM",
-        **boosted_trees(maxBins=255, minInstancesPerNode=20)),
+        substitute="second-order boosting with at least 20 rows a leaf in place of LightGBM", **boosted_trees(min_rows=20, min_weight=1e-3)),
     "gradient_boosting": Family(
         "gradient_boosting", "Gradient Boosting",
         product(n_estimators=[100, 200], max_depth=[3, 5], learning_rate=[0.01, 0.1]),
@@ -501,7 +490,7 @@ FAMILIES: dict[str, Family] = {
     "svm": Family(
         "svm", "SVM (radial kernel by random Fourier features)",
         product(C=[0.1, 1.0, 10.0], kernel=["rbf", "linear"]), fit_svm,
-        "radial kernel approximated by random Fourier features and a linear SVM"),
+        "radial kernel approximated by random Fourier features and a linear SVM", refit=fit_calibrated_svm),
     "gaussian_nb": Family(
         "gaussian_nb", "Gaussian Naive Bayes", product(var_smoothing=[1e-9, 1e-8, 1e-7]),
         fit_gaussian_nb, fold_search=gaussian_nb_fold_aucs),

@@ -19,20 +19,20 @@ from ..functions.scalars import sql_name
 from .ranking import running_totals
 
 
-def confusion_metrics(df: DataFrame, prediction: str, label: str) -> DataFrame:
-    """tp, fp, fn, tn and six ratios of a 0/1 prediction; null predictions skipped.
+def confusion_metrics(df: DataFrame, prediction: str, label: str, partition: Sequence[str] = ()) -> DataFrame:
+    """Per partition: tp, fp, fn, tn and six ratios of a 0/1 prediction; null predictions skipped.
 
     A zero denominator gives 0 for sensitivity, ppv and f1, null for
     specificity and npv.
     """
     p, y = F.col(prediction), F.col(label)
     rows = df.where(p.isNotNull() & y.isNotNull())
-    c = rows.agg(
+    c = rows.groupBy(*partition).agg(
         F.count_if((p == 1) & (y == 1)).cast("long").alias("tp"),
         F.count_if((p == 1) & (y != 1)).cast("long").alias("fp"),
         F.count_if((p != 1) & (y == 1)).cast("long").alias("fn"),
         F.count_if((p != 1) & (y != 1)).cast("long").alias("tn"))
-    return c.select("tp", "fp", "fn", "tn", *ratio_columns())
+    return c.select(*partition, "tp", "fp", "fn", "tn", *ratio_columns())
 
 
 def _div(a: Column, b: Column) -> Column:

@@ -17,11 +17,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .. import presets
-from ..ml.classifiers import FAMILIES, LABEL, Family
-from ..ml.tuning import GridResult, grid_search
+from ..ml.classifiers import LABEL, Family, Scorer
+from ..ml.tuning import GridResult, grid_search, tune_trees
 from ..operators import preprocess
 from ..operators.knn_impute import knn_impute
-from ..operators.metrics import auc_table, confusion_metrics
 from ..session import reliable_checkpoint
 from .features import CANDIDATE_FEATURES
 
@@ -58,6 +57,11 @@ class TrainingSets:
     split: DataFrame           # stay_id, label, is_test
     stats: dict                # feature -> (mean, std) fitted on training rows
 
+    def release(self) -> None:
+        """Free the rows' memory; they are read again if they are still needed."""
+        self.train.unpersist()
+        self.test.unpersist()
+
 
 def training_sets(mm: ModelMatrix, seed: int = presets.SEED,
                   n_folds: int = presets.N_FOLDS) -> TrainingSets:
@@ -79,36 +83,28 @@ def training_sets(mm: ModelMatrix, seed: int = presets.SEED,
 @dataclass
 class TunedFamily:
     family: Family
-    grid: list[GridResult]
     best: GridResult
+    scorer: Scorer
     test_scores: DataFrame     # stay_id, label, probability, predicted, best_params
 
 
-def tune_and_test(family: Family, ts: TrainingSets, n_folds: int = presets.N_FOLDS,
-                  parallelism: int = 8) -> TunedFamily:
-    grid = grid_search(family, ts.train, ts.features, n_folds, parallelism=parallelism)
-    best = next(r for r in grid if r.is_best)
-    scorer = family.fit(ts.train, ts.features, best.params)
-    scored = scorer.score(ts.test)
-    out = scored.select(
-        F.col("stay_id").cast("long"), F.col(LABEL).cast("int").alias("label"),
-        F.col("probability_").cast("double").alias("probability"),
-        F.col("predicted_").cast("int").alias("predicted"),
-        F.lit(best.params_json).alias("best_params"))
-    return TunedFamily(family, grid, best, out)
-
-
-def leaderboard_row(tuned: TunedFamily) -> DataFrame:
-    """Test-set ROC AUC, PR AUC and confusion ratios of one tuned family."""
-    s = tuned.test_scores
-    areas = auc_table(s, "probability", "label").select(
-        F.col("roc_auc").alias("auc"), F.col("pr_auc").alias("auprc"))
-    conf = confusion_metrics(s, "predicted", "label").drop("tp", "fp", "fn", "tn")
-    row = areas.withColumn("_k", F.lit(0)).join(conf.withColumn("_k", F.lit(0)), "_k").drop("_k")
-    return row.select(F.lit(tuned.family.model).alias("model"), "auc", "auprc", "accuracy",
-                      "sensitivity", "specificity", "ppv", "npv", "f1",
-                      F.lit(tuned.best.params_json).alias("best_params"))
-
-
-def family(key: str) -> Family:
-    return FAMILIES[key]
+def tune_and_test(families: list[Family], ts: TrainingSets, n_folds: int = presets.N_FOLDS) -> list[TunedFamily]:
+    """Tune, refit and test families; those of boosted trees must come together, any other alone."""
+    if ts.train.select(LABEL).distinct().count() < 2:
+        raise ValueError("the training rows lack a class")
+    if families[0].tree_settings is not None:
+        found = tune_trees(families, ts.train, ts.features, n_folds)
+    else:
+        family, = families
+        grid = grid_search(family, ts.train, ts.features, n_folds)
+        best = next(r for r in grid if r.is_best)
+        found = [(grid, (family.refit or family.fit)(ts.train, ts.features, best.params))]
+    out = []
+    for family, (grid, scorer) in zip(families, found, strict=True):
+        best = next(r for r in grid if r.is_best)
+        out.append(TunedFamily(family, best, scorer, scorer.score(ts.test).select(
+            F.col("stay_id").cast("long"), F.col(LABEL).cast("int").alias("label"),
+            F.col("probability_").cast("double").alias("probability"),
+            F.col("predicted_").cast("int").alias("predicted"),
+            F.lit(best.params_json).alias("best_params"))))
+    return out

@@ -9,11 +9,11 @@ poison min, max and mean).
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from .files import path_exists, state_tag
+
 _L = T.LongType()
 _I = T.IntegerType()
 _D = T.DoubleType()
@@ -106,18 +106,23 @@ def bind(df: DataFrame, name: str) -> DataFrame:
     return df.selectExpr(*[_typed(c, t, present[c]) for c, t in SCHEMAS[name]])
 
 
-def _find(data_dir: str, name: str) -> tuple[str, str]:
+def table_path(spark: SparkSession, data_dir: str, name: str) -> tuple[str, str]:
+    """Path and format of a table's file or folder; where there is none, those of a Parquet table."""
+    root = data_dir.rstrip("/")
     for suffix, fmt in ((".parquet", "parquet"), (".csv.gz", "csv"), (".csv", "csv")):
-        path = os.path.join(data_dir, name + suffix)
-        if os.path.exists(path):
-            return path, fmt
-    # Remote file systems are not visible to os.path; default to Parquet.
-    return os.path.join(data_dir, name + ".parquet"), "parquet"
+        if path_exists(spark, f"{root}/{name}{suffix}"):
+            return f"{root}/{name}{suffix}", fmt
+    return f"{root}/{name}.parquet", "parquet"
+
+
+def input_tag(spark: SparkSession, data_dir: str) -> str:
+    """A short name for the present contents of a folder's clinical tables, for results saved from them."""
+    return state_tag(spark, *[table_path(spark, data_dir, name)[0] for name in CLINICAL_TABLES])
 
 
 def read_raw(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a table file as stored: Parquet as typed, CSV as headed text."""
-    path, fmt = _find(data_dir, name)
+    path, fmt = table_path(spark, data_dir, name)
     if fmt == "parquet":
         return spark.read.parquet(path)
     # Every CSV column is read as text and cast by name later: a CSV schema binds

@@ -12,14 +12,14 @@ only the keys it changed to ``<sink>/batch_id=<n>``, overwriting that folder,
 so a batch replayed after a restart replaces its own output instead of adding
 to it. The current summary is the row of each key with the largest batch id.
 The checkpoint (offsets and state) lies beside the written batches in one folder
-named after the source, which does not depend on the application, so a restart
-resumes where the stopped run ended and both move together.
+named after the source and the files read from it, not after the application, so a
+restart resumes where the stopped run ended and both move together.
 """
 
 from __future__ import annotations
 
 import hashlib
-import os
+import uuid
 from collections import OrderedDict
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,20 +28,17 @@ from pyspark.sql import functions as F
 from .. import presets
 from ..operators.events import concept_aggregates
 from ..session import output_dir
+from ..sources.files import file_states, is_complete, is_file
 from ..sources.tables import bind
 
 
-def _tag(path: str) -> str:
-    return hashlib.sha1(path.encode()).hexdigest()[:12]
-
-
-def stream_path(source: str) -> str:
+def stream_path(spark: SparkSession, source: str) -> str:
     """The path to stream from: a folder as is; a single file as a glob matching only it.
 
     The file stream source treats a plain path as the folder to watch, so a
     one-file table is named by a pattern (``x.parque[t]``) instead.
     """
-    if os.path.isfile(source):
+    if is_file(spark, source):
         return source[:-1] + "[" + source[-1] + "]"
     return source
 
@@ -61,7 +58,7 @@ def start_concept_stream(spark: SparkSession, source: str, table: str, key: str,
     reader = spark.readStream.format(fmt).options(**options).schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    events = bind(reader.load(stream_path(source)), table)
+    events = bind(reader.load(stream_path(spark, source)), table)
     ids = [i for v in items.values() for i in v]
     rows = (events.where(F.col("itemid").isin(ids) & F.col(key).isNotNull())
             .join(keys.select(key).where(F.col(key).isNotNull()).distinct(), key, "left_semi"))
@@ -87,12 +84,30 @@ def latest_summary(spark: SparkSession, sink: str, key: str,
     return latest.select(key, *[F.col(f"_s.{c}").alias(c) for c in cols])
 
 
+def _stream_tag(spark: SparkSession, name: str, source: str) -> str:
+    """The name of the state that has read a part of the present files and nothing else, or a new one."""
+    known = output_dir(spark, "streams", "sources", f"{name}-{hashlib.sha1(source.encode()).hexdigest()[:12]}")
+    states = file_states(spark, source)
+    tag = uuid.uuid4().hex[:12]
+    if is_complete(spark, known):
+        rows = spark.read.parquet(known).collect()
+        if rows and all(states.get(r["file"]) == r["state"] for r in rows):
+            tag = rows[0]["tag"]
+    rows = [(tag, file, state) for file, state in states.items()]
+    spark.createDataFrame(rows, "tag string, file string, state string").coalesce(1).write.mode("overwrite").parquet(known)
+    return tag
+
+
 def run_concept_stream(spark: SparkSession, source: str, table: str, key: str,
                        items: "OrderedDict[str, list[int]]", keys: DataFrame,
                        name: str, max_files_per_trigger: int | None = None,
                        fmt: str = "parquet") -> DataFrame:
-    """Process every available file of ``source`` and return the current summary."""
-    tag = f"{name}-{_tag(source)}"
+    """Process every available file of ``source`` and return the current summary.
+
+    New files continue the stream. When a file that it has read was replaced or removed, the
+    summary starts afresh.
+    """
+    tag = f"{name}-{_stream_tag(spark, name, source)}"
     sink = output_dir(spark, "streams", tag, "batches")
     checkpoint = output_dir(spark, "streams", tag, "state")
     query = start_concept_stream(spark, source, table, key, items, keys, sink, checkpoint,

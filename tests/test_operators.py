@@ -15,6 +15,7 @@ from cohortforge.operators import metrics, preprocess, profile
 from cohortforge.operators.cohort import first_stay_per_admission
 from cohortforge.operators.knn_impute import knn_impute
 from cohortforge.operators.ranking import running_totals
+from cohortforge.ml import trees
 from cohortforge.ml.boosting import Ensemble, Stump, boosted_stumps, held_out_aucs, shared_fits
 from cohortforge.ml.classifiers import fit_gaussian_nb, product
 from cohortforge.ml.classifiers import FAMILIES
@@ -317,7 +318,7 @@ def test_boosted_families_learn_and_share_fits_between_rounds(spark, key):
     df = spark.createDataFrame(rows, "a double, b double, c double, label int, fold int")
     family = FAMILIES[key]
     grid = [dict(family.grid[0], n_estimators=n, learning_rate=0.1) for n in (40, 10)]
-    areas = family.fold_search(df, ["a", "b", "c"], grid, 2)
+    areas = family.fold_search(df, ["a", "b", "c"], grid, [0, 1])
     assert min(areas.values()) > 0.8
     alone = family.fit(df.where("fold = 1"), ["a", "b", "c"], grid[1]).score(df.where("fold = 0"))
     assert metrics.roc_auc(alone, "probability_", "label").first()[0] > 0.8
@@ -366,5 +367,81 @@ def test_boosting_learns_from_every_row(spark):
     point = {"n_estimators": 1, "learning_rate": 1.0, "max_depth": 1}
     stump = FAMILIES["adaboost"].fit(df, ["a", "b"], point).model.trees[0]
     assert stump.above == pytest.approx(math.log(99), abs=1e-9)
-    low = FAMILIES["gradient_boosting"].fit(df, ["a", "b"], point).score(df).agg(F.min("probability_")).first()[0]
-    assert low == pytest.approx(1 / (1 + math.exp(2 * 0.96)), abs=1e-9)
+    scored = FAMILIES["gradient_boosting"].fit(df, ["a", "b"], point).score(df)
+    low = scored.agg(F.min("probability_")).first()[0]
+    share, leaf = 30600 / 60000, 600 / 30000  # of positives, in all rows and where a = 0
+    assert low == pytest.approx(1 / (1 + math.exp(-math.log(share / (1 - share)) - (leaf - share) / (share * (1 - share)))), abs=1e-9)
+
+
+def test_trees_split_as_brute_force_says(spark):
+    """Each node's split has the largest gain of all, also when the rows lie in several blocks."""
+    rng = np.random.default_rng(5)
+    x, fold = rng.integers(0, 7, (300, 3)).astype(float), np.arange(300) % 3
+    y = ((x[:, 0] > 3) ^ (x[:, 1] > 2) | (rng.random(300) < 0.1)).astype(int)
+    df = spark.createDataFrame([(*r, int(c), int(f)) for r, c, f in zip(x.tolist(), y, fold)], "a double, b double, c double, label int, fold int")
+    point = {"n_estimators": 3, "max_depth": 2, "learning_rate": 0.5, "min_rows": 5, "min_weight": 0.5, "penalty": 1.0}
+    models, cuts = trees.grow(df, list("abc"), "label", [(point, 1), (point, None)], "fold")
+    codes = trees.binned(x, cuts)
+
+    def gain(rows, side, slope):
+        sums = [(slope[0][r].sum(), slope[1][r].sum(), r.sum()) for r in (rows & side, rows & ~side, rows)]
+        if min(s[2] for s in sums[:2]) < 5 or min(s[1] for s in sums[:2]) < 0.5:
+            return 0.0
+        low, high, whole = (g * g / (h + 1.0) for g, h, _ in sums)
+        return low + high - whole
+
+    for model, rows in zip(models, (fold != 1, fold >= 0)):
+        score = np.full(300, math.log(y[rows].sum() / (rows.sum() - y[rows].sum())))
+        for tree in model.trees:
+            p = 1 / (1 + np.exp(-score))
+            slope = (p - y, p * (1 - p))
+            for level in range(2):
+                place = tree.place(codes, level)
+                for node in range(1 << level):
+                    at = node + (1 << level) - 1
+                    inside = rows & (place == node)
+                    best = max(gain(inside, codes[:, f] <= c, slope) for f in range(3) for c in range(7))
+                    assert gain(inside, codes[:, tree.feature[at]] <= tree.cut[at], slope) == pytest.approx(best, abs=1e-9)
+            leaf = tree.place(codes, 2)
+            for node in range(4):
+                inside = rows & (leaf == node)
+                if inside.any():
+                    assert tree.value[node] == pytest.approx(-0.5 * slope[0][inside].sum() / (slope[1][inside].sum() + 1.0))
+            score = score + tree.predict(codes)
+
+
+@pytest.mark.parametrize("key", list(FAMILIES))
+def test_families_separate_and_survive_saving(spark, key, tmp_path):
+    from cohortforge.ml import saved
+
+    family, rng = FAMILIES[key], np.random.default_rng(8)
+    x = rng.normal(size=(240, 2))
+    df = spark.createDataFrame([(*r, int(r[0] - r[1] > 0.5), i % 5) for i, r in enumerate(x.tolist())], "a double, b double, label int, fold int")
+    point = {k: v for k, v in family.grid[0].items()} | ({"n_estimators": 20} if "n_estimators" in family.grid[0] else {})
+    if "learning_rate" in point:
+        point["learning_rate"] = 0.3
+    scorer = (family.refit or family.fit)(df, ["a", "b"], point)
+    scored = scorer.score(df)
+    assert metrics.roc_auc(scored, "probability_", "label").first()[0] > 0.9
+    assert scored.where("probability_ NOT BETWEEN 0 AND 1 OR predicted_ != int(probability_ >= 0.5)").count() == 0
+    model = saved.FittedModel(key, point, ["a", "b"], {"a": (0.0, 1.0), "b": (0.0, 1.0)}, scorer)
+    saved.save_model(spark, model, str(tmp_path / "model"))
+    again = saved.load_model(spark, str(tmp_path / "model"))
+    assert (again.key, again.features, again.stats["b"]) == (key, ["a", "b"], [0.0, 1.0])
+    assert [r["probability_"] for r in again.score(df).collect()] == pytest.approx([r["probability_"] for r in model.score(df).collect()], abs=1e-12)
+    if key == "svm":
+        wrong = scorer.margins(df).where("(_m > 0) != (label = 1)").count()
+        assert wrong < 24
+
+
+def test_folds_without_both_classes_inside_and_outside_have_no_area(spark):
+    from cohortforge.ml.tuning import grid_search, scorable_folds
+
+    rows = [(float(i % 7), int(i in (3, 4)), i % 4) for i in range(40)]
+    two = spark.createDataFrame(rows, "x double, label int, fold int")
+    assert scorable_folds(two, 4) == [0, 3]
+    one = spark.createDataFrame([(x, int(i == 3), f) for i, (x, _, f) in enumerate(rows)], "x double, label int, fold int")
+    for key in ("logistic_regression", "random_forest", "adaboost", "gaussian_nb", "gradient_boosting"):
+        results = grid_search(FAMILIES[key], one, ["x"], 4)
+        assert all(r.fold_aucs == [None] * 4 and r.mean_auc is None for r in results)
+        assert [r.is_best for r in results] == [True] + [False] * (len(results) - 1)
