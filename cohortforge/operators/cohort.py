@@ -136,7 +136,7 @@ def first_stay_per_admission(stays: DataFrame) -> DataFrame:
             .select(*STAY_COLUMNS))
 
 
-def _cohort_from(stays: DataFrame, people: DataFrame) -> DataFrame:
+def cohort_from(stays: DataFrame, people: DataFrame) -> DataFrame:
     first = first_stay_per_admission(stays)
     demo = people.select("subject_id", "gender", "anchor_age")
     return first.join(demo, "subject_id", "inner").select(*COHORT_COLUMNS)
@@ -148,7 +148,7 @@ def study_cohort(patients: DataFrame, icustays: DataFrame, diagnoses: DataFrame,
                  min_los: float = presets.MIN_LOS_DAYS) -> DataFrame:
     """First qualifying ICU stay per admission of immunocompromised adults."""
     people = adults(coded_people(diagnoses, groups), patients, min_age)
-    return _cohort_from(qualifying_stays(icustays, people, min_los), people)
+    return cohort_from(qualifying_stays(icustays, people, min_los), people)
 
 
 def index_admission_cohort(patients: DataFrame, icustays: DataFrame, diagnoses: DataFrame,
@@ -168,7 +168,7 @@ def index_admission_cohort(patients: DataFrame, icustays: DataFrame, diagnoses:
     stays = (icustays.where(F.col("los") >= F.lit(min_los))
              .join(coded_adm, "hadm_id", "left_semi")
              .join(people.select("subject_id"), "subject_id", "left_semi"))
-    return _cohort_from(stays, people)
+    return cohort_from(stays, people)
 
 
 def attrition(patients: DataFrame, icustays: DataFrame, diagnoses: DataFrame,
@@ -184,7 +184,7 @@ def attrition(patients: DataFrame, icustays: DataFrame, diagnoses: DataFrame,
     coded = coded_people(diagnoses, groups)
     people = adults(coded, patients, min_age)
     stays = qualifying_stays(icustays, people, min_los)
-    cohort = _cohort_from(stays, people)
+    cohort = cohort_from(stays, people)
 
     def step(order: int, name: str, unit: str, df: DataFrame) -> DataFrame:
         return df.agg(F.count(F.lit(1)).alias("n")).select(

@@ -1,4 +1,4 @@
-"""Nearest-neighbour imputation of a numeric matrix, distributed in blocks.
+"""Nearest-neighbour imputation of a numeric matrix, with the neighbours found by an index.
 
 A missing cell (row i, column c) gets the mean of column c over the ``k``
 nearest rows that have c. Distance between two rows uses the features both
@@ -8,13 +8,12 @@ not comparable; when no comparable donor has c, the cell gets the column
 mean. Ties in distance go to the smaller donor key. Observed cells are never
 changed.
 
-Work layout: rows with a gap (recipients) and all rows (donors) are hashed
-into blocks of about ``block_rows`` rows. Each (recipient block, donor block)
-pair meets in one ``cogroup`` group, where numpy computes the block's
-distance matrix and emits only the local ``k`` best candidates per missing
-cell; a window then keeps the global ``k`` best per cell. No task holds more
-than two blocks, and no row pairs are materialised. The exact search is
-quadratic in the rows.
+The index has about as many cells as the square root of the number of donors. Every donor
+lies in the cell whose centre, a row of the table, is nearest. A row with a gap is compared with the donors of
+its nearest cells: eight of them, or as many as hold ``SEARCHED`` rows on average. Up to that many donors the
+result is exact; beyond, a true neighbour in a farther cell can be missed. The compared
+pairs grow with the rows times their square root. Cells with very many rows are split, so
+no task holds more than ``BLOCK_ROWS`` donors and ``LOT_ROWS`` rows with gaps.
 """
 
 from __future__ import annotations
@@ -29,7 +28,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions.scalars import sql_name
-from ..session import ship_package
+from ..session import reliable_checkpoint, ship_package
+
+SEARCHED = 4096
+BLOCK_ROWS = 4096
+LOT_ROWS = 1 << 15
 
 CANDIDATE_SCHEMA = T.StructType([
     T.StructField("_key", T.LongType()),
@@ -92,43 +95,79 @@ def block_candidates(recipients: pd.DataFrame, donors: pd.DataFrame, k: int,
     return pd.concat(parts, ignore_index=True)
 
 
-def knn_impute(df: DataFrame, key: str, features: Sequence[str], k: int = 5,
-               block_rows: int = 2048,
-               seed: int = 42) -> DataFrame:
+def nearest_cells(values: np.ndarray, centres: np.ndarray, count: int) -> np.ndarray:
+    """The ``count`` nearest centres of each row, over the features that the row has, nearest first."""
+    known = ~np.isnan(values)
+    filled = np.where(known, values, 0.0)
+    apart = known @ (centres * centres).T - 2.0 * (filled @ centres.T)
+    if count < len(centres):
+        near = np.argpartition(apart, count - 1, axis=1)[:, :count]
+        return np.take_along_axis(near, np.take_along_axis(apart, near, 1).argsort(1, kind="stable"), 1)
+    return apart.argsort(1, kind="stable")
+
+
+def knn_impute(df: DataFrame, key: str, features: Sequence[str], k: int = 5, donors: DataFrame | None = None,
+               searched: int = SEARCHED) -> DataFrame:
     """Fill the nulls of ``features`` in ``df`` (rows keyed by the unique long ``key``).
 
-    Returns ``df`` with the same rows and columns, gaps filled.
-    Every row is a possible donor.
+    Returns ``df`` with the same rows and columns, gaps filled. ``donors`` has the rows to
+    learn from, with the same columns; by default they are those of ``df``.
     """
     feats = list(features)
     nf = len(feats)
+
     # Wide projections and aggregates are written as SQL text: one parsed
     # expression per column.
-    renamed = df.selectExpr(f"CAST({sql_name(key)} AS BIGINT) AS _key",
-                            *[f"CAST({sql_name(c)} AS DOUBLE) AS f{j}" for j, c in enumerate(feats)])
-    any_gap = F.expr(" OR ".join(f"f{j} IS NULL" for j in range(nf)) or "false")
+    def renamed(rows: DataFrame) -> DataFrame:
+        return rows.selectExpr(f"CAST({sql_name(key)} AS BIGINT) AS _key",
+                               *[f"CAST({sql_name(c)} AS DOUBLE) AS f{j}" for j, c in enumerate(feats)])
 
-    stats = renamed.agg(F.count(F.lit(1)).alias("n"), F.count_if(any_gap).alias("gaps"),
-                        *[F.expr(f"avg(f{j}) AS m{j}") for j in range(nf)]).collect()[0]
-    n_rows, n_gaps = int(stats["n"]), int(stats["gaps"])
+    givers = renamed(df if donors is None else donors)
+    stats = givers.agg(F.count(F.lit(1)).alias("n"), *[F.expr(f"avg(f{j}) AS m{j}") for j in range(nf)]).first()
     means = [stats[f"m{j}"] for j in range(nf)]
-    if n_gaps == 0 or nf == 0:
+    if nf == 0:
         return df
 
-    nb_r = max(1, math.ceil(n_gaps / block_rows))
-    nb_d = max(1, math.ceil(n_rows / block_rows))
+    ship_package(df.sparkSession)
+    cells = max(1, math.isqrt(stats["n"]))
+    chosen = givers.orderBy(F.xxhash64("_key"), "_key").limit(cells).drop("_key").toPandas().to_numpy(np.float64)
+    centres = np.where(np.isnan(chosen), np.array([0.0 if m is None else m for m in means]), chosen) if len(chosen) else np.zeros((1, nf))
+    probes = min(len(centres), max(8, math.ceil(searched * len(centres) / max(stats["n"], 1))))
+
+    def placed(rows: DataFrame, count: int, gaps_only: bool) -> DataFrame:
+        """Rows with their nearest ``count`` cells. (A filter on all columns would slow the planning of renamed ones.)"""
+        def place(batches):
+            for pdf in batches:
+                if gaps_only:
+                    pdf = pdf[pdf.isna().any(axis=1)]
+                near = nearest_cells(pdf.drop(columns="_key").to_numpy(np.float64), centres, count)
+                yield pdf.assign(_cells=list(near.astype(np.int32)))
+        return rows.mapInPandas(place, T.StructType([*rows.schema.fields, T.StructField("_cells", T.ArrayType(T.IntegerType()))]))
+
+    def in_cells(rows: DataFrame, count: int, gaps_only: bool = False) -> DataFrame:
+        # Written, since the cells are counted first and the rows are compared after that.
+        return reliable_checkpoint(placed(rows, count, gaps_only)).withColumn("_cell", F.explode("_cells")).drop("_cells")
+
+    r = in_cells(renamed(df), probes, gaps_only=True)
+    if r.isEmpty():
+        return df
+    d = in_cells(givers, 1)
+    # One row for each cell, of which there are about as many as the square root of the donors.
+    sizes = (d.groupBy("_cell").agg(F.ceil(F.count("*") / BLOCK_ROWS).cast("int").alias("_parts"))
+             .join(r.groupBy("_cell").agg(F.ceil(F.count("*") / LOT_ROWS).cast("int").alias("_lots")), "_cell"))
+    sizes = df.sparkSession.createDataFrame(sizes.collect(), "_cell int, _parts int, _lots int")
 
-    recipients = renamed.where(any_gap)
-    r = (recipients.withColumn("_rb", F.pmod(F.xxhash64(F.lit(seed), "_key"), F.lit(nb_r)))
-         .withColumn("_db", F.explode(F.sequence(F.lit(0), F.lit(nb_d - 1)))))
-    d = (renamed.withColumn("_db", F.pmod(F.xxhash64(F.lit(seed + 1), "_key"), F.lit(nb_d)))
-         .withColumn("_rb", F.explode(F.sequence(F.lit(0), F.lit(nb_r - 1)))))
+    def split(rows: DataFrame, own: str, all_of: str) -> DataFrame:
+        """Rows in one of their cell's ``own`` shares, once for each of the other side's shares."""
+        return (rows.join(F.broadcast(sizes), "_cell").withColumn(f"{own}_at", F.pmod(F.xxhash64("_key"), F.col(own)).cast("int"))
+                .withColumn(f"{all_of}_at", F.explode(F.sequence(F.lit(0), F.col(all_of) - 1))).drop("_parts", "_lots"))
 
     def pair(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
-        return block_candidates(left, right, k, nf)
+        found = [block_candidates(left[at:at + 1024], right, k, nf) for at in range(0, max(len(left), 1), 1024)]
+        return pd.concat([f for f in found if len(f)] or found[:1], ignore_index=True)
 
-    ship_package(df.sparkSession)
-    cands = (r.groupBy("_rb", "_db").cogroup(d.groupBy("_rb", "_db"))
+    unit = ["_cell", "_parts_at", "_lots_at"]
+    cands = (split(r, "_lots", "_parts").groupBy(*unit).cogroup(split(d, "_parts", "_lots").groupBy(*unit))
              .applyInPandas(pair, CANDIDATE_SCHEMA))
     w = Window.partitionBy("_key", "_col").orderBy("_dist", "_donor")
     best = (cands.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") <= k)

@@ -210,7 +210,7 @@ def test_knn_impute_matches_brute_force(spark):
     rows = [(i, *[None if np.isnan(v) else float(v) for v in x[i]]) for i in range(n)]
     cols = [f"c{j}" for j in range(d)]
     df = spark.createDataFrame(rows, "id long, " + ", ".join(f"{c} double" for c in cols))
-    got = knn_impute(df, "id", cols, k=3, block_rows=16).orderBy("id").collect()
+    got = knn_impute(df, "id", cols, k=3).orderBy("id").collect()
     want = _brute_knn(x, 3)
     for i, r in enumerate(got):
         for j, c in enumerate(cols):
