@@ -61,7 +61,9 @@ def describe(df: DataFrame, cols: Sequence[str], quartiles=(0.25, 0.5, 0.75)) ->
     qcols = [(F.col(f"_lo{i}") + F.col(f"_fr{i}") * (F.col(f"_hi{i}") - F.col(f"_lo{i}"))).alias(nm)
              for i, nm in enumerate(names)]
     out = basic.join(qs.select("variable", *qcols), "variable", "left")
-    return out.select("variable", "count", "mean", "std", "min", *names, "max")
+    every = df.sparkSession.createDataFrame([(c,) for c in cols], "variable string")  # columns without values have a row too
+    return every.join(out, "variable", "left").select(
+        "variable", F.coalesce("count", F.lit(0)).cast("long").alias("count"), "mean", "std", "min", *names, "max")
 
 
 def approx_quantiles(df: DataFrame, cols: Sequence[str],

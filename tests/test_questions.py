@@ -6,7 +6,7 @@ from datetime import datetime, timedelta
 import pytest
 from pyspark.sql import functions as F
 
-from cohortforge.operators import survival, timelines, validation
+from cohortforge.operators import profile, survival, timelines, validation
 
 START = datetime(2150, 1, 1, 12)
 
@@ -78,3 +78,8 @@ def test_failing_rows_appear_once_for_every_broken_rule(spark):
     }
     got = sorted((r["value"], r["rule"]) for r in validation.broken_rules(tables, "chartevents").collect())
     assert got == [("late", "inside"), *[("person", rule) for rule in ("admission", "admission", "person", "person", "stay", "stay")], ("stay", "stay")]
+
+
+def test_columns_without_values_are_described_by_a_row(spark):
+    got = profile.describe(spark.createDataFrame([], "age int, los double"), ["age", "los"]).collect()
+    assert sorted(tuple(r)[:3] for r in got) == [("age", 0, None), ("los", 0, None)]
