@@ -95,7 +95,7 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The five highest inner products of every fiftieth vector, in steps of 1/256."""
     rows = _table(spark, folder, "embeddings")
-    whole = F.transform("embedding", lambda x: F.floor(x.cast("double") * 256).cast("int"))
+    whole = F.transform("embedding", lambda x: F.floor(x.cast("double") * 256))
     return vectors.top_k(rows.where(_finite("embedding")).select("vec_id", whole.alias("vector")), F.col("vec_id") % 50 == 0)
 
 

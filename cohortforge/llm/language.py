@@ -103,7 +103,7 @@ def fit_languages(docs: DataFrame, learnable: Column, sample_rows: int = 4000, c
 
     def sampled(batches):
         for batch, data, offsets in text_slices(batches, rows=ROWS):
-            rows = np.minimum(profiles(data, offsets), 65535).astype(np.uint16)
+            rows = profiles(data, offsets).astype(np.uint32)
             yield pa.RecordBatch.from_arrays(
                 [batch.column("lang"), pa.array([r.tobytes() for r in rows], pa.binary())], ["lang", "counts"])
 
@@ -111,7 +111,7 @@ def fit_languages(docs: DataFrame, learnable: Column, sample_rows: int = 4000, c
             .mapInArrow(sampled, "lang string, counts binary").toPandas())
     languages, centroids, owner = sorted(counts), [], []
     for i, lang in enumerate(languages):
-        own = [np.frombuffer(c, np.uint16) for c in rows["counts"][rows["lang"] == lang]]
+        own = [np.frombuffer(c, np.uint32) for c in rows["counts"][rows["lang"] == lang]]
         if own:
             centroids.append(clustered(weighted(np.array(own, np.float32), idf), clusters))
             owner += [i] * len(centroids[-1])

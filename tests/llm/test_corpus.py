@@ -9,6 +9,7 @@ import os
 import random
 import zlib
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -241,3 +242,29 @@ def test_top_k_matches_brute_force(spark):
     got = vectors.top_k(frame, F.col("vec_id") % 10 == 0)
     assert sorted(map(tuple, got.collect())) == sorted(want)
     assert vectors.top_k(frame.limit(0), F.lit(True)).count() == 0
+
+
+def test_top_k_leaves_out_blocks_of_far_clusters(spark):
+    rng = np.random.default_rng(5)
+    middles = rng.normal(0, 1000, (8, 16))
+    plain = np.concatenate([np.round(m / np.linalg.norm(m) * 4000 + rng.normal(0, 20, (200, 16))) for m in middles]).astype(int)
+    frame = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(plain)], "vec_id long, vector array<long>")
+    index, blocks, queries = vectors.build_index(frame, F.col("vec_id") % 20 == 0, 16, 800, block_rows=50)
+    asked = vectors.blocks_to_search(index, blocks, queries, 5).count()
+    assert 80 <= asked < 0.4 * 80 * blocks.count()
+    found = vectors.top_k(frame, F.col("vec_id") % 20 == 0, sample_rows=800).collect()
+    got = {(r["query_id"], r["rank"]): (r["vec_id"], r["score"]) for r in found}
+    for q in range(0, len(plain), 20):
+        best = sorted((-int(plain[q] @ plain[i]), i) for i in range(len(plain)) if i != q)[:5]
+        assert [got[q, r + 1] for r in range(5)] == [(i, -s) for s, i in best]
+
+
+def test_top_k_of_huge_components_and_unequal_widths(spark):
+    own = {0: [3, 1], 1: [256 * 10**8, -2], 2: [5], 3: [-7, 9, 1], 4: [0, 0, 4]}
+    frame = spark.createDataFrame(list(own.items()), "vec_id long, vector array<long>")
+    got = [tuple(r) for r in vectors.top_k(frame, F.col("vec_id") != 1, k=2).orderBy("query_id", "rank").collect()]
+    want = []
+    for q in (0, 2, 3, 4):
+        best = sorted((-sum(a * b for a, b in zip(own[q], v, strict=False)), i) for i, v in own.items() if i != q)[:2]
+        want += [(q, r + 1, i, -s) for r, (s, i) in enumerate(best)]
+    assert got == want
