@@ -109,25 +109,28 @@ def _ranges(flags: np.ndarray) -> list[dict]:
 
 
 def repeated_ranges(docs: DataFrame, span: int, scratch: Scratch, shard_blocks: int = SHARD_BLOCKS) -> DataFrame:
-    """doc_id and ``repeats``: ranges of starts in its text whose strings start elsewhere too."""
+    """doc_id, ``text_hash`` and ``repeats``: ranges of starts in that text whose strings start elsewhere too.
+
+    The hash tells apart different texts of one id.
+    """
     def cut(batches):
         for batch, data, offsets in text_slices(batches, limit=1 << 21):
             doc, start, count, anchor, content = blocks_of(data, offsets, span)
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id").take(pa.array(doc)), pa.array(start), pa.array(count.astype(np.int32)),
-                 pa.array(anchor), pa.array(content)], ["doc_id", "start", "starts", "anchor", "content"])
+                [batch.column("doc_id").take(pa.array(doc)), batch.column("text_hash").take(pa.array(doc)), pa.array(start), pa.array(count.astype(np.int32)),
+                 pa.array(anchor), pa.array(content)], ["doc_id", "text_hash", "start", "starts", "anchor", "content"])
 
-    slim = docs.select("doc_id", "text")
+    slim = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text")
     found = scratch.save(slim.mapInArrow(cut, slim.selectExpr(
-        "doc_id", "0L AS start", "0 AS starts", "0L AS anchor", "0L AS content").schema), "found")
+        "doc_id", "text_hash", "0L AS start", "0 AS starts", "0L AS anchor", "0L AS content").schema), "found")
     blocks = found.groupBy("anchor", "content").agg(
-        F.count("*").alias("n"), F.min(F.struct("doc_id", "start", "starts")).alias("at"))
+        F.count("*").alias("n"), F.min(F.struct("doc_id", "text_hash", "start", "starts")).alias("at"))
     counts = blocks.groupBy("anchor").agg(F.sum("n").alias("all"), F.count("*").alias("different")).where("all > 1")
     blocks = scratch.save(blocks.join(counts, "anchor").withColumn(
         "parts", F.ceil(F.col("different") / shard_blocks).cast("int")), "blocks")
 
     wanted = (blocks.where("different > 1")
-              .groupBy(F.col("at.doc_id").alias("doc_id")).agg(F.collect_list(F.struct(
+              .groupBy("at.doc_id", "at.text_hash").agg(F.collect_list(F.struct(
                   "anchor", "content", "parts", F.col("n").alias("n"), "at.start", "at.starts")).alias("blocks")))
 
     def fetched(batches):
@@ -141,7 +144,7 @@ def repeated_ranges(docs: DataFrame, span: int, scratch: Scratch, shard_blocks:
             yield pa.RecordBatch.from_arrays([pa.array([r[i] for r in rows], k) for i, k in enumerate(kinds)],
                                              ["anchor", "content", "parts", "n", "starts", "bytes"])
 
-    pieces = slim.join(wanted, "doc_id").select("text", "blocks").mapInArrow(
+    pieces = slim.join(wanted, ["doc_id", "text_hash"]).select("text", "blocks").mapInArrow(
         fetched, "anchor long, content long, parts int, n long, starts int, bytes binary")
     pieces = pieces.dropDuplicates(["anchor", "content"]).withColumn("part", F.pmod("content", F.col("parts")))
 
@@ -189,9 +192,9 @@ def repeated_ranges(docs: DataFrame, span: int, scratch: Scratch, shard_blocks:
         "anchor", "content", F.array(F.struct(F.lit(0).alias("first"), (F.col("at.starts") - 1).alias("last"))).alias("ranges"))
     every = marks.where("size(ranges) > 0").select("anchor", "content", "ranges").unionByName(across).unionByName(equal)
     return (found.join(every, ["anchor", "content"])
-            .select("doc_id", F.transform("ranges", lambda r: F.struct(
+            .select("doc_id", "text_hash", F.transform("ranges", lambda r: F.struct(
                 (r["first"] + F.col("start")).alias("first"), (r["last"] + F.col("start")).alias("last"))).alias("ranges"))
-            .groupBy("doc_id").agg(F.flatten(F.collect_list("ranges")).alias("repeats")))
+            .groupBy("doc_id", "text_hash").agg(F.flatten(F.collect_list("ranges")).alias("repeats")))
 
 
 def remove_repeats(docs: DataFrame, span: int = 200, shard_blocks: int = SHARD_BLOCKS) -> DataFrame:
@@ -202,8 +205,8 @@ def remove_repeats(docs: DataFrame, span: int = 200, shard_blocks: int = SHARD_B
     removed as an array of from and to; columns of those names are replaced. Null texts
     count as empty and, like texts under ``span`` bytes, lose nothing. Rows that repeat
     both id and text lose all of a text that is long enough. Rows of one id with different
-    texts lose what either text's repeats cover, as far as the text reaches. ``shard_blocks``
-    bounds the different blocks of one anchor that one shard holds.
+    texts each lose their own repeats. ``shard_blocks`` bounds the different blocks of one
+    anchor that one shard holds.
     """
     spark = docs.sparkSession
     ship_package(spark)
@@ -239,5 +242,5 @@ def remove_repeats(docs: DataFrame, span: int = 200, shard_blocks: int = SHARD_B
                 [*rest, pa.array(kept, pa.binary()), pa.array(total, pa.int64()), pa.array(lost, pa.int64()),
                  pa.array(runs, pa.list_(run))], schema.names)
 
-    return docs.join(ranges, "doc_id", "left").select(*docs.columns, "repeats").mapInArrow(shortened, schema)
-
+    same = (docs["doc_id"] == ranges["doc_id"]) & (F.xxhash64(docs["text"]) == ranges["text_hash"])
+    return docs.join(ranges, same, "left").select(*[docs[c] for c in docs.columns], "repeats").mapInArrow(shortened, schema)

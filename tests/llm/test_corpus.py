@@ -101,6 +101,8 @@ def test_repeats_match_brute_force(docs, empty):
     for limit in (2, 1000):
         got = repeats.remove_repeats(docs, shard_blocks=limit).collect()
         assert sorted((r["doc_id"], bytes(r["kept_bytes"])) for r in got) == sorted(want)
+    shared_ids = docs.withColumn("doc_id", F.col("doc_id") % 5).withColumn("text_hash", F.lit(1))
+    assert sorted(bytes(r["kept_bytes"]) for r in repeats.remove_repeats(shared_ids).collect()) == sorted(kept for _, kept in want)
     assert repeats.remove_repeats(empty).count() == 0
 
 
