@@ -48,6 +48,8 @@ def fingerprints(rows: DataFrame, keys: list[str], text: str) -> DataFrame:
     """``keys`` and the array<bigint> ``fingerprint`` of every row's text; a null text counts as empty.
 
     Rows with equal keys are fingerprinted together, as one collection of paragraphs.
+    Equality holds for texts of any length; likeness counts clauses in 20 bits and means
+    nothing above about a million of them.
     """
     lines = rows.select(*keys, F.explode(F.split(F.coalesce(text, F.lit("")), "\n", -1)).alias("line"))
     parts = lines.select(*keys, "line", F.posexplode(clauses("line")).alias("at", "clause"))

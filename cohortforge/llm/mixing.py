@@ -15,7 +15,7 @@ from pyspark.sql.window import Window
 
 from cohortforge.llm.common import Scratch
 
-CELLS = 4096
+CELL_BITS = 18  # a leaf's last epoch is cut within one of 2**18 cells, so one task orders few of its documents
 
 
 def shared_out(nodes: DataFrame, parent: list[str]) -> DataFrame:
@@ -96,7 +96,7 @@ def mix_sources(docs: DataFrame, levels: dict[str, Column], tokens: Column,
 
     place = F.xxhash64("doc_id", F.lit(seed), F.col("mix_whole"))
     rows = with_leaf(slim, budgets).withColumn("place", place).withColumn(
-        "cell", F.shiftright("place", 52) + F.lit(CELLS // 2))
+        "cell", F.shiftright("place", 64 - CELL_BITS))
     order = Window.partitionBy(*names).orderBy("cell").rowsBetween(Window.unboundedPreceding, -1)
     cut = (rows.groupBy(*names, "cell", "rest").agg(F.sum("tokens").alias("held"))
            .withColumn("before", F.coalesce(F.sum("held").over(order), F.lit(0)))

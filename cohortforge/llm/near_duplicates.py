@@ -185,7 +185,7 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     n_shingles, component_id (the smallest doc_id of the group) and kept, true where
     these are the same. Texts that are null or have no word are alone. Equal texts and
     repeated rows are one group; an empty table gives no rows. Of pairs alike by exactly
-    ``percent``, which is 8 or more, at most about four in a million share no band.
+    ``percent``, which is 8 or more, a few in a hundred thousand share no band.
     """
     n_bands, band_slots, most_different_bits = banding(percent)
     spark = docs.sparkSession
