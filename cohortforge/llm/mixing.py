@@ -15,7 +15,7 @@ from pyspark.sql.window import Window
 
 from cohortforge.llm.common import Scratch
 
-CELL_BITS = 18  # a leaf's last epoch is cut within one of 2**18 cells, so one task orders few of its documents
+SHIFTS = (52, 40)  # a leaf's cut is sought among 4,096 ranges of its seeded order, then among 4,096 parts of one
 
 
 def shared_out(nodes: DataFrame, parent: list[str]) -> DataFrame:
@@ -95,17 +95,18 @@ def mix_sources(docs: DataFrame, levels: dict[str, Column], tokens: Column,
         return joined.drop(*[f"of_{n}" for n in names])
 
     place = F.xxhash64("doc_id", F.lit(seed), F.col("mix_whole"))
-    rows = with_leaf(slim, budgets).withColumn("place", place).withColumn(
-        "cell", F.shiftright("place", 64 - CELL_BITS))
-    order = Window.partitionBy(*names).orderBy("cell").rowsBetween(Window.unboundedPreceding, -1)
-    cut = (rows.groupBy(*names, "cell", "rest").agg(F.sum("tokens").alias("held"))
-           .withColumn("before", F.coalesce(F.sum("held").over(order), F.lit(0)))
-           .where("before < rest AND before + held >= rest").groupBy(*names)
-           .agg(F.min_by("before", "cell").alias("before"), F.min("cell").alias("cut_cell")))
+    rows = with_leaf(slim, budgets).withColumns({"place": place, "before": F.lit(0).cast("long")})
+    earlier = Window.partitionBy(*names).orderBy("cell").rowsBetween(Window.unboundedPreceding, -1)
+    for shift in SHIFTS:
+        rows = rows.withColumn("cell", F.shiftright("place", shift))
+        cut = (rows.groupBy(*names, "cell", "rest", "before").agg(F.sum("tokens").alias("held"))
+               .withColumn("before", F.col("before") + F.coalesce(F.sum("held").over(earlier), F.lit(0)))
+               .where("before < rest AND before + held >= rest").groupBy(*names)
+               .agg(F.min_by("before", "cell").alias("before"), F.min("cell").alias("cut_cell")))
+        rows = with_leaf(rows.drop("before"), cut).where("cell = cut_cell").drop("cut_cell")
     running = (Window.partitionBy(*names).orderBy("place", "doc_id")
                .rowsBetween(Window.unboundedPreceding, -1))
-    ends = (with_leaf(rows, cut).where("cell = cut_cell")
-            .withColumn("ahead", F.col("before") + F.coalesce(F.sum("tokens").over(running), F.lit(0)))
+    ends = (rows.withColumn("ahead", F.col("before") + F.coalesce(F.sum("tokens").over(running), F.lit(0)))
             .groupBy(*names).agg(F.coalesce(F.max(F.when(F.expr("ahead + tokens / 2 <= rest"), F.col("place"))),
                                             F.min("place") - 1).alias("mix_end")))
     left = ends.select(*[F.col(n).alias(f"of_{n}") for n in names], "mix_end")
