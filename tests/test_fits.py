@@ -1,11 +1,13 @@
 """Fits that share passes over the rows: least losses, and no more passes than the slowest fit needs."""
 
+import pickle
+
 import numpy as np
 import pytest
 from pyspark import RDD
 from pyspark.sql import functions as F
 
-from cohortforge.ml import descent, trees
+from cohortforge.ml import descent, forests, trees
 from cohortforge.ml.classifiers import FAMILIES
 
 
@@ -69,3 +71,39 @@ def test_sums_of_a_middling_table_are_not_shuffled(spark, monkeypatch):
     point = {"n_estimators": 1, "max_depth": 2, "learning_rate": 0.3, "min_rows": 1, "min_weight": 0.0, "penalty": 1.0}
     trees.grow(df, ["a"], "label", [(point, None)], "fold")
     assert seen and all(seen)
+
+
+def _shares(forest, codes, depth):
+    """Each tree's share of class 1 for every row, after so many levels."""
+    trees = [np.frombuffer(tree, forests.NODE) for tree in forest.trees]
+    return np.array([tree["value"][next(forests.places(tree, codes, [depth]))] for tree in trees])
+
+
+def test_a_forest_of_less_depth_is_the_deep_forest_cut_off(rows):
+    x, df = np.round(rows[0] * 4), rows[2].withColumns({c: F.rint(F.col(c) * 4) for c in "ab"})
+    point = {"n_estimators": 5, "max_depth": None, "min_rows_per_leaf": 1}
+    deep, cuts = forests.fit(df, ["a", "b"], "label", point)
+    low, _ = forests.fit(df, ["a", "b"], "label", point | {"max_depth": 3})
+    codes = forests.binned(x, cuts)
+    assert _shares(deep, codes, 3) == pytest.approx(_shares(low, codes, None))
+    assert all(len(one) > len(other) for one, other in zip(deep.trees, low.trees, strict=True))
+
+
+def test_a_forest_is_small_and_learns_as_much_from_several_blocks(rows, monkeypatch):
+    x, y, df = rows
+    family, found = FAMILIES["random_forest"], []
+    grid = [point | {"n_estimators": point["n_estimators"] // 5} for point in family.grid]
+    for size in (1 << 20, 100):
+        monkeypatch.setattr(forests, "BLOCK_ROWS", size)
+        scorer = family.fit(df, ["a", "b"], grid[-1])
+        forest = scorer.model
+        nodes = sum(len(tree) for tree in forest.trees) // forests.NODE.itemsize
+        assert len(forest.trees) == 40 and len(pickle.dumps(forest)) < 12 * nodes + 4000
+        assert nodes > 40 * 60  # no tree ends where its blocks do
+        seen = forest.chances(forests.binned(x, scorer.cuts))
+        assert ((seen > 0.5) == y).mean() > 0.88
+        found.append((seen, family.fold_search(df, ["a", "b"], grid, [0, 1])))
+    (one, alone), (other, parted) = found
+    assert np.abs(one - other).mean() < 0.06
+    assert alone.keys() == parted.keys() == {(i, fold) for i in range(12) for fold in (0, 1)}
+    assert max(abs(alone[k] - parted[k]) for k in alone) < 0.03 and min(alone.values()) > 0.75
