@@ -107,3 +107,12 @@ def test_a_forest_is_small_and_learns_as_much_from_several_blocks(rows, monkeypa
     assert np.abs(one - other).mean() < 0.06
     assert alone.keys() == parted.keys() == {(i, fold) for i in range(12) for fold in (0, 1)}
     assert max(abs(alone[k] - parted[k]) for k in alone) < 0.03 and min(alone.values()) > 0.75
+
+
+def test_a_round_of_boosted_trees_takes_one_pass(rows, monkeypatch):
+    passes, plain = [], trees._level
+    monkeypatch.setattr(trees, "_level", lambda *args: passes.append(1) or plain(*args))
+    point = {"n_estimators": 6, "max_depth": 4, "learning_rate": 0.3, "min_rows": 5, "min_weight": 0.0, "penalty": 1.0}
+    aucs, models, _ = trees.search(rows[2], ["a", "b"], "label", [point, point | {"max_depth": 2}], [0, 1, 2], "fold")
+    assert len(passes) == 6 and min(aucs.values()) > 0.7
+    assert [len(models[i].trees) for i in (0, 1)] == [6, 6]
