@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 
-from cohortforge.ml import trees
+from cohortforge.ml import boosting, trees
 
 NAMES = ["a", "b", "c"]
 
@@ -29,3 +29,15 @@ def test_long_boosting_takes_few_jobs(spark, rows):
     point = {"n_estimators": 40, "max_depth": 2, "learning_rate": 0.1, "min_rows": 1, "min_weight": 0.0, "penalty": 1.0}
     (models, _), count = jobs(spark, lambda: trees.grow(rows, NAMES, "label", [(point, None), (point, 1)], "fold"))
     assert [len(model.trees) for model in models] == [40, 40] and count < 30
+    (models, _), count = jobs(spark, lambda: boosting.boosted_stumps(rows, NAMES, "label", [(point, None), (point, 1)], fold_col="fold"))
+    assert [len(model.trees) for model in models] == [40, 40] and count < 30
+
+
+def test_stumps_are_the_same_in_one_task_and_in_several(rows, monkeypatch):
+    point, found = {"n_estimators": 12, "learning_rate": 0.5}, []
+    for few in (1 << 15, 100):
+        monkeypatch.setattr(boosting, "TASK_ROWS", few)
+        found.append(boosting.boosted_stumps(rows, NAMES, "label", [(point, None), (point, 1)], fold_col="fold")[0])
+    for one, other in zip(*found, strict=True):
+        assert [(s.feature, s.cut) for s in one.trees] == [(s.feature, s.cut) for s in other.trees]
+        assert [s.below for s in one.trees] == pytest.approx([s.below for s in other.trees])
