@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 
-from cohortforge.ml import boosting, trees
+from cohortforge.ml import boosting, descent, trees
 
 NAMES = ["a", "b", "c"]
 
@@ -41,3 +41,12 @@ def test_stumps_are_the_same_in_one_task_and_in_several(rows, monkeypatch):
     for one, other in zip(*found, strict=True):
         assert [(s.feature, s.cut) for s in one.trees] == [(s.feature, s.cut) for s in other.trees]
         assert [s.below for s in one.trees] == pytest.approx([s.below for s in other.trees])
+
+
+def test_descent_ends_at_the_same_weights_in_one_task_and_in_several(spark, rows, monkeypatch):
+    fits = [(descent.LogisticLoss(3, 0.5), None), (descent.LogisticLoss(3, 2.0), 1), (descent.HingeLoss(3, 1.0), 0)]
+    alone, count = jobs(spark, lambda: descent.fitted(rows, NAMES, "label", fits, "fold"))
+    assert count < 10
+    monkeypatch.setattr(descent, "FEW_ROWS", 100)
+    for one, other in zip(alone, descent.fitted(rows, NAMES, "label", fits, "fold"), strict=True):
+        assert one.weights == pytest.approx(other.weights, abs=1e-6)
