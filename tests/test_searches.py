@@ -2,8 +2,11 @@
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from cohortforge.ml import boosting, descent, trees
+from cohortforge.ml.classifiers import FAMILIES
+from cohortforge.ml.tuning import fold_auc
 
 NAMES = ["a", "b", "c"]
 
@@ -25,6 +28,16 @@ def jobs(spark, work):
     return found, max(tracker.getJobIdsForGroup()) - before
 
 
+@pytest.mark.parametrize("key", ["gaussian_nb", "complement_nb"])
+def test_bayes_searches_have_the_areas_of_single_fits(rows, key):
+    family = FAMILIES[key]
+    found = family.fold_search(rows, NAMES, family.grid[:2], [0, 2])
+    assert found.keys() == {(i, f) for i in (0, 1) for f in (0, 2)}
+    for i, f in [(0, 0), (1, 2)]:
+        scorer = family.fit(rows.where(F.col("fold") != f), NAMES, family.grid[i])
+        assert found[i, f] == pytest.approx(fold_auc(scorer.score(rows.where(F.col("fold") == f))), abs=1e-9)
+
+
 def test_long_boosting_takes_few_jobs(spark, rows):
     point = {"n_estimators": 40, "max_depth": 2, "learning_rate": 0.1, "min_rows": 1, "min_weight": 0.0, "penalty": 1.0}
     (models, _), count = jobs(spark, lambda: trees.grow(rows, NAMES, "label", [(point, None), (point, 1)], "fold"))
