@@ -63,3 +63,11 @@ def test_descent_ends_at_the_same_weights_in_one_task_and_in_several(spark, rows
     monkeypatch.setattr(descent, "FEW_ROWS", 100)
     for one, other in zip(alone, descent.fitted(rows, NAMES, "label", fits, "fold"), strict=True):
         assert one.weights == pytest.approx(other.weights, abs=1e-6)
+
+
+def test_rows_of_one_block_are_not_written_again(rows, monkeypatch):
+    written, plain = [], trees._written
+    monkeypatch.setattr(trees, "_written", lambda *args: written.append(1) or plain(*args))
+    point = {"n_estimators": 24, "max_depth": 2, "learning_rate": 0.1, "min_rows": 1, "min_weight": 0.0, "penalty": 1.0}
+    models, _ = trees.grow(rows, NAMES, "label", [(point, None)], "fold")
+    assert len(models[0].trees) == 24 and not written
