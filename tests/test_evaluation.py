@@ -53,6 +53,23 @@ def test_constant_features_have_no_importance(spark):
     assert evaluation.feature_importance(scorer, df.where("label = 0"), ["x"], 2, 1).first()["importance"] is None
 
 
+def test_importances_are_the_mean_falls_over_the_shuffles_and_take_few_jobs(spark):
+    rng = np.random.default_rng(4)
+    df = spark.createDataFrame([(i, int(i % 4 == 0), float(rng.normal() + (i % 4 == 0)), float(rng.normal())) for i in range(80)],
+                               "stay_id long, label int, x double, z double")
+    scorer = fit_gaussian_nb(df, ["x", "z"], {"var_smoothing": 1e-9})
+    spark.sparkContext.setJobGroup("importances", "")
+    got = {r["feature"]: r for r in evaluation.feature_importance(scorer, df, ["x", "z"], 3, 1).collect()}
+    jobs = len(spark.sparkContext.statusTracker().getJobIdsForGroup("importances"))
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    whole = metrics.roc_auc(scorer.score(df), "probability_", "label").first()[0]
+    dealt = resampling.shuffled_features(df, "stay_id", ["x", "z"], 3, 1)
+    for name in ("x", "z"):
+        each = [metrics.roc_auc(scorer.score(dealt.where(f"feature = '{name}' AND shuffle = {k}")), "probability_", "label").first()[0] for k in range(3)]
+        assert (got[name]["auc"], got[name]["importance"]) == pytest.approx((whole, whole - sum(each) / 3))
+    assert jobs <= 30
+
+
 def test_test_rows_never_change_what_is_learned(spark, monkeypatch):
     rng = np.random.default_rng(1)
     names = ["anchor_age", "los"]

@@ -98,6 +98,23 @@ def test_running_totals_brute_force(spark):
         assert r["cum_v"] == want
 
 
+def test_running_totals_of_few_rows_join_nothing(spark):
+    rows = [(g, float(i % 50), i, i % 7) for g in ("a", "b", None) for i in range(200)]
+    df = spark.createDataFrame(rows, "g string, k double, id long, v long")
+    for part in ([], ["g"]):
+        few, many = (running_totals(df, "k", ["v"], part, ["id", "g"], True, buckets) for buckets in (None, 5))
+        assert "Join" not in few._jdf.queryExecution().optimizedPlan().toString()
+        assert few.columns == many.columns and sorted(map(str, few.collect())) == sorted(map(str, many.collect()))
+
+
+def test_areas_by_group_equal_those_of_the_whole_table(spark):
+    rng = random.Random(5)
+    rows = [(g, rng.randint(0, 9) / 10, int(g != "c" and rng.random() < 0.4)) for g in "abc" for _ in range(80)]
+    df = spark.createDataFrame(rows, "g string, s double, y int")
+    want = {r["g"]: r["roc_auc"] for r in metrics.auc_table(df, "s", "y", ["g"]).collect()}
+    assert {r["g"]: r["roc_auc"] for r in metrics.roc_auc(df, "s", "y", ["g"]).collect()} == want and want["c"] is None
+
+
 def test_auc_worked_example(spark):
     df = spark.createDataFrame([(0.9, 0), (0.9, 1), (0.6, 1), (0.2, 0)], "s double, y int")
     r = metrics.auc_table(df, "s", "y").collect()[0]
